@@ -196,7 +196,11 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_board(candidates, tables.train)
 
 
-def _predictions(spark: SparkSession, tables: FeatureTables) -> tuple[DataFrame, DataFrame, PipelineModel]:
+def fitted_selection(spark: SparkSession, tables: FeatureTables) -> tuple[DataFrame, DataFrame, PipelineModel]:
+    """Fit the candidates, pick the kept one, and score the unlabelled table with it.
+
+    Returns (predictions, leaderboard, kept model).
+    """
     candidates = fit_candidates(spark, tables.train)
     board = candidate_board(candidates, tables.train).cache()
     chosen = candidates.fitted[selected_name(board)]
@@ -206,7 +210,7 @@ def _predictions(spark: SparkSession, tables: FeatureTables) -> tuple[DataFrame,
 
 def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unlabelled passenger's id and the kept model's predicted class (nothing written)."""
-    return _predictions(spark, _tables(spark, tables_dir))[0]
+    return fitted_selection(spark, _tables(spark, tables_dir))[0]
 
 
 PREDICTION_SCHEMA = "PassengerId bigint, Survived int"
@@ -222,7 +226,7 @@ def train_and_predict(spark: SparkSession, tables_dir: str, output_path: str | N
     if output_path is None:
         output_path = f"{out_dir}/predictions"
     tables = _tables(spark, tables_dir)
-    predictions, board, chosen = _predictions(spark, tables)
+    predictions, board, chosen = fitted_selection(spark, tables)
     materialize(board, f"{out_dir}/leaderboard")
     chosen.write().overwrite().save(f"{out_dir}/model")
     write_csv(predictions, output_path)

@@ -254,3 +254,5 @@ WITH versions AS (
 )
 SELECT DISTINCT t.* FROM passenger_train t JOIN versions USING (PassengerId) WHERE v = 1
 """
+
+TEST_COLUMN_PROFILE_SQL = _profile_sql("passenger_test", [k for k in _TRAIN_KINDS if k[0] != "Survived"])

@@ -46,7 +46,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 def streaming_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value profile of the unlabelled table, kept current as its rows stream in."""
     work = job_dir(spark, "streaming_column_profile", tables_dir)
-    counts = missing_counts(stream_table(spark, tables_dir, "passenger_test"))
+    counts = missing_counts(stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger=1))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, f"{work}/totals")
@@ -59,7 +59,7 @@ def streaming_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome rate per ticket class, kept current as labelled rows stream in."""
     work = job_dir(spark, "streaming_rate_by_class", tables_dir)
-    stream = stream_table(spark, tables_dir, "passenger_train")
+    stream = stream_table(spark, tables_dir, "passenger_train", max_files_per_trigger=1)
     totals = stream.groupBy("Pclass").agg(
         F.count(F.col(ID)).alias("total"), F.sum(F.col(LABEL)).cast("bigint").alias("positives")
     )
@@ -148,7 +148,7 @@ def streaming_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     read), written once the available changes are processed.
     """
     work = job_dir(spark, "streaming_manifest_upsert", tables_dir)
-    changes = stream_table(spark, tables_dir, "manifest_changes")
+    changes = stream_table(spark, tables_dir, "manifest_changes", max_files_per_trigger=1)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.filter(~is_valid_change()), _batch_path(f"{work}/invalid_changes", batch_id))
@@ -201,7 +201,7 @@ def streaming_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         _save_fills(spark, tables.train_fills, fills_path)
         saved = (PipelineModel.load(model_path), _load_fills(spark, fills_path))
     model, fills = saved
-    arriving = stream_table(spark, tables_dir, "passenger_test")
+    arriving = stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger=1)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = models.score(model, engineer_features(batch, fills), [ID])

@@ -106,13 +106,13 @@ def encoding_pipeline(numeric: Sequence[str], categorical: Sequence[str]) -> Pip
     )
 
 
-def model_pipeline(
-    numeric: Sequence[str], categorical: Sequence[str], classifier, fill_missing: Sequence[str] = ()
+def model_input_pipeline(
+    numeric: Sequence[str], categorical: Sequence[str], fill_missing: Sequence[str] = ()
 ) -> Pipeline:
-    """Encoding followed by ``classifier``.
+    """The encoding a model sees: indexes, one-hot blocks and numbers in one vector.
 
     MLlib's classifiers refuse NaN features, so the numbers in ``fill_missing`` are filled
-    with their training medians (fitted inside the pipeline, so scoring reuses the same
+    with their training medians (fitted with the encoding, so scoring reuses the same
     values) before they are assembled.
     """
     stages = [category_keys(categorical), indexer(categorical), encoder(categorical)]
@@ -123,10 +123,17 @@ def model_pipeline(
         )
         inputs = [filled_col(c) if c in fill_missing else c for c in numeric]
     stages.append(assembler(inputs, categorical))
-    stages.append(classifier)
     return Pipeline(stages=stages)
 
 
+def model_pipeline(
+    numeric: Sequence[str], categorical: Sequence[str], classifier, fill_missing: Sequence[str] = ()
+) -> Pipeline:
+    """``model_input_pipeline`` followed by ``classifier``."""
+    stages = model_input_pipeline(numeric, categorical, fill_missing).getStages()
+    return Pipeline(stages=[*stages, classifier])
+
+
 def feature_array(features: str = "features") -> F.Column:
     return vector_to_array(F.col(features))
 

@@ -7,13 +7,13 @@ over scored rows; a leaderboard compares a handful of such one-row results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,45 +69,83 @@ def leaderboard(entries: Sequence[tuple[str, int, DataFrame]]) -> DataFrame:
     return rows.withColumn("selected", F.row_number().over(rank) == 1).orderBy("priority")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least as many partitions as the cluster runs tasks at once.
+
+    MLlib trains one task per partition; a small table stored as a few files would
+    otherwise train on a few cores. Inputs that already have enough partitions pass as
+    they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def fit_encoded(encoding: PipelineModel, classifier, encoded: DataFrame) -> PipelineModel:
+    """Fit ``classifier`` on rows already encoded by ``encoding``; return the whole model."""
+    return PipelineModel(stages=[*encoding.stages, classifier.fit(encoded)])
+
+
 @dataclass
 class TuningResult:
     best_model: PipelineModel
     grid: DataFrame
 
 
+def fold_of(id_col: str, folds: int, seed: int) -> F.Column:
+    """Seeded pseudo-random fold of each row, by id: all rows of one id share a fold, so a
+    repeated passenger is never both fitted and validated on."""
+    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(folds))
+
+
 def tune_forest(
     spark: SparkSession,
-    pipeline: Pipeline,
+    encoding: Pipeline,
     forest: RandomForestClassifier,
     train: DataFrame,
     num_trees: Sequence[int] = (50, 100),
     max_depth: Sequence[int] = (3, 5, 7),
     folds: int = 5,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 6,
     label: str = "Survived",
+    id_col: str = "PassengerId",
 ) -> TuningResult:
     """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
 
-    Each fold fits the whole pipeline (encoders included) on the other folds. Folds are
-    seeded, so a rerun on the same input repeats the search.
+    Per fold, the encoding is fitted on the other folds once (it does not depend on the
+    grid point) and both sides are encoded and cached; the grid's forests are then fitted
+    on the cached rows in parallel and scored on the held-out fold. ``mean_accuracy`` is
+    the mean of the per-fold accuracies; the best point (first on ties) is refitted, with
+    its encoding, on all rows.
     """
-    grid = ParamGridBuilder().addGrid(forest.numTrees, list(num_trees)).addGrid(forest.maxDepth, list(max_depth)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    fitted = cv.fit(train)
-    metrics = list(fitted.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [
-        (int(pm[forest.numTrees]), int(pm[forest.maxDepth]), float(m), i == best)
-        for i, (pm, m) in enumerate(zip(grid, metrics))
-    ]
+    grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
+    per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
+    fold = fold_of(id_col, folds, seed)
+    for k in range(folds):
+        fit_rows, held_rows = train.filter(fold != k), train.filter(fold == k)
+        fitted_encoding = encoding.fit(fit_rows)
+        fit_enc = spread(fitted_encoding.transform(fit_rows).select(label, "features"))
+        fit_enc = fit_enc.persist(StorageLevel.MEMORY_AND_DISK)
+        held_enc = fitted_encoding.transform(held_rows).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            def evaluate(point: tuple[int, int]) -> float:
+                model = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_enc)
+                scored = score(PipelineModel(stages=[model]), held_enc, [label])
+                return accuracy(scored, label).first()["accuracy"]
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for point, acc in zip(grid, pool.map(evaluate, grid)):
+                    per_point[point].append(acc if acc is not None else 0.0)
+        finally:
+            fit_enc.unpersist()
+            held_enc.unpersist()
+    means = [sum(per_point[g]) / len(per_point[g]) for g in grid]
+    best = max(range(len(grid)), key=lambda i: (means[i], -i))
+    best_trees, best_depth = grid[best]
+    best_forest = forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth})
+    best_model = Pipeline(stages=[*encoding.getStages(), best_forest]).fit(spread(train))
+    rows = [(t, d, float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, means))]
     table = spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, best boolean")
-    return TuningResult(fitted.bestModel, table)
+    return TuningResult(best_model, table)

@@ -43,6 +43,10 @@ def _pipeline(classifier):
     return encode.model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, classifier, fill_missing=MODEL_FILLED)
 
 
+def _model_input():
+    return encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, MODEL_FILLED)
+
+
 def _encoding():
     return encode.encoding_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
@@ -108,23 +112,31 @@ class Candidates:
 
 
 def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) -> Candidates:
-    """Fit forest, logistic regression and boosted trees, and tune a forest by 5-fold search."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit forest, logistic regression and boosted trees, and tune a forest by 5-fold search.
+
+    The three fixed candidates share one fitted encoding and one cached encoded table.
+    """
+    encoding = _model_input().fit(train)
+    encoded = models.spread(encoding.transform(train).select(LABEL, "features"))
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {
-            "random_forest": _pipeline(models.random_forest()).fit(train),
-            "logistic_regression": _pipeline(models.logistic_regression()).fit(train),
-            "boosted_trees": _pipeline(models.boosted_trees()).fit(train),
+            name: models.fit_encoded(encoding, classifier, encoded)
+            for name, classifier in (
+                ("random_forest", models.random_forest()),
+                ("logistic_regression", models.logistic_regression()),
+                ("boosted_trees", models.boosted_trees()),
+            )
         }
-        grid = None
-        if tune:
-            forest = models.random_forest()
-            result = models.tune_forest(spark, _pipeline(forest), forest, train)
-            fitted["tuned_random_forest"] = result.best_model
-            grid = result.grid
-        return Candidates(fitted, grid)
     finally:
-        train.unpersist()
+        encoded.unpersist()
+    grid = None
+    if tune:
+        forest = models.random_forest()
+        result = models.tune_forest(spark, _model_input(), forest, train)
+        fitted["tuned_random_forest"] = result.best_model
+        grid = result.grid
+    return Candidates(fitted, grid)
 
 
 def candidate_board(candidates: Candidates, train: DataFrame) -> DataFrame:
@@ -143,7 +155,7 @@ def selected_name(board: DataFrame) -> str:
 
 def _fit_one(spark: SparkSession, tables_dir: str, classifier) -> tuple[FeatureTables, PipelineModel]:
     tables = _tables(spark, tables_dir)
-    return tables, _pipeline(classifier).fit(tables.train)
+    return tables, _pipeline(classifier).fit(models.spread(tables.train))
 
 
 def _scored_test(spark: SparkSession, tables_dir: str, classifier) -> DataFrame:
@@ -182,11 +194,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean held-out accuracy of each forest grid point over 5 folds; the best is marked."""
     tables = _tables(spark, tables_dir)
     forest = models.random_forest()
-    train = tables.train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return models.tune_forest(spark, _pipeline(forest), forest, train).grid
-    finally:
-        train.unpersist()
+    return models.tune_forest(spark, _model_input(), forest, tables.train).grid
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:

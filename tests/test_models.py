@@ -92,10 +92,15 @@ def test_refit_repeats(spark, split_tables):
 def test_tuning_reports_each_grid_point(spark, split_tables):
     fit, _ = split_tables
     forest = models.random_forest()
-    pipe = encode.model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, forest, modeling.MODEL_FILLED)
-    result = models.tune_forest(spark, pipe, forest, fit, num_trees=(5, 10), max_depth=(2, 3), folds=3)
+    encoding = encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, modeling.MODEL_FILLED)
+    result = models.tune_forest(spark, encoding, forest, fit, num_trees=(5, 10), max_depth=(2, 3), folds=3)
     rows = result.grid.collect()
     assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
     best = max(rows, key=lambda r: r["mean_accuracy"])
     assert [r for r in rows if r["best"]][0]["mean_accuracy"] == best["mean_accuracy"]
     assert all(0 <= r["mean_accuracy"] <= 1 for r in rows)
+    best_forest = result.best_model.stages[-1]
+    assert (best_forest.getNumTrees, best_forest.getMaxDepth()) == (
+        [r for r in rows if r["best"]][0]["num_trees"],
+        [r for r in rows if r["best"]][0]["max_depth"],
+    )

@@ -164,6 +164,11 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.train.unionByName(tables.test)
 
 
+def engineered_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled table with its derived columns, filled from its own statistics."""
+    return engineer_features(labelled_passengers(spark, tables_dir))
+
+
 def feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen model-facing columns of the engineered labelled table."""
     train = engineer_features(labelled_passengers(spark, tables_dir))

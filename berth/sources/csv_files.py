@@ -29,10 +29,17 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as a folder of CSV parts with headers, replacing earlier output whole.
 
-    Inner double quotes are written doubled (``""``), the common CSV convention, unless
-    ``options`` say otherwise; such files read back exactly with ``escape='"'``.
+    Inner double quotes are written doubled (``""``), the common CSV convention, and text
+    keeps its leading and trailing spaces, unless ``options`` say otherwise; such files read
+    back exactly with ``escape='"'``.
     """
-    writer = df.write.mode("overwrite").option("header", "true").option("escape", '"')
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.csv(path)

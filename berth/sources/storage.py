@@ -17,21 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions that lack one."""
+    """The session's shared checkpoint folder, set up for local sessions that lack one.
+
+    This is the folder the cluster names (``spark.checkpoint.dir``), not the per-application
+    subfolder Spark creates inside it, so a restarted application finds its streams'
+    progress and earlier tables again.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors before running jobs"
         )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="berth-checkpoints-"))
-    return sc.getCheckpointDir()
+    folder = tempfile.mkdtemp(prefix="berth-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def _slug(text: str) -> str:

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from berth.plans import passengers, profiling, survival
+from berth.plans import files, passengers, profiling, survival
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 TABLES = ["passenger_train", "passenger_test", "manifest_lines", "manifest_changes"]
@@ -48,6 +48,8 @@ CASES = [
     (passengers.fare_group_query, passengers.FARE_BAND_SQL),
     (passengers.surname_query, passengers.SURNAME_SQL),
     (passengers.cabin_letter_query, passengers.CABIN_LETTER_SQL),
+    (files.csv_write, files.PASSENGER_TABLE_SQL),
+    (files.csv_read, files.PASSENGER_TABLE_SQL),
 ]
 
 

@@ -93,10 +93,43 @@ class TuningResult:
     grid: DataFrame
 
 
-def fold_of(id_col: str, folds: int, seed: int) -> F.Column:
-    """Seeded pseudo-random fold of each row, by id: all rows of one id share a fold, so a
-    repeated passenger is never both fitted and validated on."""
-    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(folds))
+def fold_of(folds: int, seed: int) -> F.Column:
+    """Seeded random fold of each row (0 to folds - 1).
+
+    Rows are assigned one by one, so even a key holding a large share of the table is
+    spread over all folds. The draw is reproducible because the training input is a
+    written table with a fixed layout.
+    """
+    return F.floor(F.rand(seed) * F.lit(folds)).cast("int")
+
+
+def _grid_accuracies(
+    encoding: Pipeline,
+    forest: RandomForestClassifier,
+    fit_rows: DataFrame,
+    held_rows: DataFrame,
+    grid: Sequence[tuple[int, int]],
+    parallelism: int,
+    label: str,
+) -> list[float]:
+    """Held-out accuracy of each (trees, depth) point, the encoding fitted once for all."""
+    fitted_encoding = encoding.fit(fit_rows)
+    fit_enc = spread(fitted_encoding.transform(fit_rows).select(label, "features"))
+    fit_enc = fit_enc.persist(StorageLevel.MEMORY_AND_DISK)
+    held_enc = fitted_encoding.transform(held_rows).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluate(point: tuple[int, int]) -> float:
+        model = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_enc)
+        scored = score(PipelineModel(stages=[model]), held_enc, [label])
+        acc = accuracy(scored, label).first()["accuracy"]
+        return acc if acc is not None else 0.0
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(evaluate, grid))
+    finally:
+        fit_enc.unpersist()
+        held_enc.unpersist()
 
 
 def tune_forest(
@@ -110,7 +143,6 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 6,
     label: str = "Survived",
-    id_col: str = "PassengerId",
 ) -> TuningResult:
     """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
 
@@ -122,25 +154,16 @@ def tune_forest(
     """
     grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
     per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
-    fold = fold_of(id_col, folds, seed)
-    for k in range(folds):
-        fit_rows, held_rows = train.filter(fold != k), train.filter(fold == k)
-        fitted_encoding = encoding.fit(fit_rows)
-        fit_enc = spread(fitted_encoding.transform(fit_rows).select(label, "features"))
-        fit_enc = fit_enc.persist(StorageLevel.MEMORY_AND_DISK)
-        held_enc = fitted_encoding.transform(held_rows).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            def evaluate(point: tuple[int, int]) -> float:
-                model = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_enc)
-                scored = score(PipelineModel(stages=[model]), held_enc, [label])
-                return accuracy(scored, label).first()["accuracy"]
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for point, acc in zip(grid, pool.map(evaluate, grid)):
-                    per_point[point].append(acc if acc is not None else 0.0)
-        finally:
-            fit_enc.unpersist()
-            held_enc.unpersist()
+    with_fold = train.withColumn("_fold", fold_of(folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for k in range(folds):
+            fit_rows = with_fold.filter(F.col("_fold") != k).drop("_fold")
+            held_rows = with_fold.filter(F.col("_fold") == k).drop("_fold")
+            scores = _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, parallelism, label)
+            for point, acc in zip(grid, scores):
+                per_point[point].append(acc)
+    finally:
+        with_fold.unpersist()
     means = [sum(per_point[g]) / len(per_point[g]) for g in grid]
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     best_trees, best_depth = grid[best]

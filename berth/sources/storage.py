@@ -46,11 +46,17 @@ def _slug(text: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input (so a restart finds its own progress)."""
+    """A stable folder for one job over one input (so a restart finds its own progress).
+
+    The library version is part of the path: a new release never resumes from stream
+    state or tables written by an older one.
+    """
+    from berth import __version__
+
     root = checkpoint_root(spark)
     if "://" not in root and root.startswith("file:"):
         root = root[len("file:") :]
-    return os.path.join(root, "berth", job, _slug(os.path.abspath(source)))
+    return os.path.join(root, f"berth-{__version__}", job, _slug(os.path.abspath(source)))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

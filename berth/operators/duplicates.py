@@ -31,13 +31,12 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def split_by_agreement(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """``(agreed, conflicting)``.
+def agreement(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: ``keys``, ``row_count``, ``agrees`` and the value columns.
 
-    ``agreed`` holds one row per key all of whose rows are equal (exact repeats collapse);
-    ``conflicting`` lists keys whose rows differ, with their ``row_count``.
-    The smallest and largest row per key (partial aggregates) decide agreement: they are
-    equal exactly when all the key's rows are. Both outputs come from the same aggregate.
+    ``agrees`` is true when all the key's rows are equal; the value columns then hold that
+    row, and are null otherwise. The smallest and largest row per key (partial aggregates)
+    decide agreement: they are equal exactly when all the key's rows are.
     """
     value_cols = _value_columns(df, keys)
     row = F.struct(*value_cols)
@@ -47,8 +46,21 @@ def split_by_agreement(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
         F.count(F.lit(1)).alias("row_count"),
     )
     same = F.col("low").eqNullSafe(F.col("high"))
-    agreed = summary.filter(same).select(
-        *[F.col(k) for k in keys], *[F.col(f"low.{c}").alias(c) for c in value_cols]
+    return summary.select(
+        *[F.col(k) for k in keys],
+        "row_count",
+        same.alias("agrees"),
+        *[F.when(same, F.col(f"low.{c}")).alias(c) for c in value_cols],
     )
-    conflicting = summary.filter(~same).select(*keys, "row_count")
+
+
+def split_by_agreement(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``(agreed, conflicting)`` views of ``agreement``.
+
+    ``agreed`` holds one row per key all of whose rows are equal (exact repeats collapse);
+    ``conflicting`` lists keys whose rows differ, with their ``row_count``.
+    """
+    decided = agreement(df, keys)
+    agreed = decided.filter("agrees").select(*keys, *_value_columns(df, keys))
+    conflicting = decided.filter(~F.col("agrees")).select(*keys, "row_count")
     return agreed, conflicting

@@ -87,50 +87,52 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes the invalid ones, those loaded more than an hour late, those loaded before they
     happened, and valid updates or deletes of passengers that exist neither in the labelled
     table nor in any valid insert.
+
+    The feed is de-duplicated once (one shuffle on change id) into a narrow table of
+    per-change flags, written to the audit folder; every check then reads that table.
     """
+    audit_dir = job_dir(spark, "change_feed_audit", tables_dir)
     changes = manifest_changes(spark, tables_dir)
-    distinct = changes.dropDuplicates(["change_id"])
     op = normalized_op()
     valid = is_valid_change()
+    flags = (
+        changes.select("change_id", ID, "op", "changed_at", "loaded_at")
+        .dropDuplicates(["change_id"])
+        .select(
+            "change_id",
+            ID,
+            (~valid).alias("invalid"),
+            F.coalesce(F.col("loaded_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR"), F.lit(False)).alias("late"),
+            F.coalesce(F.col("loaded_at") < F.col("changed_at"), F.lit(False)).alias("clock_skew"),
+            (valid & op.isin("update", "delete")).alias("changes_existing"),
+            (valid & (op == "insert")).alias("inserts"),
+        )
+    )
+    flags = materialize(flags, f"{audit_dir}/distinct_changes")
     known = (
         labelled_passengers(spark, tables_dir)
         .select(ID)
-        .unionByName(distinct.filter(valid & (op == "insert")).select(ID))
+        .unionByName(flags.filter("inserts").select(ID))
         .distinct()
     )
-    unknown = distinct.filter(valid & op.isin("update", "delete")).join(known, ID, "left_anti")
+    unknown = flags.filter("changes_existing").join(known, ID, "left_anti")
+    per_change = F.array(*[F.when(F.col(c), F.lit(c)) for c in ("invalid", "late", "clock_skew")])
     offending = (
-        distinct.filter(~valid)
-        .select(F.lit("invalid").alias("check_name"), "change_id")
-        .unionByName(
-            distinct.filter(F.col("loaded_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")).select(
-                F.lit("late").alias("check_name"), "change_id"
-            )
-        )
-        .unionByName(
-            distinct.filter(F.col("loaded_at") < F.col("changed_at")).select(
-                F.lit("clock_skew").alias("check_name"), "change_id"
-            )
-        )
-        .unionByName(unknown.select(F.lit("unknown_passenger").alias("check_name"), "change_id"))
+        flags.select("change_id", F.explode(per_change).alias("check_name"))
+        .filter(F.col("check_name").isNotNull())
+        .unionByName(unknown.select("change_id", F.lit("unknown_passenger").alias("check_name")))
     )
-    audit_path = f"{job_dir(spark, 'change_feed_audit', tables_dir)}/offending_changes"
+    audit_path = f"{audit_dir}/offending_changes"
     write_table(offending, audit_path, partition_by=["check_name"])
     audited = spark.read.parquet(audit_path)
-    totals = changes.agg(
-        F.count(F.lit(1)).alias("delivered"), F.count_distinct("change_id").alias("distinct_changes")
-    )
-    headline = totals.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("delivered").alias("check_name"), F.col("delivered").alias("changes")),
-                F.struct(F.lit("distinct_changes").alias("check_name"), F.col("distinct_changes").alias("changes")),
-                F.struct(
-                    F.lit("repeated_deliveries").alias("check_name"),
-                    (F.col("delivered") - F.col("distinct_changes")).alias("changes"),
-                ),
-            )
-        )
+    delivered, distinct_count = changes.count(), flags.count()
+    headline = spark.createDataFrame(
+        [
+            ("delivered", delivered),
+            ("distinct_changes", distinct_count),
+            ("repeated_deliveries", delivered - distinct_count),
+        ],
+        "check_name string, changes bigint",
     )
     checks = spark.createDataFrame([(c,) for c in AUDIT_CHECKS], "check_name string")
     per_check = checks.join(

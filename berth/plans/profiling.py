@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators import profile
-from berth.operators.duplicates import repeated_keys, split_by_agreement
+from berth.operators.duplicates import agreement, repeated_keys
 from berth.operators.impute import impute_median, impute_mode, median_values, mode_value
 from berth.operators.quantiles import approx_medians, exact_lower_medians
 from berth.plans.passengers import MEDIAN_ERROR, fill_values
@@ -144,12 +144,16 @@ def duplicate_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per labelled id whose rows all agree; conflicting ids go to a review table.
 
-    The review table (id and row count) is written under the job's storage folder so the
-    conflicts can be resolved by hand; the clean rows are returned.
+    One aggregate decides every id and is written once, split by agreement: the
+    ``agrees=false`` part is the review table (id and row count, for resolving by hand) and
+    the clean rows are read from the ``agrees=true`` part.
     """
-    agreed, conflicting = split_by_agreement(labelled_passengers(spark, tables_dir), ["PassengerId"])
-    write_table(conflicting, f"{job_dir(spark, 'dedup_passengers', tables_dir)}/conflicting_ids")
-    return agreed
+    df = labelled_passengers(spark, tables_dir)
+    decided = agreement(df, ["PassengerId"])
+    path = f"{job_dir(spark, 'dedup_passengers', tables_dir)}/decided"
+    write_table(decided, path, partition_by=["agrees"])
+    stored = spark.read.schema(decided.schema).parquet(path)
+    return stored.filter("agrees").select(*df.columns)
 
 
 # Reference SQL (DuckDB) for the exact profiling queries above.

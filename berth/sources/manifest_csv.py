@@ -26,14 +26,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from berth.functions import strip_space
 from berth.operators.joins import join_checked
 from berth.sources.tables import PASSENGER_FIELDS
 
 BYTE_ORDER_MARK = "\ufeff"
 # A comma is a separator when an even number of double quotes follows it on the line.
 FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# White space that may surround a number.
+NUMBER_PADDING = " \t\n\r\f\u000b"
 DECIMAL_TEXT = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|(?i:nan))$"
 
 TYPED_COLUMNS = ["file_id", "line_no"] + [name for name, _ in PASSENGER_FIELDS]
@@ -41,30 +41,56 @@ QUARANTINE_COLUMNS = ["file_id", "line_no", "line", "reason"]
 
 
 def _without_line_end(c: Column) -> Column:
-    return F.regexp_replace(c, r"\r\z", "")
+    """Drop one trailing carriage return."""
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def _split_fields(text: Column) -> Column:
     """Split on separators outside quotes. A line with an unclosed quote is closed at its end."""
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     balanced = F.when(quotes % 2 == 1, F.concat(text, F.lit('"'))).otherwise(text)
     return F.split(balanced, FIELD_SEPARATOR, -1)
 
 
 def _field_value(raw: Column) -> Column:
     """Quoted fields lose their quotes (``""`` -> ``"``); empty unquoted fields are null."""
-    quoted = raw.rlike(r'(?s)^".*"\z')
-    inner = F.regexp_replace(F.substring(raw, 2, 1 << 30), r'"\z', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).when(raw == F.lit(""), F.lit(None)).otherwise(raw)
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).when(raw == F.lit(""), F.lit(None)).otherwise(raw)
+
+
+TEXT_COLUMNS = ["Name", "Sex", "Ticket", "Cabin", "Embarked"]
+INTEGER_COLUMNS = {"PassengerId": "bigint", "Survived": "int", "Pclass": "int", "SibSp": "int", "Parch": "int"}
+DECIMAL_COLUMNS = ["Age", "Fare"]
+PARSED_COLUMNS = list(INTEGER_COLUMNS) + DECIMAL_COLUMNS + TEXT_COLUMNS
+
+
+def _position(name: str) -> str:
+    return f"_pos_{name}"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, the header text and its column names."""
-    header = _without_line_end(F.regexp_replace(F.col("line"), f"^{BYTE_ORDER_MARK}", ""))
+    """One row per file: ``file_id``, the header text, its field count, whether it is a
+    labelled file, and the 1-based position of every passenger column (0 when absent).
+
+    Positions are resolved here, once per file, so data lines only index into their fields.
+    """
+    line = F.col("line")
+    header = _without_line_end(
+        F.when(line.startswith(BYTE_ORDER_MARK), F.substring(line, F.lit(2), F.length(line) - 1)).otherwise(line)
+    )
+    names = F.transform(_split_fields(F.col("header_text")), _field_value)
     return (
         lines.filter(F.col("line_no") == 1)
         .select("file_id", header.alias("header_text"))
-        .withColumn("header_names", F.transform(_split_fields(F.col("header_text")), _field_value))
+        .withColumn("_names", names)
+        .select(
+            "file_id",
+            "header_text",
+            F.size("_names").alias("_n_names"),
+            F.array_contains("_names", F.lit("Survived")).alias("_labelled"),
+            *[F.array_position("_names", F.lit(n)).cast("int").alias(_position(n)) for n in PARSED_COLUMNS],
+        )
     )
 
 
@@ -72,80 +98,67 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
     """Every data line that is not skipped, typed, with ``reason`` null when it is valid.
 
     Columns: the typed passenger columns keyed by ``file_id, line_no``, the original
-    ``line``, and ``reason``.
+    ``line``, and ``reason``. Each step is a small projection (split, unquote all fields
+    at once, pick by position, cast, validate), which keeps the generated code compact.
     """
     headers = file_headers(lines)
-    text = _without_line_end(F.col("line"))
     data = (
         lines.filter(F.col("line_no") > 1)
-        .withColumn("text", text)
+        .withColumn("text", _without_line_end(F.col("line")))
         .filter(~F.col("text").rlike(r"^\s*\z"))
     )
     joined = join_checked(data, headers, "file_id").filter(F.col("text") != F.col("header_text"))
-    with_fields = joined.withColumn("fields", _split_fields(F.col("text")))
-
-    def raw(name: str) -> Column:
-        pos = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
-        return F.when(pos > 0, _field_value(F.try_element_at(F.col("fields"), pos)))
+    values = joined.withColumn("_values", F.transform(_split_fields(F.col("text")), _field_value))
 
-    def number_text(name: str) -> Column:
-        return strip_space(raw(name))
+    def pick(name: str) -> Column:
+        pos = F.col(_position(name))
+        return F.when(pos > 0, F.try_element_at(F.col("_values"), pos))
 
-    labelled = F.array_contains(F.col("header_names"), F.lit("Survived"))
-    values = {name: raw(name) for name in ("Name", "Sex", "Ticket", "Cabin", "Embarked")}
-    numbers = {name: number_text(name) for name in ("PassengerId", "Survived", "Pclass", "SibSp", "Parch", "Age", "Fare")}
-    typed = with_fields.select(
+    picked = values.select(
         "file_id",
         "line_no",
         "line",
-        F.size("fields").alias("_n_fields"),
-        F.size("header_names").alias("_n_names"),
-        labelled.alias("_labelled"),
-        *[c.alias(f"_t_{k}") for k, c in numbers.items()],
-        *[c.alias(k) for k, c in values.items()],
+        (F.size("_values") != F.col("_n_names")).alias("_bad_count"),
+        "_labelled",
+        *[pick(n).alias(n) for n in TEXT_COLUMNS],
+        *[F.btrim(pick(n), F.lit(NUMBER_PADDING)).alias(f"_t_{n}") for n in list(INTEGER_COLUMNS) + DECIMAL_COLUMNS],
+    )
+    # Casting to an integer type is strict: optional sign and digits within range, else null.
+    typed = picked.select(
+        "*",
+        *[F.col(f"_t_{n}").try_cast(kind).alias(n) for n, kind in INTEGER_COLUMNS.items()],
+        *[
+            F.when(F.col(f"_t_{n}").rlike(DECIMAL_TEXT), F.col(f"_t_{n}").try_cast("double")).alias(n)
+            for n in DECIMAL_COLUMNS
+        ],
     )
 
-    def is_int(name: str) -> Column:
-        return F.coalesce(F.col(f"_t_{name}").rlike(INTEGER_TEXT), F.lit(False))
-
-    def as_int(name: str, kind: str) -> Column:
-        return F.when(is_int(name), F.col(f"_t_{name}").try_cast(kind))
-
-    def as_decimal(name: str) -> Column:
-        return F.when(F.col(f"_t_{name}").rlike(DECIMAL_TEXT), F.col(f"_t_{name}").try_cast("double"))
-
-    def int_or_null_ok(name: str) -> Column:
-        return F.col(f"_t_{name}").isNull() | as_int(name, "int").isNotNull()
-
-    def decimal_or_null_ok(name: str) -> Column:
-        return F.col(f"_t_{name}").isNull() | as_decimal(name).isNotNull()
+    def unreadable(name: str) -> Column:
+        return F.col(f"_t_{name}").isNotNull() & F.col(name).isNull()
 
-    passenger_id = as_int("PassengerId", "bigint")
-    pclass = as_int("Pclass", "int")
-    survived = as_int("Survived", "int")
     reason = (
-        F.when(F.col("_n_fields") != F.col("_n_names"), F.lit("field_count"))
-        .when(passenger_id.isNull(), F.lit("bad_id"))
-        .when(F.coalesce(~pclass.isin(1, 2, 3), F.lit(True)), F.lit("bad_class"))
-        .when(F.col("_labelled") & F.coalesce(~survived.isin(0, 1), F.lit(True)), F.lit("bad_label"))
+        F.when(F.col("_bad_count"), F.lit("field_count"))
+        .when(F.col("PassengerId").isNull(), F.lit("bad_id"))
+        .when(~F.coalesce(F.col("Pclass").isin(1, 2, 3), F.lit(False)), F.lit("bad_class"))
+        .when(F.col("_labelled") & ~F.coalesce(F.col("Survived").isin(0, 1), F.lit(False)), F.lit("bad_label"))
         .when(
-            ~(int_or_null_ok("SibSp") & int_or_null_ok("Parch") & decimal_or_null_ok("Age") & decimal_or_null_ok("Fare")),
+            unreadable("SibSp") | unreadable("Parch") | unreadable("Age") | unreadable("Fare"),
             F.lit("bad_number"),
         )
     )
     return typed.select(
         "file_id",
         "line_no",
-        passenger_id.alias("PassengerId"),
-        F.when(F.col("_labelled"), survived).alias("Survived"),
-        pclass.alias("Pclass"),
+        "PassengerId",
+        F.when(F.col("_labelled"), F.col("Survived")).alias("Survived"),
+        "Pclass",
         "Name",
         "Sex",
-        as_decimal("Age").alias("Age"),
-        as_int("SibSp", "int").alias("SibSp"),
-        as_int("Parch", "int").alias("Parch"),
+        "Age",
+        "SibSp",
+        "Parch",
         "Ticket",
-        as_decimal("Fare").alias("Fare"),
+        "Fare",
         "Cabin",
         "Embarked",
         "line",

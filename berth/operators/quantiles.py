@@ -5,7 +5,6 @@ Both ignore nulls and NaN and return an observed value, never an interpolation.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -114,9 +113,3 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], buckets: int | No
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return names.join(medians, "column_name", "left").orderBy(order).select("column_name", "median")
 
-
-def rank_window(n: int, relative_error: float) -> tuple[float, float]:
-    """Lowest and highest 1-based rank a median within ``relative_error`` may have."""
-    half = n / 2.0
-    slack = relative_error * n
-    return max(1.0, math.floor(half - slack)), min(float(n), math.ceil(half + slack))

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators.changes import apply_latest, invalid_changes, is_valid_change, latest_changes, normalized_op
-from berth.sources import job_dir, labelled_passengers, manifest_changes, manifest_lines, materialize, write_table
+from berth.sources import (
+    job_dir,
+    labelled_passengers,
+    manifest_changes,
+    manifest_lines,
+    materialize,
+    run_dir,
+    write_table,
+)
 from berth.sources.manifest_csv import accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABELLED_COLUMNS
 
@@ -59,7 +67,8 @@ def upsert_passengers(spark: SparkSession, tables_dir: str, changes: DataFrame,
     current table is rewritten whole. Reruns with the same inputs give the same table.
     """
     write_table(invalid_changes(changes), f"{out_dir}/invalid_changes")
-    latest = materialize(latest_changes(changes, ID, IMAGE_COLUMNS), f"{out_dir}/latest_changes")
+    snapshot = run_dir(spark, "manifest_upsert", tables_dir)
+    latest = materialize(latest_changes(changes, ID, IMAGE_COLUMNS), f"{snapshot}/latest_changes")
     current = apply_latest(labelled_passengers(spark, tables_dir), latest, ID, LABELLED_COLUMNS)
     return materialize(current, f"{out_dir}/current")
 
@@ -89,7 +98,7 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     table nor in any valid insert.
 
     The feed is de-duplicated once (one shuffle on change id) into a narrow table of
-    per-change flags, written to the audit folder; every check then reads that table.
+    per-change flags, written for this run; every check then reads that table.
     """
     audit_dir = job_dir(spark, "change_feed_audit", tables_dir)
     changes = manifest_changes(spark, tables_dir)
@@ -108,7 +117,7 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             (valid & (op == "insert")).alias("inserts"),
         )
     )
-    flags = materialize(flags, f"{audit_dir}/distinct_changes")
+    flags = materialize(flags, f"{run_dir(spark, 'change_feed_audit', tables_dir)}/distinct_changes")
     known = (
         labelled_passengers(spark, tables_dir)
         .select(ID)

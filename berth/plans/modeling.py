@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from berth.functions import strip_space
@@ -25,7 +25,15 @@ from berth.plans.passengers import (
     build_feature_tables,
     engineer_features,
 )
-from berth.sources import job_dir, labelled_passengers, materialize, read_csv, unlabelled_passengers, write_csv
+from berth.sources import (
+    job_dir,
+    labelled_passengers,
+    materialize,
+    read_csv,
+    run_dir,
+    unlabelled_passengers,
+    write_csv,
+)
 from berth.sources.tables import ID, LABEL
 
 # Candidates in selection priority: on equal accuracy the earlier one is kept.
@@ -310,7 +318,7 @@ def held_out(id_col: str = ID) -> F.Column:
 def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates and simple rules compared on passengers held out from fitting."""
     raw = labelled_passengers(spark, tables_dir)
-    out_dir = job_dir(spark, "holdout_leaderboard", tables_dir)
+    out_dir = run_dir(spark, "holdout_leaderboard", tables_dir)
     fit_side = materialize(engineer_features(raw.filter(~held_out())), f"{out_dir}/fit")
     test_side = materialize(engineer_features(raw.filter(held_out())), f"{out_dir}/held_out")
     candidates = fit_candidates(spark, fit_side)
@@ -349,3 +357,44 @@ SELECT 'majority_class' AS rule, CAST(SUM(maj) AS BIGINT) AS predicted_positive,
 UNION ALL
 SELECT 'sex_rule', CAST(SUM(sex_pred) AS BIGINT), AVG(CASE WHEN Survived = sex_pred THEN 1.0 ELSE 0.0 END) FROM r
 """
+
+
+def slot_names(encoded_schema_field) -> list[str]:
+    """Names of the feature-vector slots, from the assembler's column metadata."""
+    attrs = encoded_schema_field.metadata.get("ml_attr", {}).get("attrs", {})
+    slots = [a for group in attrs.values() for a in group]
+    size = encoded_schema_field.metadata.get("ml_attr", {}).get("num_attrs", len(slots))
+    names = [f"slot_{i}" for i in range(size)]
+    for a in slots:
+        names[a["idx"]] = _readable(a.get("name", names[a["idx"]]))
+    return names
+
+
+def _readable(slot: str) -> str:
+    """``Sex_vec_=male`` -> ``Sex=male``; ``Age_filled`` -> ``Age``."""
+    for c in CATEGORICAL_FEATURES:
+        marker = f"{encode.vector_col(c)}_{encode.CATEGORY_PREFIX}"
+        if slot.startswith(marker):
+            return f"{c}={slot[len(marker):]}"
+    for c in MODEL_FILLED:
+        if slot == encode.filled_col(c):
+            return c
+    return slot
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each model input slot in the forest fitted on the labelled table.
+
+    One row per slot of the feature vector (five numbers, then one slot per category
+    value), named after its column and value, with the forest's normalized importance and
+    its rank (1 = most important).
+    """
+    tables, fitted = _fit_one(spark, tables_dir, models.random_forest())
+    forest = fitted.stages[-1]
+    encoded = PipelineModel(stages=fitted.stages[:-1]).transform(tables.train.limit(0))
+    names = slot_names(encoded.schema["features"])
+    weights = forest.featureImportances.toArray().tolist()
+    rows = [(name, float(weight)) for name, weight in zip(names, weights)]
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    order = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
+    return table.withColumn("rank", order.cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from berth.functions import bin_labels, group_size, indicator, prefix, recode, regex_token, text_before
 from berth.operators.impute import ModeValue, impute_median, impute_mode, median_values, mode_value
-from berth.sources import job_dir, labelled_passengers, materialize, unlabelled_passengers
+from berth.sources import job_dir, labelled_passengers, materialize, run_dir, unlabelled_passengers
 from berth.sources.tables import LABELLED_COLUMNS
 
 # Title token: the first run of ASCII letters directly followed by a dot.
@@ -146,7 +146,7 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
     same filled values and a failure later on never recomputes the statistics.
     """
     if out_dir is None:
-        out_dir = job_dir(spark, "feature_tables", tables_dir)
+        out_dir = run_dir(spark, "feature_tables", tables_dir)
     train_raw = labelled_passengers(spark, tables_dir)
     test_raw = unlabelled_passengers(spark, tables_dir)
     train_fills = fill_values(train_raw)
@@ -159,8 +159,11 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both engineered passenger tables, stacked with ``table_name`` 'train' or 'test'."""
-    tables = build_feature_tables(spark, tables_dir)
+    """Both engineered passenger tables, stacked with ``table_name`` 'train' or 'test'.
+
+    The two feature tables are published (replaced whole) in the job's folder.
+    """
+    tables = build_feature_tables(spark, tables_dir, job_dir(spark, "feature_table_build", tables_dir))
     return tables.train.unionByName(tables.test)
 
 

@@ -12,6 +12,8 @@ import hashlib
 import os
 import re
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,18 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(root, f"berth-{__version__}", job, _slug(os.path.abspath(source)))
 
 
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A fresh folder for one run's intermediate tables.
+
+    Intermediates (statistics-bearing feature tables, snapshots of the latest changes) are
+    read lazily by the DataFrames a job returns, so they must never be replaced by another
+    job or another run while still in use. Published outputs and stream progress stay in
+    the stable ``job_dir`` instead.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return os.path.join(job_dir(spark, job, source), "runs", f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` as a whole with ``df`` (Parquet)."""
     writer = df.write.mode("overwrite")

@@ -143,6 +143,8 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 6,
     label: str = "Survived",
+    fitted_encoding: PipelineModel | None = None,
+    encoded: DataFrame | None = None,
 ) -> TuningResult:
     """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
 
@@ -150,7 +152,8 @@ def tune_forest(
     grid point) and both sides are encoded and cached; the grid's forests are then fitted
     on the cached rows in parallel and scored on the held-out fold. ``mean_accuracy`` is
     the mean of the per-fold accuracies; the best point (first on ties) is refitted, with
-    its encoding, on all rows.
+    its encoding, on all rows. A caller that already holds the encoding fitted on all rows
+    (``fitted_encoding``) and the rows it encoded (``encoded``) saves that refit.
     """
     grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
     per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
@@ -168,7 +171,10 @@ def tune_forest(
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     best_trees, best_depth = grid[best]
     best_forest = forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth})
-    best_model = Pipeline(stages=[*encoding.getStages(), best_forest]).fit(spread(train))
+    if fitted_encoding is not None and encoded is not None:
+        best_model = fit_encoded(fitted_encoding, best_forest, encoded)
+    else:
+        best_model = Pipeline(stages=[*encoding.getStages(), best_forest]).fit(spread(train))
     rows = [(t, d, float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, means))]
     table = spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, best boolean")
     return TuningResult(best_model, table)

@@ -136,14 +136,16 @@ def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) ->
                 ("boosted_trees", models.boosted_trees()),
             )
         }
+        grid = None
+        if tune:
+            forest = models.random_forest()
+            result = models.tune_forest(
+                spark, _model_input(), forest, train, fitted_encoding=encoding, encoded=encoded
+            )
+            fitted["tuned_random_forest"] = result.best_model
+            grid = result.grid
     finally:
         encoded.unpersist()
-    grid = None
-    if tune:
-        forest = models.random_forest()
-        result = models.tune_forest(spark, _model_input(), forest, train)
-        fitted["tuned_random_forest"] = result.best_model
-        grid = result.grid
     return Candidates(fitted, grid)
 
 

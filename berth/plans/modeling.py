@@ -25,15 +25,7 @@ from berth.plans.passengers import (
     build_feature_tables,
     engineer_features,
 )
-from berth.sources import (
-    job_dir,
-    labelled_passengers,
-    materialize,
-    read_csv,
-    run_dir,
-    unlabelled_passengers,
-    write_csv,
-)
+from berth.sources import job_dir, labelled_passengers, materialize, read_csv, unlabelled_passengers, write_csv
 from berth.sources.tables import ID, LABEL
 
 # Candidates in selection priority: on equal accuracy the earlier one is kept.
@@ -320,9 +312,8 @@ def held_out(id_col: str = ID) -> F.Column:
 def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates and simple rules compared on passengers held out from fitting."""
     raw = labelled_passengers(spark, tables_dir)
-    out_dir = run_dir(spark, "holdout_leaderboard", tables_dir)
-    fit_side = materialize(engineer_features(raw.filter(~held_out())), f"{out_dir}/fit")
-    test_side = materialize(engineer_features(raw.filter(held_out())), f"{out_dir}/held_out")
+    fit_side = engineer_features(raw.filter(~held_out()))
+    test_side = engineer_features(raw.filter(held_out()))
     candidates = fit_candidates(spark, fit_side)
     majority = majority_label(fit_side)
     parts = []

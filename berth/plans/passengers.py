@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from berth.functions import bin_labels, group_size, indicator, prefix, recode, regex_token, text_before
 from berth.operators.impute import ModeValue, impute_median, impute_mode, median_values, mode_value
-from berth.sources import job_dir, labelled_passengers, materialize, run_dir, unlabelled_passengers
+from berth.sources import job_dir, labelled_passengers, materialize, unlabelled_passengers
 from berth.sources.tables import LABELLED_COLUMNS
 
 # Title token: the first run of ASCII letters directly followed by a dot.
@@ -140,21 +140,24 @@ class FeatureTables:
 
 
 def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> FeatureTables:
-    """Engineer both passenger tables from their own statistics and write both feature tables.
+    """Engineer both passenger tables, each from its own statistics.
 
-    The written tables are read back, so models, reports and scoring all see exactly the
-    same filled values and a failure later on never recomputes the statistics.
+    The fill values are computed once per table and frozen into the plan as literals, so
+    the engineered tables are a deterministic projection of the raw ones: every consumer
+    (and every recomputation after a lost executor) sees the same values without a copy of
+    the tables being written. With ``out_dir`` both feature tables are also published
+    there (replaced whole) and the returned tables read the published files.
     """
-    if out_dir is None:
-        out_dir = run_dir(spark, "feature_tables", tables_dir)
     train_raw = labelled_passengers(spark, tables_dir)
     test_raw = unlabelled_passengers(spark, tables_dir)
     train_fills = fill_values(train_raw)
     test_fills = fill_values(test_raw)
     train = engineer_features(train_raw, train_fills).withColumn("table_name", F.lit("train"))
     test = engineer_features(_with_label(test_raw), test_fills).withColumn("table_name", F.lit("test"))
-    train = materialize(train.select(*feature_columns()), f"{out_dir}/train")
-    test = materialize(test.select(*feature_columns()), f"{out_dir}/test")
+    train, test = train.select(*feature_columns()), test.select(*feature_columns())
+    if out_dir is not None:
+        train = materialize(train, f"{out_dir}/train")
+        test = materialize(test, f"{out_dir}/test")
     return FeatureTables(train, test, train_fills, test_fills)
 
 

@@ -104,3 +104,34 @@ def test_tuning_reports_each_grid_point(spark, split_tables):
         [r for r in rows if r["best"]][0]["num_trees"],
         [r for r in rows if r["best"]][0]["max_depth"],
     )
+
+
+def test_logistic_scores_follow_coefficients(spark, split_tables):
+    import math
+
+    from pyspark.ml import PipelineModel
+
+    fit, test = split_tables
+    fitted = encode.model_pipeline(
+        NUMERIC_FEATURES, CATEGORICAL_FEATURES, models.logistic_regression(), modeling.MODEL_FILLED
+    ).fit(fit)
+    lr = fitted.stages[-1]
+    weights, bias = lr.coefficients.toArray(), lr.intercept
+    encoded = PipelineModel(stages=fitted.stages[:-1]).transform(test.limit(50))
+    scored = models.score(fitted, test.limit(50), ["PassengerId"]).collect()
+    for row, enc in zip(scored, encoded.select("features").collect()):
+        margin = float(sum(w * x for w, x in zip(weights, enc["features"].toArray()))) + bias
+        assert math.isclose(row["probability"], 1.0 / (1.0 + math.exp(-margin)), rel_tol=1e-9)
+
+
+def test_accuracy_matches_mllib_evaluator(spark, split_tables):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    fit, test = split_tables
+    fitted = encode.model_pipeline(
+        NUMERIC_FEATURES, CATEGORICAL_FEATURES, models.random_forest(numTrees=20), modeling.MODEL_FILLED
+    ).fit(fit)
+    ours = models.accuracy(models.score(fitted, test, ["Survived"])).first()["accuracy"]
+    evaluator = MulticlassClassificationEvaluator(labelCol="Survived", metricName="accuracy")
+    transformed = fitted.transform(test).withColumn("Survived", F.col("Survived").cast("double"))
+    assert abs(ours - evaluator.evaluate(transformed)) < 1e-12

@@ -5,22 +5,15 @@ Both ignore nulls and NaN and return an observed value, never an interpolation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, v``: every non-null, non-NaN value of the columns as a double."""
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]
-    )
-    long = df.select(F.inline(entries))
-    return long.filter(F.col("v").isNotNull() & ~F.isnan("v"))
-
-
 def _masked(df: DataFrame, c: str):
     col = F.col(c).cast("double")
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
@@ -56,39 +49,40 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], buckets: int | No
     Exact at any size without holding a column in one task:
 
     1. a sketch gives ``buckets - 1`` value boundaries per column (a bounded, small result);
-    2. values are counted per (column, bucket, value), which collapses repeated values, so a
+    2. each value gets its bucket by binary search over its column's boundaries;
+    3. values are counted per (column, bucket, value), which collapses repeated values, so a
        value held by a third of all rows becomes one row;
-    3. bucket totals (columns x buckets rows) give each bucket's rank offset;
-    4. a running count within each bucket plus its offset gives every distinct value's
+    4. bucket totals (columns x buckets rows) give each bucket's rank offset;
+    5. a running count within each bucket plus its offset gives every distinct value's
        global rank, and the median is the smallest value whose rank reaches half.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    long = _long_values(df, columns)
+    masked = df.select(*[_masked(df, c).alias(f"_v{i}") for i, c in enumerate(columns)])
 
     probs = [i / buckets for i in range(1, buckets)]
-    bound_rows = (
-        long.groupBy("column_name")
-        .agg(F.percentile_approx("v", probs, max(10000, 10 * buckets)).alias("bounds"))
-        .collect()
+    accuracy = max(10000, 10 * buckets)
+    bound_row = masked.agg(
+        *[F.percentile_approx(f"_v{i}", probs, accuracy).alias(f"_b{i}") for i in range(len(columns))]
+    ).first()
+    splits = [[-math.inf, *sorted(set(bound_row[f"_b{i}"] or [])), math.inf] for i in range(len(columns))]
+    bucketed = Bucketizer(
+        splitsArray=splits,
+        inputCols=[f"_v{i}" for i in range(len(columns))],
+        outputCols=[f"_k{i}" for i in range(len(columns))],
+        handleInvalid="keep",
+    ).transform(masked)
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("v"), F.col(f"_k{i}").alias("bucket"))
+            for i, c in enumerate(columns)
+        ]
     )
-    bounds = {row["column_name"]: sorted(set(row["bounds"] or [])) for row in bound_rows}
-    bucket = F.lit(0)
-    for name, edges in bounds.items():
-        if edges:
-            edge_array = F.array(*[F.lit(float(e)) for e in edges])
-            bucket = F.when(
-                F.col("column_name") == name,
-                F.size(F.filter(edge_array, lambda e: e < F.col("v"))),
-            ).otherwise(bucket)
+    long = bucketed.select(F.inline(entries)).filter(F.col("v").isNotNull())
 
-    distinct = (
-        long.withColumn("bucket", bucket)
-        .groupBy("column_name", "bucket", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    distinct = long.groupBy("column_name", "bucket", "v").agg(F.count(F.lit(1)).alias("n"))
     totals = distinct.groupBy("column_name", "bucket").agg(F.sum("n").alias("bucket_n"))
     before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -112,4 +106,3 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], buckets: int | No
     )
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return names.join(medians, "column_name", "left").orderBy(order).select("column_name", "median")
-

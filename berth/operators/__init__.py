@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: profiles, quantiles, rates, imputation, duplicates,
+change feeds, checked joins, encoding and models."""

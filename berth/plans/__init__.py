@@ -1,0 +1 @@
+"""Passenger jobs, each a function of ``(spark, tables_dir)`` returning a DataFrame."""

@@ -1,0 +1 @@
+"""Streaming jobs that keep passenger results current and survive restarts."""

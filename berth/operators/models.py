@@ -56,19 +56,52 @@ def accuracy(scored: DataFrame, label: str = "Survived", prediction: str = "pred
     return scored.agg(F.avg(hit).alias("accuracy"))
 
 
-def leaderboard(entries: Sequence[tuple[str, int, DataFrame]]) -> DataFrame:
-    """``model, priority, accuracy, selected`` from (name, priority, one-row accuracy) entries.
+def rank_candidates(accuracies: DataFrame, priorities: dict[str, int]) -> DataFrame:
+    """``model, priority, accuracy, selected`` from a ``model, accuracy`` table.
 
     Exactly one row is selected: the highest accuracy, ties to the lowest priority.
     """
-    rows = None
-    for name, priority, acc in entries:
-        part = acc.select(F.lit(name).alias("model"), F.lit(priority).alias("priority"), "accuracy")
-        rows = part if rows is None else rows.unionByName(part)
+    ranks = accuracies.sparkSession.createDataFrame(list(priorities.items()), "model string, priority int")
+    rows = ranks.join(accuracies, "model").select("model", "priority", "accuracy")
     rank = Window.orderBy(F.desc_nulls_last("accuracy"), F.asc("priority"))
     return rows.withColumn("selected", F.row_number().over(rank) == 1).orderBy("priority")
 
 
+def leaderboard(entries: Sequence[tuple[str, int, DataFrame]]) -> DataFrame:
+    """``model, priority, accuracy, selected`` from (name, priority, one-row accuracy) entries."""
+    rows = None
+    for name, _, acc in entries:
+        part = acc.select(F.lit(name).alias("model"), "accuracy")
+        rows = part if rows is None else rows.unionByName(part)
+    return rank_candidates(rows, {name: priority for name, priority, _ in entries})
+
+
+def shared_encoding_accuracies(
+    encoding: PipelineModel, classifiers: Sequence[tuple[str, object]], df: DataFrame, label: str = "Survived"
+) -> DataFrame:
+    """``model, accuracy`` of several classifiers that share one fitted encoding.
+
+    The rows are encoded once and every classifier adds its own output columns, so all
+    accuracies come from one scan and one aggregate.
+    """
+    out = encoding.transform(df)
+    hits = []
+    for i, (_, model) in enumerate(classifiers):
+        stage = model.copy()
+        stage.setPredictionCol(f"_pred_{i}").setProbabilityCol(f"_prob_{i}").setRawPredictionCol(f"_raw_{i}")
+        out = stage.transform(out)
+        positive = vector_to_array(F.col(f"_prob_{i}")).getItem(1) > 0.5
+        predicted = F.when(positive, F.lit(1)).otherwise(F.lit(0))
+        hits.append(F.avg(F.when(F.col(label) == predicted, F.lit(1.0)).otherwise(F.lit(0.0))).alias(f"_acc_{i}"))
+    entries = F.array(
+        *[
+            F.struct(F.lit(name).alias("model"), F.col(f"_acc_{i}").alias("accuracy"))
+            for i, (name, _) in enumerate(classifiers)
+        ]
+    )
+    return out.agg(*hits).select(F.inline(entries))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` split over at least as many partitions as the cluster runs tasks at once.
 

@@ -109,6 +109,7 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 class Candidates:
     fitted: dict[str, PipelineModel]
     grid: DataFrame
+    encoding: PipelineModel
 
 
 def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) -> Candidates:
@@ -138,17 +139,18 @@ def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) ->
             grid = result.grid
     finally:
         encoded.unpersist()
-    return Candidates(fitted, grid)
+    return Candidates(fitted, grid, encoding)
 
 
 def candidate_board(candidates: Candidates, train: DataFrame) -> DataFrame:
-    """Training accuracy of every fitted candidate, with the kept one marked."""
-    entries = [
-        (name, priority, models.accuracy(models.score(candidates.fitted[name], train, [LABEL])))
-        for name, priority in CANDIDATES
-        if name in candidates.fitted
-    ]
-    return models.leaderboard(entries)
+    """Training accuracy of every fitted candidate, with the kept one marked.
+
+    All candidates share one fitted encoding, so the labelled table is scanned once.
+    """
+    present = [(name, priority) for name, priority in CANDIDATES if name in candidates.fitted]
+    classifiers = [(name, candidates.fitted[name].stages[-1]) for name, _ in present]
+    accuracies = models.shared_encoding_accuracies(candidates.encoding, classifiers, train)
+    return models.rank_candidates(accuracies, dict(present))
 
 
 def selected_name(board: DataFrame) -> str:

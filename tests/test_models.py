@@ -135,3 +135,19 @@ def test_accuracy_matches_mllib_evaluator(spark, split_tables):
     evaluator = MulticlassClassificationEvaluator(labelCol="Survived", metricName="accuracy")
     transformed = fitted.transform(test).withColumn("Survived", F.col("Survived").cast("double"))
     assert abs(ours - evaluator.evaluate(transformed)) < 1e-12
+
+
+def test_one_pass_accuracies_equal_separate_scoring(spark, split_tables):
+    from pyspark.ml import PipelineModel
+
+    fit, test = split_tables
+    encoding = encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, modeling.MODEL_FILLED).fit(fit)
+    encoded = encoding.transform(fit).select("Survived", "features")
+    classifiers = [
+        ("forest", models.random_forest(numTrees=10).fit(encoded)),
+        ("logistic", models.logistic_regression().fit(encoded)),
+    ]
+    together = {r["model"]: r["accuracy"] for r in models.shared_encoding_accuracies(encoding, classifiers, test).collect()}
+    for name, model in classifiers:
+        alone = models.accuracy(models.score(PipelineModel(stages=[*encoding.stages, model]), test, ["Survived"]))
+        assert together[name] == alone.first()["accuracy"]

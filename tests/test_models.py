@@ -151,3 +151,15 @@ def test_one_pass_accuracies_equal_separate_scoring(spark, split_tables):
     for name, model in classifiers:
         alone = models.accuracy(models.score(PipelineModel(stages=[*encoding.stages, model]), test, ["Survived"]))
         assert together[name] == alone.first()["accuracy"]
+
+
+def test_feature_importance_covers_every_slot(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    rows = modeling.feature_importance(spark, tables).collect()
+    width = len(modeling.assemble_features(spark, tables).first()["features"])
+    assert len(rows) == width
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert sorted(r["rank"] for r in rows) == list(range(1, width + 1))
+    names = {r["feature"] for r in rows}
+    assert {"Pclass", "Age", "Fare", "FamilySize", "IsAlone"} <= names
+    assert any(n.startswith("Sex=") for n in names)

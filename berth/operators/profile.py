@@ -1,8 +1,8 @@
 """Table profiling: sizes, missing values, frequencies, previews and numeric summaries.
 
-Each operator is one aggregation over a column-pruned scan. The reference approach of one
-filtered count per column costs a full scan per column; here every column's statistic is a
-separate aggregate expression inside a single ``agg``, so the table is read once.
+Each operator is one aggregation over a column-pruned scan. A filtered count per column
+would cost a full scan per column; here every column's statistic is a separate aggregate
+expression inside a single ``agg``, so the table is read once.
 """
 
 from __future__ import annotations

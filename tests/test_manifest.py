@@ -60,7 +60,7 @@ def _dec(text):
 
 
 def brute_force_parse(rows):
-    """Reference parse of (file_id, line_no, line) rows, one file at a time, in Python."""
+    """Brute-force parse of (file_id, line_no, line) rows, one file at a time, in Python."""
     files = {}
     for file_id, line_no, line in rows:
         files.setdefault(file_id, {})[line_no] = line

@@ -67,7 +67,9 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], buckets: int | No
     bound_row = masked.agg(
         *[F.percentile_approx(f"_v{i}", probs, accuracy).alias(f"_b{i}") for i in range(len(columns))]
     ).first()
-    splits = [[-math.inf, *sorted(set(bound_row[f"_b{i}"] or [])), math.inf] for i in range(len(columns))]
+    # Bucket splits per column; a column without values still needs one inner split.
+    edges = [sorted(set(bound_row[f"_b{i}"] or [])) or [0.0] for i in range(len(columns))]
+    splits = [[-math.inf, *e, math.inf] for e in edges]
     bucketed = Bucketizer(
         splitsArray=splits,
         inputCols=[f"_v{i}" for i in range(len(columns))],

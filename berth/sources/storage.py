@@ -58,7 +58,8 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     root = checkpoint_root(spark)
     if "://" not in root and root.startswith("file:"):
         root = root[len("file:") :]
-    return os.path.join(root, f"berth-{__version__}", job, _slug(os.path.abspath(source)))
+    location = source if "://" in source else os.path.abspath(source)
+    return os.path.join(root, f"berth-{__version__}", job, _slug(location))
 
 
 def run_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -1,4 +1,4 @@
-"""Outcome-rate reports over the raw labelled table.
+"""Outcome-rate reports and ticket-group figures over the raw labelled table.
 
 Each report is one grouped aggregate (partial aggregation, one shuffle of the group keys);
 ``survival_report`` stacks four of them from a single scan with grouping sets.
@@ -137,3 +137,32 @@ SURVIVAL_REPORT_SQL = "\nUNION ALL\n".join(
         ("Embarked", RATE_BY_PORT_SQL),
     )
 )
+
+
+def ticket_fare_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled passenger's ticket group size and fare per person.
+
+    A ticket's fare is shared by everyone travelling on it, so the comparable price is the
+    fare divided by the number of rows holding that ticket. Group sizes come from a partial
+    aggregate joined back on the ticket; a window over the ticket would put a large group
+    ticket (a tenth of all rows) into one task, while the join lets adaptive execution
+    split that ticket's rows across tasks.
+    """
+    df = labelled_passengers(spark, tables_dir)
+    sizes = df.groupBy("Ticket").agg(F.count(F.lit(1)).alias("group_size"))
+    joined = df.select("PassengerId", "Ticket", "Fare").join(sizes, "Ticket")
+    return joined.select(
+        "PassengerId",
+        "Ticket",
+        "group_size",
+        "Fare",
+        (F.col("Fare") / F.col("group_size").cast("double")).alias("fare_per_person"),
+    )
+
+
+# Reference SQL (DuckDB) for the fare per person.
+FARE_PER_PERSON_SQL = """
+SELECT t.PassengerId, t.Ticket, g.group_size, t.Fare, t.Fare / CAST(g.group_size AS DOUBLE) AS fare_per_person
+FROM passenger_train t JOIN (SELECT Ticket, COUNT(*) AS group_size FROM passenger_train GROUP BY Ticket) g
+  ON t.Ticket = g.Ticket
+"""

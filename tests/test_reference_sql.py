@@ -50,6 +50,7 @@ CASES = [
     (passengers.cabin_letter_query, passengers.CABIN_LETTER_SQL),
     (files.csv_write, files.PASSENGER_TABLE_SQL),
     (files.csv_read, files.PASSENGER_TABLE_SQL),
+    (survival.ticket_fare_per_person, survival.FARE_PER_PERSON_SQL),
 ]
 
 

@@ -130,3 +130,18 @@ def test_rate_rounding_and_null_ids(spark):
     assert out["a"]["rate_pct"] == 14.37 and out["a"]["total"] == 160
     assert out["b"]["total"] == 0 and out["b"]["rate_pct"] is None
     assert spark.range(1).select(rate_pct(F.lit(1), F.lit(0))).first()[0] is None
+
+
+def test_agreement_treats_nan_and_null_as_equal(spark):
+    from berth.operators.duplicates import repeated_keys, split_by_agreement
+
+    nan = float("nan")
+    # Invented rows: key 1 repeats exactly (NaN and null included), key 2 differs only in
+    # letter case, key 3 occurs once.
+    rows = [(1, nan, None, "a"), (1, nan, None, "a"), (2, 1.0, 5, "x"), (2, 1.0, 5, "X"), (3, 2.0, 1, "y")]
+    df = spark.createDataFrame(rows, "k bigint, v double, n int, s string")
+    agreed, conflicting = split_by_agreement(df, ["k"])
+    assert sorted(r["k"] for r in agreed.collect()) == [1, 3]
+    assert [(r["k"], r["row_count"]) for r in conflicting.collect()] == [(2, 2)]
+    repeats = {r["k"]: (r["row_count"], r["versions"]) for r in repeated_keys(df, ["k"]).collect()}
+    assert repeats == {1: (2, 1), 2: (2, 2)}

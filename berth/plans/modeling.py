@@ -393,3 +393,72 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.createDataFrame(rows, "feature string, importance double")
     order = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
     return table.withColumn("rank", order.cast("int"))
+
+
+_TITLE_SQL = (
+    "CASE regexp_extract(Name, '([A-Za-z]+)\\.', 1) WHEN 'Mr' THEN 'Mr' WHEN 'Miss' THEN 'Miss' "
+    "WHEN 'Ms' THEN 'Miss' WHEN 'Mlle' THEN 'Miss' WHEN 'Mrs' THEN 'Mrs' WHEN 'Mme' THEN 'Mrs' "
+    "WHEN 'Master' THEN 'Master' ELSE 'Other' END"
+)
+
+
+def _categories_sql(table: str) -> str:
+    """The four engineered category columns of ``table`` (the port filled with its mode)."""
+    return f"""
+SELECT PassengerId, Sex,
+  CASE WHEN Embarked IS NULL OR Embarked = '' THEN (
+    SELECT Embarked FROM {table} GROUP BY Embarked ORDER BY COUNT(*) DESC, Embarked ASC NULLS LAST LIMIT 1
+  ) ELSE Embarked END AS Embarked,
+  {_TITLE_SQL} AS Title,
+  COALESCE(substr(Cabin, 1, 1), 'U') AS CabinLetter
+FROM {table}
+"""
+
+
+# Reference SQL (DuckDB): category indexes of the engineered labelled table.
+CATEGORY_INDEX_SQL = f"""
+WITH eng AS ({_categories_sql("passenger_train")}),
+long AS (
+  SELECT 'Sex' AS column_name, Sex AS value FROM eng
+  UNION ALL SELECT 'Embarked', Embarked FROM eng
+  UNION ALL SELECT 'Title', Title FROM eng
+  UNION ALL SELECT 'CabinLetter', CabinLetter FROM eng
+), counts AS (
+  SELECT column_name, value, COUNT(*) AS frequency FROM long WHERE value IS NOT NULL GROUP BY 1, 2
+)
+SELECT column_name, value,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS INTEGER) AS label_index,
+  frequency
+FROM counts
+"""
+
+
+def _one_hot_position_sql(column: str) -> str:
+    k = f"(SELECT COUNT(*) FROM idx WHERE column_name = '{column}')"
+    return f"COALESCE(i_{column}.label_index, {k}) AS p_{column}, {k} AS k_{column}"
+
+
+def _one_hot_sql(column: str) -> str:
+    return (
+        f"list_transform(range(k_{column}), lambda x: CASE WHEN x = p_{column} "
+        f"THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS {column}_vec"
+    )
+
+
+def _one_hot_joins(column: str) -> str:
+    return (
+        f"LEFT JOIN (SELECT value, label_index FROM idx WHERE column_name = '{column}') i_{column} "
+        f"ON t.{column} = i_{column}.value"
+    )
+
+
+# Reference SQL (DuckDB): one-hot arrays of the unlabelled passengers.
+ONE_HOT_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL}), t AS ({_categories_sql("passenger_test")}),
+positions AS (
+  SELECT t.PassengerId, {", ".join(_one_hot_position_sql(c) for c in CATEGORICAL_FEATURES)}
+  FROM t {" ".join(_one_hot_joins(c) for c in CATEGORICAL_FEATURES)}
+)
+SELECT PassengerId, {", ".join(_one_hot_sql(c) for c in CATEGORICAL_FEATURES)}
+FROM positions
+"""

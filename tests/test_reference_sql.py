@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from berth.plans import files, passengers, profiling, survival
+from berth.plans import files, modeling, passengers, profiling, survival
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 TABLES = ["passenger_train", "passenger_test", "manifest_lines", "manifest_changes"]
@@ -51,6 +51,8 @@ CASES = [
     (files.csv_write, files.PASSENGER_TABLE_SQL),
     (files.csv_read, files.PASSENGER_TABLE_SQL),
     (survival.ticket_fare_per_person, survival.FARE_PER_PERSON_SQL),
+    (modeling.string_index, modeling.CATEGORY_INDEX_SQL),
+    (modeling.one_hot, modeling.ONE_HOT_SQL),
 ]
 
 

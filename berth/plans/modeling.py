@@ -462,3 +462,19 @@ positions AS (
 SELECT PassengerId, {", ".join(_one_hot_sql(c) for c in CATEGORICAL_FEATURES)}
 FROM positions
 """
+
+
+def _category_pairs_sql(table: str) -> str:
+    cats = _categories_sql(table)
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c} AS value FROM ({cats})" for c in CATEGORICAL_FEATURES
+    )
+
+
+# Reference SQL (DuckDB): unlabelled category values the labelled table never shows.
+CATEGORY_DRIFT_SQL = f"""
+WITH seen AS (SELECT DISTINCT feature, value FROM ({_category_pairs_sql("passenger_train")}) WHERE value IS NOT NULL),
+test AS (SELECT feature, value, COUNT(*) AS test_rows FROM ({_category_pairs_sql("passenger_test")}) GROUP BY 1, 2)
+SELECT t.feature, t.value, t.test_rows FROM test t
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.feature = t.feature AND s.value = t.value)
+"""

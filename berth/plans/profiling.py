@@ -260,3 +260,11 @@ SELECT DISTINCT t.* FROM passenger_train t JOIN versions USING (PassengerId) WHE
 """
 
 TEST_COLUMN_PROFILE_SQL = _profile_sql("passenger_test", [k for k in _TRAIN_KINDS if k[0] != "Survived"])
+
+MODE_FILLED_PORT_SQL = """
+SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin,
+  CASE WHEN Embarked IS NULL OR Embarked = '' THEN (
+    SELECT Embarked FROM passenger_train GROUP BY Embarked ORDER BY COUNT(*) DESC, Embarked ASC NULLS LAST LIMIT 1
+  ) ELSE Embarked END AS Embarked
+FROM passenger_train
+"""

@@ -53,6 +53,8 @@ CASES = [
     (survival.ticket_fare_per_person, survival.FARE_PER_PERSON_SQL),
     (modeling.string_index, modeling.CATEGORY_INDEX_SQL),
     (modeling.one_hot, modeling.ONE_HOT_SQL),
+    (modeling.category_drift, modeling.CATEGORY_DRIFT_SQL),
+    (profiling.impute_port, profiling.MODE_FILLED_PORT_SQL),
 ]
 
 

@@ -12,4 +12,4 @@ The library is organised by what each layer does:
 * ``berth.streaming`` -- the same jobs kept current from streams with restartable progress.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

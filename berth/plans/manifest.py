@@ -22,6 +22,7 @@ from berth.sources import (
     manifest_changes,
     manifest_lines,
     materialize,
+    read_output,
     run_dir,
     write_table,
 )
@@ -133,7 +134,7 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     audit_path = f"{audit_dir}/offending_changes"
     write_table(offending, audit_path, partition_by=["check_name"])
-    audited = spark.read.parquet(audit_path)
+    audited = read_output(spark, audit_path, "change_id bigint, check_name string")
     delivered, distinct_count = changes.count(), flags.count()
     headline = spark.createDataFrame(
         [

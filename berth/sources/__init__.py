@@ -1,7 +1,7 @@
 """Table schemas, readers and writers, and the shared storage area."""
 
 from berth.sources.csv_files import read_csv, write_csv
-from berth.sources.storage import checkpoint_root, job_dir, materialize, run_dir, write_table
+from berth.sources.storage import checkpoint_root, job_dir, materialize, read_output, run_dir, write_table
 from berth.sources.tables import (
     CHANGE_SCHEMA,
     LABELLED_SCHEMA,
@@ -27,6 +27,7 @@ __all__ = [
     "manifest_lines",
     "materialize",
     "read_csv",
+    "read_output",
     "read_table",
     "run_dir",
     "table_path",

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berth.operators.joins import join_checked
 from berth.sources.tables import PASSENGER_FIELDS
@@ -38,6 +39,12 @@ DECIMAL_TEXT = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|(?i:nan))$"
 
 TYPED_COLUMNS = ["file_id", "line_no"] + [name for name, _ in PASSENGER_FIELDS]
 QUARANTINE_COLUMNS = ["file_id", "line_no", "line", "reason"]
+# Columns of ``parse_manifest_lines``: the typed row, the original line and the reason.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
+    + [T.StructField(name, kind) for name, kind in PASSENGER_FIELDS]
+    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+)
 
 
 def _without_line_end(c: Column) -> Column:

@@ -15,7 +15,9 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -82,6 +84,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a job's output table with its known schema; empty when nothing was written yet.
+
+    A partitioned write of no rows, or a stream that has not run a batch, leaves no data
+    files to infer a schema from, so outputs are always read with the schema they have.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a durable table.
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berth.functions import rate_pct
 from berth.operators import models
@@ -30,12 +31,18 @@ from berth.operators.profile import missing_counts, profile_from_counts
 from berth.plans import modeling
 from berth.plans.manifest import IMAGE_COLUMNS
 from berth.plans.passengers import FillValues, build_feature_tables, engineer_features
-from berth.sources import job_dir, labelled_passengers, write_table
-from berth.sources.manifest_csv import accepted_rows, parse_manifest_lines, rejected_lines
+from berth.sources import job_dir, labelled_passengers, read_output, write_table
+from berth.sources.manifest_csv import PARSED_SCHEMA, accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABEL, LABELLED_COLUMNS, SCHEMAS
 from berth.streaming.sources import run_available, stream_table
 
 
+# Per-batch parsed manifest lines, partitioned by batch and outcome.
+_PARSED_BATCHES = T.StructType(
+    [*PARSED_SCHEMA.fields, T.StructField("batch_id", T.IntegerType()), T.StructField("outcome", T.StringType())]
+)
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -119,14 +126,14 @@ def streaming_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(parsed, _batch_path(f"{work}/parsed", batch_id), partition_by=["outcome"])
 
     run_available(lines.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
-    return accepted_rows(spark.read.parquet(f"{work}/parsed"))
+    return accepted_rows(read_output(spark, f"{work}/parsed", _PARSED_BATCHES))
 
 
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written by ``streaming_csv_ingest`` (runs the stream first)."""
     streaming_csv_ingest(spark, tables_dir)
     work = job_dir(spark, "streaming_csv_ingest", tables_dir)
-    return rejected_lines(spark.read.parquet(f"{work}/parsed"))
+    return rejected_lines(read_output(spark, f"{work}/parsed", _PARSED_BATCHES))
 
 
 def current_passengers(spark: SparkSession, tables_dir: str, change_log: str) -> DataFrame:
@@ -209,4 +216,5 @@ def streaming_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(predictions, _batch_path(f"{work}/predictions", batch_id))
 
     run_available(arriving.writeStream.foreachBatch(score), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/predictions").select(ID, LABEL)
+    predictions = read_output(spark, f"{work}/predictions", "PassengerId bigint, Survived int, batch_id int")
+    return predictions.select(ID, LABEL)

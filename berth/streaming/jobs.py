@@ -59,7 +59,7 @@ def streaming_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(batch, f"{work}/totals")
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    totals = spark.read.parquet(f"{work}/totals")
+    totals = read_output(spark, f"{work}/totals", counts.schema)
     return profile_from_counts(totals, SCHEMAS["passenger_test"])
 
 
@@ -75,7 +75,7 @@ def streaming_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(batch, f"{work}/totals")
 
     run_available(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    result = spark.read.parquet(f"{work}/totals")
+    result = read_output(spark, f"{work}/totals", totals.schema)
     return result.select("Pclass", "total", "positives", rate_pct("positives", "total").alias("rate_pct")).orderBy(
         F.asc_nulls_first("Pclass")
     )
@@ -105,7 +105,7 @@ def streaming_changes_by_hour(spark: SparkSession, tables_dir: str, delay: str =
     )
     writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/hourly")
     run_available(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/hourly").orderBy("hour_start")
+    return read_output(spark, f"{work}/hourly", out.schema).orderBy("hour_start")
 
 
 # --- per-batch outputs -------------------------------------------------------------------------
@@ -142,7 +142,8 @@ def current_passengers(spark: SparkSession, tables_dir: str, change_log: str) ->
     The log holds, per batch, the latest change of each passenger in that batch; the
     latest over all batches wins, so late or replayed batches cannot undo newer changes.
     """
-    log = spark.read.parquet(change_log).drop("batch_id")
+    empty_log = latest_changes(spark.createDataFrame([], SCHEMAS["manifest_changes"]), ID, IMAGE_COLUMNS)
+    log = read_output(spark, change_log, empty_log.schema)
     latest = latest_changes(log, ID, IMAGE_COLUMNS)
     return apply_latest(labelled_passengers(spark, tables_dir), latest, ID, LABELLED_COLUMNS)
 

@@ -171,24 +171,33 @@ def streaming_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- scoring --------------------------------------------------------------------------------
 
 
+_FILLS_SCHEMA = "median_age double, median_fare double, port_found boolean, port string"
+
+
 def _save_fills(spark: SparkSession, fills: FillValues, path: str) -> None:
     row = [(fills.median_age, fills.median_fare, fills.port.found, fills.port.value)]
-    frame = spark.createDataFrame(row, "median_age double, median_fare double, port_found boolean, port string")
-    write_table(frame, path)
+    write_table(spark.createDataFrame(row, _FILLS_SCHEMA), path)
 
 
-def _load_fills(spark: SparkSession, path: str) -> FillValues:
-    row = spark.read.parquet(path).first()
+def _load_fills(spark: SparkSession, path: str) -> FillValues | None:
+    row = read_output(spark, path, _FILLS_SCHEMA).first()
+    if row is None:
+        return None
     return FillValues(row["median_age"], row["median_fare"], ModeValue(row["port_found"], row["port"]))
 
 
 def _saved_scoring_state(spark: SparkSession, model_path: str, fills_path: str):
-    """The model and fill values saved by an earlier start of this stream, if any."""
-    try:
-        return PipelineModel.load(model_path), _load_fills(spark, fills_path)
-    except Exception:
-        # Nothing saved yet (first start): the caller fits and saves.
+    """The model and fill values saved by an earlier start of this stream, if any.
+
+    The fill values are written after the model, so finding them means both were saved;
+    without them (first start, or a start that stopped before saving) the caller fits and
+    saves again. Any other failure to read the saved state is raised, so a stream never
+    switches models silently.
+    """
+    fills = _load_fills(spark, fills_path)
+    if fills is None:
         return None
+    return PipelineModel.load(model_path), fills
 
 
 def streaming_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pytest
 
 from berth.operators.profile import column_profile
 from berth.plans import manifest
-from berth.sources import unlabelled_passengers
+from berth.sources import job_dir, unlabelled_passengers
 from berth.streaming import jobs
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
@@ -86,3 +86,35 @@ def test_profile_stream_keeps_running_totals(spark, tables):
     result = jobs.streaming_column_profile(spark, tables)
     whole = column_profile(unlabelled_passengers(spark, os.path.join(data_root(), "sf0.01")))
     assert_same_rows(result, whole.collect())
+
+
+def _newest_change(folder: str) -> float:
+    return max(
+        os.path.getmtime(os.path.join(root, name)) for root, _, names in os.walk(folder) for name in names
+    )
+
+
+def test_scoring_stream_reuses_its_model_after_restart(spark, tables):
+    train = pq.read_table(os.path.join(data_root(), "sf0.001", "passenger_train.parquet"))
+    test = pq.read_table(os.path.join(data_root(), "sf0.001", "passenger_test.parquet"))
+    pq.write_table(train, os.path.join(tables, "passenger_train.parquet"))
+    landing = _landing(tables, "passenger_test")
+    first, second = _slices(test, "PassengerId", 2)
+    pq.write_table(first, os.path.join(landing, "part-0.parquet"))
+    jobs.streaming_batch_score(spark, tables)
+    model = os.path.join(job_dir(spark, "streaming_batch_score", tables), "model")
+    saved_at = _newest_change(model)
+    pq.write_table(second, os.path.join(landing, "part-1.parquet"))
+    result = jobs.streaming_batch_score(spark, tables)
+    assert _newest_change(model) == saved_at
+    rows = result.collect()
+    assert sorted(r["PassengerId"] for r in rows) == sorted(test.column("PassengerId").to_pylist())
+    assert {r["Survived"] for r in rows} <= {0, 1}
+
+
+def test_scoring_state_missing_or_half_saved_means_fit_again(spark, tables):
+    model, fills = os.path.join(tables, "model"), os.path.join(tables, "fill_values")
+    assert jobs._saved_scoring_state(spark, model, fills) is None
+    # A start that stopped while saving leaves the folder without data files.
+    os.makedirs(fills)
+    assert jobs._saved_scoring_state(spark, model, fills) is None

@@ -43,11 +43,16 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], hubs: int = 8) -> DataFrame:
+def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None, least_equal: int = 0, hubs: int = 8) -> DataFrame:
     """(node, class) of all nodes with a link, from ``crowded`` buckets.
 
-    ``linked`` gets pairs (a, b) and returns those that are similar enough.
+    ``linked`` gets pairs (a, b) and returns those that are similar enough. With ``sketches``
+    (node, sketch), arrays of one length, only pairs go there whose sketches agree in
+    ``least_equal`` places. That spares the outer members of a large group, near it but like
+    none of it, the full comparison with all of it.
     """
+    sketches = members.select("node", F.array().cast("array<tinyint>").alias("sketch")).distinct() if sketches is None else sketches
+    members = keep(members.join(sketches, "node"), "buckets")
     links = labels = asked = None
     while True:
         classed = members.withColumn("class", F.col("node"))
@@ -56,9 +61,11 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], h
         several = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
         classed = keep(classed.join(several, "key", "left_semi"), "buckets")
         first = classed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("turn"))).where(F.col("place") <= hubs)
-        first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"))
+        first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch"))
         first = keep(first, "hubs")
-        pairs = classed.join(first, "key").where("turn > hub_turn and class != hub_class").select("a", F.col("node").alias("b")).distinct()
+        equal = F.size(F.filter(F.zip_with("sketch", "hub_sketch", lambda x, y: x == y), lambda same: same))
+        able = (F.col("turn") > F.col("hub_turn")) & (F.col("class") != F.col("hub_class")) & (equal >= least_equal)
+        pairs = classed.join(first, "key").where(able).select("a", F.col("node").alias("b")).distinct()
         if asked is not None:
             pairs = pairs.join(asked, ["a", "b"], "left_anti")
         pairs = keep(pairs, "pairs")
@@ -68,7 +75,7 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], h
             asked = pairs if asked is None else asked.unionByName(pairs)
             labels = connected(links)
         # A hub has met its whole bucket. The others go on among themselves.
-        members = classed.select("key", "node", "turn").join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")
+        members = classed.select("key", "node", "turn", "sketch").join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")
         members = keep(members, "buckets")
         if members.isEmpty():
             return labels if labels is not None else classed.select("node", "class").limit(0)

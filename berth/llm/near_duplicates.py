@@ -57,16 +57,20 @@ def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = BANDS
     return holder
 
 
-def band_keys(text: str | None) -> np.ndarray:
-    """One bucket key for each band of the text's signature; none without words."""
+def band_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """One bucket key for each band of the text's signature, and a byte of each register.
+
+    Both are empty for a text without words.
+    """
     shingles, weights = weighted_shingles(text or "")
     if not len(shingles):
-        return np.empty(0, np.int64)
-    rows = signature(shingles, weights).reshape(BANDS, ROWS)
+        return np.empty(0, np.int64), np.empty(0, np.int8)
+    registers = signature(shingles, weights)
+    rows = registers.reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for place in range(ROWS):
         key = mix(key * GOLDEN + rows[:, place])
-    return key.view(np.int64)
+    return key.view(np.int64), registers.astype(np.uint8).view(np.int8)
 
 
 def similarity(one: str, other: str) -> float:
@@ -88,9 +92,9 @@ def similarity(one: str, other: str) -> float:
 
 
 def _bands(text):
-    @F.pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        return texts.map(band_keys)
+    @F.pandas_udf("struct<bands: array<long>, sketch: array<tinyint>>")
+    def keys(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(band_keys, texts), columns=["bands", "sketch"])
 
     return keys(text)
 
@@ -103,6 +107,16 @@ def _similarity(one, other):
     return compared(one, other)
 
 
+def least_equal(threshold: float) -> int:
+    """Registers in which two texts of this similarity agree, less 3.6 standard deviations.
+
+    One pair in several thousand at the threshold itself agrees in fewer, about as many as
+    share no band.
+    """
+    registers = BANDS * ROWS
+    return int(registers * threshold - 3.6 * (registers * threshold * (1 - threshold)) ** 0.5)
+
+
 def text_key(text="text"):
     """A digest that stands for a text; null counts as empty."""
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
@@ -111,9 +125,9 @@ def text_key(text="text"):
 def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, node, class_id) of every row: its text's digest, and its class's least id."""
     documents = documents.select("doc_id", "text")
-    signed = keep(documents.select("doc_id", text_key().alias("node"), _bands("text").alias("bands")), "signatures")
-    texts = keep(signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "distinct-texts")
-    keys = F.posexplode("bands").alias("band", "key")
+    signed = keep(documents.select("doc_id", text_key().alias("node"), _bands("text").alias("signed")), "signatures")
+    texts = keep(signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("signed").alias("signed")), "distinct-texts")
+    keys = F.posexplode("signed.bands").alias("band", "key")
     members = crowded(texts.select("node", keys).select("node", F.struct("band", "key").alias("key")))
     compared = members.select("node").distinct()
     contents = documents.groupBy(text_key().alias("node")).agg(F.first("text").alias("text"))
@@ -125,7 +139,8 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
         # A little below the threshold, as the sum of the index is not exact.
         return pairs.join(others, "b").join(ones, "a").where(_similarity("one", "other") >= threshold - 1e-9)
 
-    classes = texts.select("node", "first_id").join(link_classes(members, linked), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    sketches = texts.select("node", "signed.sketch").join(compared, "node", "left_semi")
+    classes = texts.select("node", "first_id").join(link_classes(members, linked, sketches, least_equal(threshold)), "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
     named = keep(classes.join(names, "class").select("node", "class", "class_id"), "named-classes")
     return signed.select("doc_id", "node").join(named, "node")

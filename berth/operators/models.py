@@ -102,17 +102,17 @@ def shared_encoding_accuracies(
     return out.agg(*hits).select(F.inline(entries))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least as many partitions as the cluster runs tasks at once.
+TRAINING_PARTS = 32
 
-    MLlib trains one task per partition; a small table stored as a few files would
-    otherwise train on a few cores. Inputs that already have enough partitions pass as
-    they are.
+
+def spread(df: DataFrame, parts: int = TRAINING_PARTS) -> DataFrame:
+    """``df`` in ``parts`` partitions by a hash of its rows, in a fixed order.
+
+    A forest draws its samples partition by partition, so the same rows give the same model
+    on any cluster. ``parts`` is also how many tasks train at once; raise it with the data.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    row = F.xxhash64(*df.columns)
+    return df.repartition(parts, row).sortWithinPartitions(row)
 
 
 def fit_encoded(encoding: PipelineModel, classifier, encoded: DataFrame) -> PipelineModel:
@@ -126,14 +126,13 @@ class TuningResult:
     grid: DataFrame
 
 
-def fold_of(folds: int, seed: int) -> F.Column:
-    """Seeded random fold of each row (0 to folds - 1).
+def fold_of(folds: int, seed: int, columns: Sequence[str]) -> F.Column:
+    """Fold of each row (0 to folds - 1) by a seeded hash of ``columns``.
 
-    Rows are assigned one by one, so even a key holding a large share of the table is
-    spread over all folds. The draw is reproducible because the training input is a
-    written table with a fixed layout.
+    It depends on the row alone, not on how the input is split. Equal rows share a fold, so
+    no row is held out while its copy is trained on.
     """
-    return F.floor(F.rand(seed) * F.lit(folds)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(folds)).cast("int")
 
 
 def _grid_accuracies(
@@ -144,7 +143,7 @@ def _grid_accuracies(
     grid: Sequence[tuple[int, int]],
     parallelism: int,
     label: str,
-) -> list[float]:
+) -> list[float | None]:
     """Held-out accuracy of each (trees, depth) point, the encoding fitted once for all."""
     fitted_encoding = encoding.fit(fit_rows)
     fit_enc = spread(fitted_encoding.transform(fit_rows).select(label, "features"))
@@ -154,8 +153,7 @@ def _grid_accuracies(
     def evaluate(point: tuple[int, int]) -> float:
         model = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_enc)
         scored = score(PipelineModel(stages=[model]), held_enc, [label])
-        acc = accuracy(scored, label).first()["accuracy"]
-        return acc if acc is not None else 0.0
+        return accuracy(scored, label).first()["accuracy"]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -190,17 +188,18 @@ def tune_forest(
     """
     grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
     per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
-    with_fold = train.withColumn("_fold", fold_of(folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    with_fold = train.withColumn("_fold", fold_of(folds, seed, train.columns)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for k in range(folds):
             fit_rows = with_fold.filter(F.col("_fold") != k).drop("_fold")
             held_rows = with_fold.filter(F.col("_fold") == k).drop("_fold")
             scores = _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, parallelism, label)
             for point, acc in zip(grid, scores):
-                per_point[point].append(acc)
+                if acc is not None:  # an empty fold measures nothing
+                    per_point[point].append(acc)
     finally:
         with_fold.unpersist()
-    means = [sum(per_point[g]) / len(per_point[g]) for g in grid]
+    means = [sum(per_point[g]) / max(len(per_point[g]), 1) for g in grid]
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     best_trees, best_depth = grid[best]
     best_forest = forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from berth.sources import job_dir, labelled_passengers, read_csv, write_csv
+from berth.sources import job_dir, labelled_passengers, new_version, read_csv, write_csv
 from berth.sources.tables import LABELLED_SCHEMA
 
 # Reading options that match how ``write_csv`` writes: inner quotes doubled, null as an
@@ -20,11 +20,12 @@ CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000"}
 
 
 def _csv_folder(spark: SparkSession, tables_dir: str) -> str:
-    return f"{job_dir(spark, 'passenger_csv', tables_dir)}/passenger_train"
+    """The folder of a new version of the export."""
+    return new_version(f"{job_dir(spark, 'passenger_csv', tables_dir)}/passenger_train")
 
 
 def csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the labelled table as CSV (replacing earlier output) and read it back typed."""
+    """Write the labelled table as CSV (a new version) and read it back typed."""
     folder = _csv_folder(spark, tables_dir)
     write_csv(labelled_passengers(spark, tables_dir), folder)
     return read_csv(spark, folder, schema=LABELLED_SCHEMA, **CSV_READ_OPTIONS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,8 @@ from berth.sources import (
     manifest_changes,
     manifest_lines,
     materialize,
-    read_output,
+    publish,
     run_dir,
-    write_table,
 )
 from berth.sources.manifest_csv import accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABELLED_COLUMNS
@@ -37,17 +37,15 @@ AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 def ingest_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse every manifest line once and write the passenger table and the quarantine.
 
-    The parsed lines are written once, partitioned by outcome; the passenger table and the
-    quarantine are the two partitions, each read with only its own columns.
+    The parsed lines are kept for this run, so that both tables come from one parse.
     """
     if out_dir is None:
         out_dir = job_dir(spark, "manifest_ingest", tables_dir)
-    parsed = parse_manifest_lines(manifest_lines(spark, tables_dir)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("passengers")).otherwise(F.lit("quarantine"))
-    )
-    write_table(parsed, out_dir, partition_by=["outcome"])
-    stored = spark.read.schema(parsed.schema).parquet(out_dir)
-    return accepted_rows(stored), rejected_lines(stored)
+    parsed = parse_manifest_lines(manifest_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return publish(accepted_rows(parsed), f"{out_dir}/passengers"), publish(rejected_lines(parsed), f"{out_dir}/quarantine")
+    finally:
+        parsed.unpersist()
 
 
 def manifest_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,17 +59,17 @@ def manifest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_passengers(spark: SparkSession, tables_dir: str, changes: DataFrame, out_dir: str) -> DataFrame:
-    """Apply ``changes`` to the labelled table and replace the current table at ``out_dir``.
+    """Apply ``changes`` to the labelled table and publish the next version of the current table under ``out_dir``.
 
     Invalid changes are written aside; the latest valid change per passenger is written
     once (so its two consumers, the anti-join and the union, read the same rows); the
     current table is rewritten whole. Reruns with the same inputs give the same table.
     """
-    write_table(invalid_changes(changes), f"{out_dir}/invalid_changes")
+    publish(invalid_changes(changes), f"{out_dir}/invalid_changes")
     snapshot = run_dir(spark, "manifest_upsert", tables_dir)
     latest = materialize(latest_changes(changes, ID, IMAGE_COLUMNS), f"{snapshot}/latest_changes")
     current = apply_latest(labelled_passengers(spark, tables_dir), latest, ID, LABELLED_COLUMNS)
-    return materialize(current, f"{out_dir}/current")
+    return publish(current, f"{out_dir}/current")
 
 
 def manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,9 +130,8 @@ def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("check_name").isNotNull())
         .unionByName(unknown.select("change_id", F.lit("unknown_passenger").alias("check_name")))
     )
-    audit_path = f"{audit_dir}/offending_changes"
-    write_table(offending, audit_path, partition_by=["check_name"])
-    audited = read_output(spark, audit_path, "change_id bigint, check_name string")
+    repeated = changes.groupBy("change_id").count().where("count > 1").select("change_id", F.lit("repeated_deliveries").alias("check_name"))
+    audited = publish(offending.unionByName(repeated), f"{audit_dir}/offending_changes", partition_by=["check_name"])
     delivered, distinct_count = changes.count(), flags.count()
     headline = spark.createDataFrame(
         [

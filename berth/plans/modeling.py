@@ -25,7 +25,15 @@ from berth.plans.passengers import (
     build_feature_tables,
     engineer_features,
 )
-from berth.sources import job_dir, labelled_passengers, materialize, read_csv, unlabelled_passengers, write_csv
+from berth.sources import (
+    job_dir,
+    labelled_passengers,
+    new_version,
+    publish,
+    read_csv,
+    unlabelled_passengers,
+    write_csv,
+)
 from berth.sources.tables import ID, LABEL
 
 # Candidates in selection priority: on equal accuracy the earlier one is kept.
@@ -231,15 +239,15 @@ PREDICTION_SCHEMA = "PassengerId bigint, Survived int"
 def train_and_predict(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The whole job: features, four candidates, selection, and predictions written as CSV.
 
-    The CSV folder (with a header) replaces any earlier output whole; the fitted model and
-    the leaderboard are saved beside it. Returns the predictions as written.
+    Without ``output_path`` the CSV (with a header) is a new version in the job's folder; a
+    given path is replaced whole. The fitted model and the leaderboard are saved too. Returns the predictions as written.
     """
     out_dir = job_dir(spark, "train_and_predict", tables_dir)
     if output_path is None:
-        output_path = f"{out_dir}/predictions"
+        output_path = new_version(f"{out_dir}/predictions")
     tables = _tables(spark, tables_dir)
     predictions, board, chosen = fitted_selection(spark, tables)
-    materialize(board, f"{out_dir}/leaderboard")
+    publish(board, f"{out_dir}/leaderboard")
     chosen.write().overwrite().save(f"{out_dir}/model")
     write_csv(predictions, output_path)
     return read_csv(spark, output_path, schema=_schema(spark, PREDICTION_SCHEMA))

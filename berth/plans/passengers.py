@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from berth.functions import bin_labels, group_size, indicator, prefix, recode, regex_token, text_before
 from berth.operators.impute import ModeValue, impute_median, impute_mode, median_values, mode_value
-from berth.sources import job_dir, labelled_passengers, materialize, unlabelled_passengers
+from berth.sources import job_dir, labelled_passengers, publish, unlabelled_passengers
 from berth.sources.tables import LABELLED_COLUMNS
 
 # Title token: the first run of ASCII letters directly followed by a dot.
@@ -146,7 +146,7 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
     the engineered tables are a deterministic projection of the raw ones: every consumer
     (and every recomputation after a lost executor) sees the same values without a copy of
     the tables being written. With ``out_dir`` both feature tables are also published
-    there (replaced whole) and the returned tables read the published files.
+    there (as a new version) and the returned tables read the published files.
     """
     train_raw = labelled_passengers(spark, tables_dir)
     test_raw = unlabelled_passengers(spark, tables_dir)
@@ -156,15 +156,15 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
     test = engineer_features(_with_label(test_raw), test_fills).withColumn("table_name", F.lit("test"))
     train, test = train.select(*feature_columns()), test.select(*feature_columns())
     if out_dir is not None:
-        train = materialize(train, f"{out_dir}/train")
-        test = materialize(test, f"{out_dir}/test")
+        train = publish(train, f"{out_dir}/train")
+        test = publish(test, f"{out_dir}/test")
     return FeatureTables(train, test, train_fills, test_fills)
 
 
 def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both engineered passenger tables, stacked with ``table_name`` 'train' or 'test'.
 
-    The two feature tables are published (replaced whole) in the job's folder.
+    The two feature tables are published (as a new version) in the job's folder.
     """
     tables = build_feature_tables(spark, tables_dir, job_dir(spark, "feature_table_build", tables_dir))
     return tables.train.unionByName(tables.test)

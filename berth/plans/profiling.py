@@ -15,7 +15,7 @@ from berth.operators.duplicates import agreement, repeated_keys
 from berth.operators.impute import impute_median, impute_mode, median_values, mode_value
 from berth.operators.quantiles import approx_medians, exact_lower_medians
 from berth.plans.passengers import MEDIAN_ERROR, fill_values
-from berth.sources import job_dir, labelled_passengers, unlabelled_passengers, write_table
+from berth.sources import job_dir, labelled_passengers, publish, unlabelled_passengers
 
 NUMERIC_COLUMNS = ["Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"]
 SUMMARY_COLUMNS = ["column_name", "min_value", "max_value", "mean_value", "stddev_value"]
@@ -151,8 +151,7 @@ def dedup_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = labelled_passengers(spark, tables_dir)
     decided = agreement(df, ["PassengerId"])
     path = f"{job_dir(spark, 'dedup_passengers', tables_dir)}/decided"
-    write_table(decided, path, partition_by=["agrees"])
-    stored = spark.read.schema(decided.schema).parquet(path)
+    stored = publish(decided, path, partition_by=["agrees"])
     return stored.filter("agrees").select(*df.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from berth.operators.rates import outcome_rate, stacked_outcome_rates
 from berth.plans import passengers as p
-from berth.sources import labelled_passengers
+from berth.sources import labelled_passengers, materialize, run_dir
 
 
 def _rate(spark: SparkSession, tables_dir: str, key: str, expr=None, ordered: bool = True) -> DataFrame:
@@ -144,12 +144,13 @@ def ticket_fare_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A ticket's fare is shared by everyone travelling on it, so the comparable price is the
     fare divided by the number of rows holding that ticket. Group sizes come from a partial
-    aggregate joined back on the ticket; a window over the ticket would put a large group
-    ticket (a tenth of all rows) into one task, while the join lets adaptive execution
-    split that ticket's rows across tasks.
+    aggregate joined back on the ticket. The sizes are written first: adaptive execution
+    splits the rows of a large group ticket (a tenth of all rows) across tasks only where
+    the other side of the join is not an aggregate.
     """
     df = labelled_passengers(spark, tables_dir)
     sizes = df.groupBy("Ticket").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = materialize(sizes, f"{run_dir(spark, 'ticket_fare_per_person', tables_dir)}/sizes")
     joined = df.select("PassengerId", "Ticket", "Fare").join(sizes, "Ticket")
     return joined.select(
         "PassengerId",

@@ -1,7 +1,17 @@
 """Table schemas, readers and writers, and the shared storage area."""
 
 from berth.sources.csv_files import read_csv, write_csv
-from berth.sources.storage import checkpoint_root, job_dir, materialize, read_output, run_dir, write_table
+from berth.sources.storage import (
+    checkpoint_root,
+    current_version,
+    job_dir,
+    materialize,
+    new_version,
+    publish,
+    read_output,
+    run_dir,
+    write_table,
+)
 from berth.sources.tables import (
     CHANGE_SCHEMA,
     LABELLED_SCHEMA,
@@ -26,6 +36,9 @@ __all__ = [
     "manifest_changes",
     "manifest_lines",
     "materialize",
+    "current_version",
+    "new_version",
+    "publish",
     "read_csv",
     "read_output",
     "read_table",

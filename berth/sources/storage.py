@@ -64,6 +64,34 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(root, f"berth-{__version__}", job, _slug(location))
 
 
+def new_version(path: str) -> str:
+    """A fresh folder for the next version of the table published at ``path``."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{path}/{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version at ``path``; None before the first.
+
+    Spark writes a version's ``_SUCCESS`` file last, so a write that fails midway leaves the
+    version before it current.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write the next version of the table at ``path`` and return it as written.
+
+    Results of earlier runs go on reading their own version. Old versions may be removed by
+    the retention policy of the storage folder once no result uses them.
+    """
+    version = new_version(path)
+    write_table(df, version, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
 def run_dir(spark: SparkSession, job: str, source: str) -> str:
     """A fresh folder for one run's intermediate tables.
 

@@ -31,7 +31,7 @@ from berth.operators.profile import missing_counts, profile_from_counts
 from berth.plans import modeling
 from berth.plans.manifest import IMAGE_COLUMNS
 from berth.plans.passengers import FillValues, build_feature_tables, engineer_features
-from berth.sources import job_dir, labelled_passengers, read_output, write_table
+from berth.sources import current_version, job_dir, labelled_passengers, publish, read_output, write_table
 from berth.sources.manifest_csv import PARSED_SCHEMA, accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABEL, LABELLED_COLUMNS, SCHEMAS
 from berth.streaming.sources import run_available, stream_table
@@ -47,35 +47,40 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a published table; empty before the first batch."""
+    return read_output(spark, current_version(spark, path) or path, schema)
+
+
 # --- running totals -------------------------------------------------------------------------
 
 
-def streaming_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_column_profile(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Missing-value profile of the unlabelled table, kept current as its rows stream in."""
     work = job_dir(spark, "streaming_column_profile", tables_dir)
-    counts = missing_counts(stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger=1))
+    counts = missing_counts(stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{work}/totals")
+    def replace_totals(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, f"{work}/totals")
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    totals = read_output(spark, f"{work}/totals", counts.schema)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(replace_totals), f"{work}/checkpoint")
+    totals = _latest(spark, f"{work}/totals", counts.schema)
     return profile_from_counts(totals, SCHEMAS["passenger_test"])
 
 
-def streaming_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_rate_by_class(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Outcome rate per ticket class, kept current as labelled rows stream in."""
     work = job_dir(spark, "streaming_rate_by_class", tables_dir)
-    stream = stream_table(spark, tables_dir, "passenger_train", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "passenger_train", max_files_per_trigger)
     totals = stream.groupBy("Pclass").agg(
         F.count(F.col(ID)).alias("total"), F.sum(F.col(LABEL)).cast("bigint").alias("positives")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{work}/totals")
+    def replace_totals(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, f"{work}/totals")
 
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    result = read_output(spark, f"{work}/totals", totals.schema)
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(replace_totals), f"{work}/checkpoint")
+    result = _latest(spark, f"{work}/totals", totals.schema)
     return result.select("Pclass", "total", "positives", rate_pct("positives", "total").alias("rate_pct")).orderBy(
         F.asc_nulls_first("Pclass")
     )
@@ -111,29 +116,36 @@ def streaming_changes_by_hour(spark: SparkSession, tables_dir: str, delay: str =
 # --- per-batch outputs -------------------------------------------------------------------------
 
 
-def streaming_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_csv_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Manifest files, as they arrive, parsed into the passenger table and the quarantine.
 
-    Files arrive whole, so each micro-batch holds complete files with their headers.
+    The lines of one manifest file may arrive in several batches and in any order. Every
+    header is kept for the batches to come, and lines wait until their file's header is there.
     """
     work = job_dir(spark, "streaming_csv_ingest", tables_dir)
-    lines = stream_table(spark, tables_dir, "manifest_lines", max_files_per_trigger=1)
+    lines = stream_table(spark, tables_dir, "manifest_lines", max_files_per_trigger)
+    kept = T.StructType([*SCHEMAS["manifest_lines"].fields, T.StructField("batch_id", T.IntegerType())])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_manifest_lines(batch).withColumn(
+        write_table(batch.where("line_no = 1"), _batch_path(f"{work}/headers", batch_id))
+        headers = read_output(spark, f"{work}/headers", kept).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        waiting = read_output(spark, f"{work}/waiting", kept).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        data = batch.where("line_no > 1").unionByName(waiting)
+        write_table(data.join(headers, "file_id", "left_anti").select(*batch.columns), _batch_path(f"{work}/waiting", batch_id))
+        parsed = parse_manifest_lines(data.unionByName(headers)).withColumn(
             "outcome", F.when(F.col("reason").isNull(), F.lit("passengers")).otherwise(F.lit("quarantine"))
         )
         write_table(parsed, _batch_path(f"{work}/parsed", batch_id), partition_by=["outcome"])
 
     run_available(lines.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
-    return accepted_rows(read_output(spark, f"{work}/parsed", _PARSED_BATCHES))
+    return accepted_rows(read_output(spark, f"{work}/parsed", _PARSED_BATCHES).where("outcome = 'passengers'"))
 
 
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written by ``streaming_csv_ingest`` (runs the stream first)."""
     streaming_csv_ingest(spark, tables_dir)
     work = job_dir(spark, "streaming_csv_ingest", tables_dir)
-    return rejected_lines(read_output(spark, f"{work}/parsed", _PARSED_BATCHES))
+    return rejected_lines(read_output(spark, f"{work}/parsed", _PARSED_BATCHES).where("outcome = 'quarantine'"))
 
 
 def current_passengers(spark: SparkSession, tables_dir: str, change_log: str) -> DataFrame:
@@ -148,7 +160,7 @@ def current_passengers(spark: SparkSession, tables_dir: str, change_log: str) ->
     return apply_latest(labelled_passengers(spark, tables_dir), latest, ID, LABELLED_COLUMNS)
 
 
-def streaming_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_manifest_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the labelled table current from the change feed read as a stream.
 
     Each batch sets invalid changes aside and appends its per-passenger latest changes to
@@ -156,7 +168,7 @@ def streaming_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     read), written once the available changes are processed.
     """
     work = job_dir(spark, "streaming_manifest_upsert", tables_dir)
-    changes = stream_table(spark, tables_dir, "manifest_changes", max_files_per_trigger=1)
+    changes = stream_table(spark, tables_dir, "manifest_changes", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.filter(~is_valid_change()), _batch_path(f"{work}/invalid_changes", batch_id))
@@ -164,8 +176,7 @@ def streaming_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
     run_available(changes.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
     current = current_passengers(spark, tables_dir, f"{work}/change_log")
-    write_table(current, f"{work}/current")
-    return spark.read.schema(current.schema).parquet(f"{work}/current")
+    return publish(current, f"{work}/current")
 
 
 # --- scoring --------------------------------------------------------------------------------
@@ -200,7 +211,7 @@ def _saved_scoring_state(spark: SparkSession, model_path: str, fills_path: str):
     return PipelineModel.load(model_path), fills
 
 
-def streaming_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_batch_score(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score unlabelled passengers as they arrive with a model chosen and fitted once.
 
     The model (selected as in the batch job) and the labelled table's fill values are saved
@@ -218,7 +229,7 @@ def streaming_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         _save_fills(spark, tables.train_fills, fills_path)
         saved = (PipelineModel.load(model_path), _load_fills(spark, fills_path))
     model, fills = saved
-    arriving = stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger=1)
+    arriving = stream_table(spark, tables_dir, "passenger_test", max_files_per_trigger)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored = models.score(model, engineer_features(batch, fills), [ID])

@@ -118,3 +118,19 @@ def test_scoring_state_missing_or_half_saved_means_fit_again(spark, tables):
     # A start that stopped while saving leaves the folder without data files.
     os.makedirs(fills)
     assert jobs._saved_scoring_state(spark, model, fills) is None
+
+
+def test_csv_stream_joins_files_cut_across_parts(spark, tables):
+    """A manifest file's lines arrive in several parts, some before their header."""
+    lines = _source("manifest_lines")
+    landing = _landing(tables, "manifest_lines")
+    size = -(-lines.num_rows // 5)
+    parts = [lines.slice(i * size, size) for i in range(5)]
+    for i, part in enumerate(reversed(parts)):
+        pq.write_table(part, os.path.join(landing, f"part-{i}.parquet"))
+        if i == 2:
+            jobs.streaming_csv_ingest(spark, tables, max_files_per_trigger=1)
+    accepted = jobs.streaming_csv_ingest(spark, tables, max_files_per_trigger=1)
+    batch_accepted, batch_rejected = manifest.ingest_manifest(spark, os.path.join(data_root(), "sf0.01"))
+    assert_same_rows(accepted, batch_accepted.collect())
+    assert_same_rows(jobs.streaming_quarantine(spark, tables), batch_rejected.collect())

@@ -117,11 +117,14 @@ def even_out(documents: DataFrame, sources: DataFrame, rounds: int = 3) -> DataF
     return documents
 
 
-def mix_sources(documents: DataFrame, group_rows: int = 20_000) -> DataFrame:
+def mix_sources(documents: DataFrame, row_column: str | None = None, group_rows: int = 20_000) -> DataFrame:
     """How often each document is taken: the column ``copies`` next to doc_id, source, size,
-    source_size, target and ``row``, which numbers the given rows."""
+    source_size, target and ``row``.
+
+    ``row`` numbers the given rows, or is their ``row_column``, in which no value repeats.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    number = documents["row"] if "row" in documents.columns else F.monotonically_increasing_id()
+    number = F.col(row_column) if row_column else F.monotonically_increasing_id()
     sized = keep(documents.select(number.alias("row"), "doc_id", "source", size.alias("size")), "sizes")
     sources = keep(source_targets(sized), "targets")
     goal = sources.withColumnRenamed("source", "of")

@@ -43,15 +43,27 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def equal_places(one, other):
+    """In how many places of four bits two columns of integer arrays agree."""
+
+    def different(x, y):
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with(one, other, different), 16 * F.size(one), lambda left, some: left - some)
+
+
 def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None, least_equal: int = 0, hubs: int = 8) -> DataFrame:
     """(node, class) of all nodes with a link, from ``crowded`` buckets.
 
     ``linked`` gets pairs (a, b) and returns those that are similar enough. With ``sketches``
-    (node, sketch), arrays of one length, only pairs go there whose sketches agree in
-    ``least_equal`` places. That spares the outer members of a large group, near it but like
+    (node, sketch), arrays of integers that each hold sixteen places of four bits, only pairs
+    go there whose sketches agree in ``least_equal`` places. That spares the outer members of a large group, near it but like
     none of it, the full comparison with all of it.
     """
-    sketches = members.select("node", F.array().cast("array<tinyint>").alias("sketch")).distinct() if sketches is None else sketches
+    sketches = members.select("node", F.array().cast("array<bigint>").alias("sketch")).distinct() if sketches is None else sketches
     members = keep(members.join(sketches, "node"), "buckets")
     links = labels = asked = None
     while True:
@@ -63,7 +75,7 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], s
         first = classed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("turn"))).where(F.col("place") <= hubs)
         first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch"))
         first = keep(first, "hubs")
-        equal = F.size(F.filter(F.zip_with("sketch", "hub_sketch", lambda x, y: x == y), lambda same: same))
+        equal = equal_places("sketch", "hub_sketch")
         able = (F.col("turn") > F.col("hub_turn")) & (F.col("class") != F.col("hub_class")) & (equal >= least_equal)
         pairs = classed.join(first, "key").where(able).select("a", F.col("node").alias("b")).distinct()
         if asked is not None:

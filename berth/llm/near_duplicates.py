@@ -28,6 +28,8 @@ from berth.llm.support import GOLDEN, keep, mix, shingle_hashes, table
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 6
+#: Registers of a signature. The first fill the bands; all of them estimate the similarity.
+REGISTERS = 512
 
 
 def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -36,10 +38,10 @@ def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return found, 1 + np.log(counts)
 
 
-def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
+def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """For each register the shingle that arrives first."""
     first, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
-    at_once = max(1, 2 * registers // len(shingles))  # arrivals drawn per shingle and pass
+    at_once = max(1, 7 * registers // len(shingles))  # arrivals drawn per shingle and pass, mostly enough for all registers
     clock, active, drawn = np.zeros(len(shingles)), np.arange(len(shingles)), 0
     while len(active):
         number = np.arange(drawn + 1, drawn + at_once + 1, dtype=np.uint64)
@@ -58,19 +60,20 @@ def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = BANDS
 
 
 def band_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """One bucket key for each band of the text's signature, and a byte of each register.
+    """One bucket key for each band of the text's signature, and four bits of each register.
 
     Both are empty for a text without words.
     """
     shingles, weights = weighted_shingles(text or "")
     if not len(shingles):
-        return np.empty(0, np.int64), np.empty(0, np.int8)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     registers = signature(shingles, weights)
-    rows = registers.reshape(BANDS, ROWS)
+    rows = registers[: BANDS * ROWS].reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for place in range(ROWS):
         key = mix(key * GOLDEN + rows[:, place])
-    return key.view(np.int64), registers.astype(np.uint8).view(np.int8)
+    bits = (registers & np.uint64(15)).astype(np.uint8)
+    return key.view(np.int64), (bits[::2] << 4 | bits[1::2]).view(np.int64)
 
 
 def similarity(one: str, other: str) -> float:
@@ -92,7 +95,7 @@ def similarity(one: str, other: str) -> float:
 
 
 def _bands(text):
-    @F.pandas_udf("struct<bands: array<long>, sketch: array<tinyint>>")
+    @F.pandas_udf("struct<bands: array<long>, sketch: array<long>>")
     def keys(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(band_keys, texts), columns=["bands", "sketch"])
 
@@ -108,13 +111,14 @@ def _similarity(one, other):
 
 
 def least_equal(threshold: float) -> int:
-    """Registers in which two texts of this similarity agree, less 3.6 standard deviations.
+    """Registers in which the sketches of two texts of this similarity agree, less 3.6
+    standard deviations; a sixteenth of the different registers agree by chance.
 
     One pair in several thousand at the threshold itself agrees in fewer, about as many as
     share no band.
     """
-    registers = BANDS * ROWS
-    return int(registers * threshold - 3.6 * (registers * threshold * (1 - threshold)) ** 0.5)
+    chance = threshold + (1 - threshold) / 16
+    return int(REGISTERS * chance - 3.6 * (REGISTERS * chance * (1 - chance)) ** 0.5)
 
 
 def text_key(text="text"):

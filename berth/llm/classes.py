@@ -91,4 +91,4 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], s
         members = keep(members, "buckets")
         if members.isEmpty():
             return labels if labels is not None else classed.select("node", "class").limit(0)
-        hubs *= 4
+        hubs *= 16

@@ -34,12 +34,11 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the text's 1- to 3-grams, and how often each occurs."""
     letters = NOT_LETTERS.sub(" ", f" {text.lower()} ")
     points = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    grams = [points]
-    for _ in range(2):
-        grams.append((grams[-1][:-1] << np.uint64(21)) | points[len(grams) :])
-    counts = np.bincount((mix(np.concatenate(grams)) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-    found = np.flatnonzero(counts)
-    return found, counts[found]
+    pairs = (points[:-1] << np.uint64(21)) | points[1:]
+    grams = np.concatenate([points, pairs, (pairs[:-1] << np.uint64(21)) | points[2:]])
+    buckets = np.sort((mix(grams) % np.uint64(BUCKETS)).astype(np.uint16))
+    first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+    return buckets[first].astype(np.int64), np.diff(np.append(first, len(buckets)))
 
 
 def has_letter(text: str | None) -> bool:

@@ -31,7 +31,7 @@ TERMS_AT_ONCE = 16_384
 
 def simhash(text: str | None) -> str:
     """The fingerprint as hexadecimal digits."""
-    terms, counts = np.unique(shingle_hashes((text or "").lower().split(), TERM_WORDS), return_counts=True)
+    terms, counts = np.unique(shingle_hashes((text or "").lower(), TERM_WORDS), return_counts=True)
     weights = (1 + np.log(counts)).astype(np.float32)
     votes = np.zeros(BITS)
     for at in range(0, len(terms), TERMS_AT_ONCE):

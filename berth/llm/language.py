@@ -14,9 +14,10 @@ text when there is nothing to learn from. Rows without a language are not learne
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,16 +28,25 @@ from berth.llm.support import mix, table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Odd numbers; the upper half of a sum of products with them is an n-gram's bucket.
+MULTIPLIERS = (mix(np.arange(1, 7, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.array([chr(point).isalpha() for point in range(sys.maxunicode + 1)])
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the text's 1- to 3-grams, and how often each occurs."""
-    letters = NOT_LETTERS.sub(" ", f" {text.lower()} ")
-    points = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    pairs = (points[:-1] << np.uint64(21)) | points[1:]
-    grams = np.concatenate([points, pairs, (pairs[:-1] << np.uint64(21)) | points[2:]])
-    buckets = np.sort((mix(grams) % np.uint64(BUCKETS)).astype(np.uint16))
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _letters()[points]
+    # Other characters become spaces, and of several in a row the first one stays.
+    points = np.where(letter, points, np.uint32(ord(" ")))[np.append(True, letter[1:] | letter[:-1])]
+    a, b, c, d, e, f = MULTIPLIERS
+    grams = np.concatenate([points * a, points[:-1] * b + points[1:] * c, points[:-2] * d + points[1:-1] * e + points[2:] * f])
+    buckets = np.sort((grams >> np.uint32(16)).astype(np.uint16), kind="stable")
     first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
     return buckets[first].astype(np.int64), np.diff(np.append(first, len(buckets)))
 

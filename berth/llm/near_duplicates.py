@@ -28,52 +28,51 @@ from berth.llm.support import GOLDEN, keep, mix, shingle_hashes, table
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 24, 6
-#: Registers of a signature. The first fill the bands; all of them estimate the similarity.
+#: Registers of the longer signature that estimates the similarity of two texts of a bucket.
 REGISTERS = 512
 
 
 def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct shingles and their weights, damped for frequent ones."""
-    found, counts = np.unique(shingle_hashes(text.lower().split(), SHINGLE_WORDS), return_counts=True)
+    found, counts = np.unique(shingle_hashes(text.lower(), SHINGLE_WORDS), return_counts=True)
     return found, 1 + np.log(counts)
 
 
-def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
+def signature(shingles: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
     """For each register the shingle that arrives first."""
     first, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
-    at_once = max(1, 7 * registers // len(shingles))  # arrivals drawn per shingle and pass, mostly enough for all registers
-    clock, active, drawn = np.zeros(len(shingles)), np.arange(len(shingles)), 0
-    while len(active):
+    at_once = 2 + 5 * registers // max(1, len(shingles))  # arrivals drawn per shingle and pass, mostly enough for all registers
+    clock, drawn = np.zeros(len(shingles)), 0
+    while len(shingles):
         number = np.arange(drawn + 1, drawn + at_once + 1, dtype=np.uint64)
-        draws = mix(shingles[active][:, None] + number * GOLDEN)
-        gaps = -np.log1p((draws >> np.uint64(11)) * -(2.0**-53)) / weights[active][:, None]
-        times = clock[active][:, None] + np.cumsum(gaps, axis=1)
+        draws = mix(shingles[:, None] + number * GOLDEN)
+        gaps = -np.log1p((draws >> np.uint64(11)) * -(2.0**-53)) / weights[:, None]
+        times = clock[:, None] + np.cumsum(gaps, axis=1)
         slots = (mix(draws) % np.uint64(registers)).astype(np.int64)
-        earlier = np.flatnonzero(times.ravel() < first[slots.ravel()])
-        # Written from the last to the first, the earliest arrival stays.
-        order = earlier[np.argsort(-times.ravel()[earlier])]
-        first[slots.ravel()[order]] = times.ravel()[order]
-        holder[slots.ravel()[order]] = shingles[active][order // at_once]
-        clock[active] = times[:, -1]
-        active, drawn = active[times[:, -1] < first.max()], drawn + at_once
+        np.minimum.at(first, slots, times)
+        shingle, arrival = np.nonzero(times == first[slots])
+        holder[slots[shingle, arrival]] = shingles[shingle]
+        going = times[:, -1] < first.max()
+        shingles, weights, clock, drawn = shingles[going], weights[going], times[going, -1], drawn + at_once
     return holder
 
 
-def band_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """One bucket key for each band of the text's signature, and four bits of each register.
-
-    Both are empty for a text without words.
-    """
+def band_keys(text: str | None) -> np.ndarray:
+    """One bucket key for each band of the text's signature; none for a text without words."""
     shingles, weights = weighted_shingles(text or "")
     if not len(shingles):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    registers = signature(shingles, weights)
-    rows = registers[: BANDS * ROWS].reshape(BANDS, ROWS)
+        return np.empty(0, np.int64)
+    rows = signature(shingles, weights, BANDS * ROWS).reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for place in range(ROWS):
         key = mix(key * GOLDEN + rows[:, place])
-    bits = (registers & np.uint64(15)).astype(np.uint8)
-    return key.view(np.int64), (bits[::2] << 4 | bits[1::2]).view(np.int64)
+    return key.view(np.int64)
+
+
+def sketch(text: str) -> np.ndarray:
+    """Four bits of each register of a longer signature, to estimate the similarity."""
+    bits = (signature(*weighted_shingles(text), REGISTERS) & np.uint64(15)).astype(np.uint8)
+    return (bits[::2] << 4 | bits[1::2]).view(np.int64)
 
 
 def similarity(one: str, other: str) -> float:
@@ -94,12 +93,12 @@ def similarity(one: str, other: str) -> float:
     return float((1 / (x_part / x_both + y_part / y_both)).sum())
 
 
-def _bands(text):
-    @F.pandas_udf("struct<bands: array<long>, sketch: array<long>>")
-    def keys(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(band_keys, texts), columns=["bands", "sketch"])
+def _numbers(text, function):
+    @F.pandas_udf("array<long>")
+    def numbers(texts: pd.Series) -> pd.Series:
+        return texts.map(function)
 
-    return keys(text)
+    return numbers(text)
 
 
 def _similarity(one, other):
@@ -129,13 +128,14 @@ def text_key(text="text"):
 def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, node, class_id) of every row: its text's digest, and its class's least id."""
     documents = documents.select("doc_id", "text")
-    signed = keep(documents.select("doc_id", text_key().alias("node"), _bands("text").alias("signed")), "signatures")
-    texts = keep(signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("signed").alias("signed")), "distinct-texts")
-    keys = F.posexplode("signed.bands").alias("band", "key")
+    signed = keep(documents.select("doc_id", text_key().alias("node"), _numbers("text", band_keys).alias("bands")), "signatures")
+    texts = keep(signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "distinct-texts")
+    keys = F.posexplode("bands").alias("band", "key")
     members = crowded(texts.select("node", keys).select("node", F.struct("band", "key").alias("key")))
     compared = members.select("node").distinct()
     contents = documents.groupBy(text_key().alias("node")).agg(F.first("text").alias("text"))
-    contents = keep(contents.join(compared, "node", "left_semi"), "compared-texts")
+    contents = contents.join(compared, "node", "left_semi").withColumn("sketch", _numbers("text", sketch))
+    contents = keep(contents, "compared-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         ones = contents.select(F.col("node").alias("a"), F.col("text").alias("one"))
@@ -143,8 +143,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
         # A little below the threshold, as the sum of the index is not exact.
         return pairs.join(others, "b").join(ones, "a").where(_similarity("one", "other") >= threshold - 1e-9)
 
-    sketches = texts.select("node", "signed.sketch").join(compared, "node", "left_semi")
-    classes = texts.select("node", "first_id").join(link_classes(members, linked, sketches, least_equal(threshold)), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classes = texts.select("node", "first_id").join(link_classes(members, linked, contents.select("node", "sketch"), least_equal(threshold)), "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
     named = keep(classes.join(names, "class").select("node", "class", "class_id"), "named-classes")
     return signed.select("doc_id", "node").join(named, "node")

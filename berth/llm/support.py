@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from berth.sources.storage import checkpoint_root, materialize
@@ -53,17 +53,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_WORD_HASH = Memory(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")))
+#: Words are hashed as polynomials in this odd number, modulo 2**64.
+BASE = int(GOLDEN)
 
 
-def shingle_hashes(words: list[str], width: int) -> np.ndarray:
-    """A 64-bit hash for each run of ``width`` words, in order; a shorter list is one run."""
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def shingle_hashes(text: str, width: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``width`` words, in order; a shorter text is one run.
+
+    The polynomial of a run is the difference of two running totals over the whole text.
+    """
+    words = text.split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_WORD_HASH.__getitem__, words), np.uint64, len(words))
+    points = np.frombuffer((" ".join(words) + " ").encode("utf-32-le", "surrogatepass"), np.uint32)
+    size = max(1 << 16, 1 << len(points).bit_length())
+    totals = np.cumsum(points * _powers(BASE, size)[: len(points)])
+    ends = np.flatnonzero(points == ord(" "))
     width = min(width, len(words))
-    runs = len(words) - width + 1
-    total = np.zeros(runs, np.uint64)
-    for place in range(width):
-        total = mix(total * GOLDEN + hashes[place : place + runs])
-    return total
+    before = ends[: len(words) - width]
+    starts, earlier = np.append(0, before + 1), np.append(np.uint64(0), totals[before])
+    return mix((totals[ends[width - 1 :]] - earlier) * _powers(pow(BASE, -1, 1 << 64), size)[starts])

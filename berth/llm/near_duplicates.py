@@ -49,7 +49,7 @@ def signature(shingles: np.ndarray, weights: np.ndarray, registers: int) -> np.n
         gaps = -np.log1p((draws >> np.uint64(11)) * -(2.0**-53)) / weights[:, None]
         times = clock[:, None] + np.cumsum(gaps, axis=1)
         slots = (mix(draws) % np.uint64(registers)).astype(np.int64)
-        np.minimum.at(first, slots, times)
+        np.minimum.at(first, slots.ravel(), times.ravel())
         shingle, arrival = np.nonzero(times == first[slots])
         holder[slots[shingle, arrival]] = shingles[shingle]
         going = times[:, -1] < first.max()

@@ -26,18 +26,20 @@ def crowded(buckets: DataFrame) -> DataFrame:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(node, class) of the components of the links (a, b); a class is its smallest node.
+    """(node, class) of the components of the distinct links (a, b); a class is its smallest node.
 
-    Each pass takes over the smallest class among a node's neighbours, then the class of
-    that class, which halves the way in long chains.
+    Each pass takes over the smallest class among a node's neighbours and the class of its
+    own class, which shortens the way in long chains.
     """
-    both = keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = keep(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("class")), "classes")
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+    labels = keep(nearest.select("node", F.least("node", "near").alias("class")), "classes")
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("class").alias("near"))
-        lower = keep(labels.join(near, "node").select("node", "class", F.least("class", "near").alias("near")), "classes")
-        above = lower.select(F.col("node").alias("near"), F.col("near").alias("above"))
-        after = keep(lower.join(above, "near").select("node", F.least("near", "above").alias("class"), (F.col("above") != F.col("class")).alias("moved")), "classes")
+        near = both.join(labels.select(F.col("node").alias("b"), "class"), "b").groupBy(F.col("a").alias("node")).agg(F.min("class").alias("near"))
+        above = labels.select(F.col("node").alias("class"), F.col("class").alias("above"))
+        lowest = F.least("class", "near", "above")
+        after = labels.join(near, "node").join(above, "class").select("node", lowest.alias("class"), (lowest != F.col("class")).alias("moved"))
+        after = keep(after, "classes")
         labels = after.select("node", "class")
         if after.where("moved").isEmpty():
             return labels
@@ -64,14 +66,9 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], s
     none of it, the full comparison with all of it.
     """
     sketches = members.select("node", F.array().cast("array<bigint>").alias("sketch")).distinct() if sketches is None else sketches
-    members = keep(members.join(sketches, "node"), "buckets")
+    classed = keep(members.join(sketches, "node").withColumn("class", F.col("node")), "buckets")
     links = labels = asked = None
     while True:
-        classed = members.withColumn("class", F.col("node"))
-        if labels is not None:
-            classed = members.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        several = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-        classed = keep(classed.join(several, "key", "left_semi"), "buckets")
         first = classed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("turn"))).where(F.col("place") <= hubs)
         first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch"))
         first = keep(first, "hubs")
@@ -86,9 +83,13 @@ def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], s
             links = found if links is None else links.unionByName(found)
             asked = pairs if asked is None else asked.unionByName(pairs)
             labels = connected(links)
-        # A hub has met its whole bucket. The others go on among themselves.
-        members = classed.select("key", "node", "turn", "sketch").join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")
+        # A hub has met its whole bucket. The others go on among themselves, in buckets of several classes.
+        members = classed.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")
+        if labels is not None:
+            members = members.drop("class").join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
         members = keep(members, "buckets")
-        if members.isEmpty():
-            return labels if labels is not None else classed.select("node", "class").limit(0)
+        several = members.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+        classed = keep(members.join(several, "key", "left_semi"), "buckets")
+        if classed.isEmpty():
+            return labels if labels is not None else classed.select("node", "class")
         hubs *= 16

@@ -136,3 +136,29 @@ def test_every_license_line_is_found(spark, documents):
     found = licenses.document_licenses(spark, SMALL).toPandas()
     lines = documents.text.str.count(r"(?i)licensed under|released under the MIT")
     assert found.groupby("doc_id").size().to_dict() == dict(zip(documents.doc_id[lines > 0], lines[lines > 0]))
+
+
+@pytest.mark.parametrize(
+    "notice, expected",
+    [
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("This work is licensed under the GNU Library General Public License, version 2.", "LGPL-2.0"),
+        (
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+            "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+            "GPL-2.0",
+        ),
+        ("Licensed under the Apache License, Version 2.0", "Apache-2.0"),
+        ("Released under the MIT License.", "MIT"),
+    ],
+)
+def test_licenses_of_a_family_are_told_apart(notice, expected):
+    text = f"Some words before 12 others. {notice} 3 more words follow."
+    assert [found["license"] for found in licenses.find_licenses(text)] == [expected]

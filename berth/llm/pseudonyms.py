@@ -30,7 +30,7 @@ SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 FOUND = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
 #: What every find holds; cheap to look for in texts that have none.
-HINT = r"@|\d[\d ().-]{6}"
+HINT = r"@|\d[\d ()./-]{6}"
 
 #: Dates from this day on, as many as the two halves have values (until November 2101).
 FIRST_DAY, DAY_HALVES = "1900-01-01", (256, 288)

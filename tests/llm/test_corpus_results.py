@@ -162,3 +162,15 @@ def test_every_license_line_is_found(spark, documents):
 def test_licenses_of_a_family_are_told_apart(notice, expected):
     text = f"Some words before 12 others. {notice} 3 more words follow."
     assert [found["license"] for found in licenses.find_licenses(text)] == [expected]
+
+
+#: Made-up personal data for the test, one supported form each.
+PERSONAL = ["03/14/1985", "1985-03-14", "14.03.1985", "+1 (555) 123-4567", "555-123-4567", "123-45-6789", "10.1.2.3", "4111 1111 1111 1111"]
+
+
+def test_each_form_is_replaced_when_alone_in_a_text(spark):
+    given = spark.createDataFrame([(i, f"Noted: {value} in Boston") for i, value in enumerate(PERSONAL)], "doc_id int, text string")
+    changed = pseudonyms.pseudonymized(given, "a key")
+    assert {r.doc_id: r.replaced for r in changed.collect()} == dict.fromkeys(range(len(PERSONAL)), 1)
+    restored = pseudonyms.pseudonymized(changed.drop("replaced"), "a key", restore=True)
+    assert {r.doc_id: r.text for r in restored.collect()} == {r.doc_id: r.text for r in given.collect()}

@@ -63,13 +63,27 @@ def likeness(one, other):
     return 1 - distance(one, other) / BITS
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
-    """(fingerprint, class) of those with others within ``radius`` bits, chained together."""
-    width = BITS // 4 // blocks
+def _blocks(fingerprint, blocks: int) -> list[tuple]:
+    """(number, width) of each block of bits; ``blocks`` is a multiple of four."""
+    each = blocks // 4
+    cuts = [32 * i // each for i in range(each + 1)]
+    parts = [F.conv(F.substring(fingerprint, at, 8), 16, 10).cast("long") for at in range(1, BITS // 4, 8)]
+    return [(F.shiftright(part, low).bitwiseAND(F.lit((1 << high - low) - 1)), high - low) for part in parts for low, high in zip(cuts, cuts[1:])]
+
+
+def near_fingerprints(fingerprints: DataFrame, radius: int = 10, blocks: int = 12) -> DataFrame:
+    """(fingerprint, class) of those with others within ``radius`` bits, chained together.
+
+    In texts of 200 to 400 words, one changed word changes 4 bits (median) and at most 10 in
+    99 of 100 texts; with one word in a hundred changed it is 8 bits, and at most 10 in 82 of
+    100. Keys of two blocks have 20 to 22 bits, so few other fingerprints share one.
+    """
     distinct = fingerprints.select(F.col("fingerprint").alias("node")).distinct()
-    tables = [
-        F.struct(F.lit(number).alias("table"), F.concat(*[F.substring("node", block * width + 1, width) for block in chosen]).alias("bits"))
-        for number, chosen in enumerate(combinations(range(blocks), blocks - radius))
-    ]
+    tables = []
+    for number, chosen in enumerate(combinations(_blocks("node", blocks), blocks - radius)):
+        bits = F.lit(0).cast("long")
+        for block, width in chosen:
+            bits = F.shiftleft(bits, width).bitwiseOR(block)
+        tables.append(F.struct(F.lit(number).alias("table"), bits.alias("bits")))
     members = crowded(distinct.select("node", F.explode(F.array(*tables)).alias("key")))
     return link_classes(members, lambda pairs: pairs.where(distance("a", "b") <= radius)).withColumnRenamed("node", "fingerprint")

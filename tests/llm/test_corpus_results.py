@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from berth.llm import language, licenses, mixing, near_duplicates, packing, pseudonyms, secret_scan, top_k, toxicity
+from berth.llm import fingerprints, language, licenses, mixing, near_duplicates, packing, pseudonyms, secret_scan, top_k, toxicity
 from tests.conftest import tables_dir
 
 SMALL = tables_dir("sf0.01")
@@ -174,3 +174,27 @@ def test_each_form_is_replaced_when_alone_in_a_text(spark):
     assert {r.doc_id: r.replaced for r in changed.collect()} == dict.fromkeys(range(len(PERSONAL)), 1)
     restored = pseudonyms.pseudonymized(changed.drop("replaced"), "a key", restore=True)
     assert {r.doc_id: r.text for r in restored.collect()} == {r.doc_id: r.text for r in given.collect()}
+
+
+def test_near_fingerprints_equal_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    values = []
+    for _ in range(60):
+        first = int.from_bytes(draw.bytes(16), "big")
+        values += [first, *(first ^ sum(1 << int(bit) for bit in draw.choice(128, size, replace=False)) for size in (4, 8, 10, 11, 14))]
+    parent = {value: value for value in values}
+
+    def top(value):
+        while parent[value] != value:
+            value = parent[value]
+        return value
+
+    for a in values:
+        for b in values:
+            if a < b and (a ^ b).bit_count() <= 10:
+                parent[max(top(a), top(b))] = min(top(a), top(b))
+    classes = [top(value) for value in values]
+    expected = {f"{value:032x}": f"{own:032x}" for value, own in zip(values, classes) if classes.count(own) > 1}
+    given = spark.createDataFrame([(f"{value:032x}",) for value in values], "fingerprint string")
+    found = {row["fingerprint"]: row["class"] for row in fingerprints.near_fingerprints(given).collect()}
+    assert found == expected and len(found) >= 240

@@ -75,3 +75,9 @@ def test_pipeline(spark, tables):
     packed = corpus_pipeline.run(spark, folder)
     assert {row["doc_id"] for row in rows(packed)} <= {1, 7, 8, 9, 10}
     assert packed.count() > 0 or not count
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    texts = [(1, PROSE, None), (2, "le chat noir", None), (3, "123", None), (4, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_languages(spark, docs, "").collect())) == texts[:2]

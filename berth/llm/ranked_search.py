@@ -24,13 +24,14 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from berth.llm.support import keep, table
+from berth.llm.support import Memory, keep, table
 
 #: Bits of the set of question terms: 1 MB.
 TERM_BITS = 1 << 23
@@ -56,21 +57,16 @@ def _counted(asked: np.ndarray | None = None):
     """Texts to (all their terms with repeats, distinct terms that may be asked for, how often)."""
 
     @F.pandas_udf("length long, terms array<string>, times array<int>")
-    def counted(texts):
-        import pandas as pd
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        def name(term: bytes) -> str | None:
+            slot = _slot(term)
+            return term.decode("utf-8", "surrogatepass") if asked is None or int(asked[slot >> 6]) >> (slot & 63) & 1 else None
 
-        known: dict[bytes, bool] = {}
-        rows = []
+        names, rows = Memory(name), []
         for text in texts:
             terms = terms_of(text)
-            counts = Counter(terms)
-            for term in counts.keys() - known.keys():
-                slot = _slot(term)
-                known[term] = asked is None or bool(asked[slot >> 6] >> np.uint64(slot & 63) & np.uint64(1))
-            held = [term for term in counts if known[term]]
-            rows.append((len(terms), [term.decode("utf-8", "surrogatepass") for term in held], [counts[term] for term in held]))
-            if len(known) > 1_000_000:
-                known.clear()
+            held = [(named, times) for term, times in Counter(terms).items() if (named := names[term]) is not None]
+            rows.append((len(terms), [named for named, _ in held], [times for _, times in held]))
         return pd.DataFrame(rows, columns=["length", "terms", "times"])
 
     return counted

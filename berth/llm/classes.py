@@ -57,31 +57,26 @@ def equal_places(one, other):
     return F.aggregate(F.zip_with(one, other, different), 16 * F.size(one), lambda left, some: left - some)
 
 
-def link_classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None, least_equal: int = 0, hubs: int = 8) -> DataFrame:
+def link_classes(members: DataFrame, sketches: DataFrame, may_link: Callable, linked: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """(node, class) of all nodes with a link, from ``crowded`` buckets.
 
-    ``linked`` gets pairs (a, b) and returns those that are similar enough. With ``sketches``
-    (node, sketch), arrays of integers that each hold sixteen places of four bits, only pairs
-    go there whose sketches agree in ``least_equal`` places. That spares the outer members of a large group, near it but like
-    none of it, the full comparison with all of it.
+    ``sketches`` (node, sketch) has what ``may_link(hub_sketch, sketch, key)`` needs to tell
+    whether two nodes of a bucket are worth a full comparison. It must hold in the first
+    bucket only that both share, so that each pair is compared once. That spares the outer
+    members of a large group, near it but like none of it, the comparison with all of it.
+    ``linked`` gets pairs (a, b) and returns those that are similar enough.
     """
-    sketches = members.select("node", F.array().cast("array<bigint>").alias("sketch")).distinct() if sketches is None else sketches
     classed = keep(members.join(sketches, "node").withColumn("class", F.col("node")), "buckets")
-    links = labels = asked = None
+    links = labels = None
+    hubs = 1
     while True:
         first = classed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("turn"))).where(F.col("place") <= hubs)
         first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch"))
         first = keep(first, "hubs")
-        equal = equal_places("sketch", "hub_sketch")
-        able = (F.col("turn") > F.col("hub_turn")) & (F.col("class") != F.col("hub_class")) & (equal >= least_equal)
-        pairs = classed.join(first, "key").where(able).select("a", F.col("node").alias("b")).distinct()
-        if asked is not None:
-            pairs = pairs.join(asked, ["a", "b"], "left_anti")
-        pairs = keep(pairs, "pairs")
-        if not pairs.isEmpty():
-            found = keep(linked(pairs).select("a", "b"), "links")
+        able = (F.col("turn") > F.col("hub_turn")) & (F.col("class") != F.col("hub_class")) & may_link(F.col("hub_sketch"), F.col("sketch"), F.col("key"))
+        found = keep(linked(classed.join(first, "key").where(able).select("a", F.col("node").alias("b"))).select("a", "b"), "links")
+        if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
-            asked = pairs if asked is None else asked.unionByName(pairs)
             labels = connected(links)
         # A hub has met its whole bucket. The others go on among themselves, in buckets of several classes.
         members = classed.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")

@@ -51,11 +51,18 @@ def fingerprint(text):
     return fingerprints(text)
 
 
+def _parts(fingerprint) -> list:
+    """The fingerprint column as four numbers of 32 bits."""
+    return [F.conv(F.substring(fingerprint, at, 8), 16, 10).cast("long") for at in range(1, BITS // 4, 8)]
+
+
+def _different(some: list, others: list):
+    return sum((F.bit_count(one.bitwiseXOR(other)) for one, other in zip(some, others)), F.lit(0))
+
+
 def distance(one, other):
     """The number of bits in which two fingerprint columns differ."""
-    words = range(1, BITS // 4, 8)
-    part = lambda column, at: F.conv(F.substring(column, at, 8), 16, 10).cast("long")
-    return sum((F.bit_count(part(one, at).bitwiseXOR(part(other, at))) for at in words), F.lit(0))
+    return _different(_parts(one), _parts(other))
 
 
 def likeness(one, other):
@@ -63,27 +70,45 @@ def likeness(one, other):
     return 1 - distance(one, other) / BITS
 
 
-def _blocks(fingerprint, blocks: int) -> list[tuple]:
-    """(number, width) of each block of bits; ``blocks`` is a multiple of four."""
+def _blocks(parts: list, blocks: int) -> list[tuple]:
+    """(bits, width) of each block; ``blocks`` is a multiple of four."""
     each = blocks // 4
     cuts = [32 * i // each for i in range(each + 1)]
-    parts = [F.conv(F.substring(fingerprint, at, 8), 16, 10).cast("long") for at in range(1, BITS // 4, 8)]
     return [(F.shiftright(part, low).bitwiseAND(F.lit((1 << high - low) - 1)), high - low) for part in parts for low, high in zip(cuts, cuts[1:])]
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 10, blocks: int = 12) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, radius: int = 10, blocks: int = 12, reach: int | None = None) -> DataFrame:
     """(fingerprint, class) of those with others within ``radius`` bits, chained together.
 
+    Every pair within ``radius`` is found. Those up to ``reach`` bits apart, by default the
+    same, are linked too where they share a table. Fewer blocks give longer keys, which few
+    other fingerprints share, and fewer tables: with a radius of 6 and 8 blocks 28 keys of 32
+    bits, with the defaults 66 keys of 20 to 22 bits.
+
     In texts of 200 to 400 words, one changed word changes 4 bits (median) and at most 10 in
-    99 of 100 texts; with one word in a hundred changed it is 8 bits, and at most 10 in 82 of
-    100. Keys of two blocks have 20 to 22 bits, so few other fingerprints share one.
+    99 of 100 texts; with one word in a hundred changed it is 8 bits, and at most 10 in 83 of
+    100. A radius of 6 that reaches to 10 finds 98 and 78 of 100.
     """
-    distinct = fingerprints.select(F.col("fingerprint").alias("node")).distinct()
+    reach, exact = radius if reach is None else reach, blocks - radius
+    distinct = fingerprints.select(F.unhex("fingerprint").alias("node"), "fingerprint").distinct()
     tables = []
-    for number, chosen in enumerate(combinations(_blocks("node", blocks), blocks - radius)):
+    for chosen in combinations(enumerate(_blocks(_parts("fingerprint"), blocks)), exact):
         bits = F.lit(0).cast("long")
-        for block, width in chosen:
+        for _, (block, width) in chosen:
             bits = F.shiftleft(bits, width).bitwiseOR(block)
-        tables.append(F.struct(F.lit(number).alias("table"), bits.alias("bits")))
+        tables.append(F.struct(F.lit(sum(1 << number for number, _ in chosen)).alias("table"), bits.alias("bits")))
     members = crowded(distinct.select("node", F.explode(F.array(*tables)).alias("key")))
-    return link_classes(members, lambda pairs: pairs.where(distance("a", "b") <= radius)).withColumnRenamed("node", "fingerprint")
+
+    def may_link(one, other, key):
+        some, others = ([sketch[i] for i in range(4)] for sketch in (one, other))
+        equal = _blocks([a.bitwiseXOR(b) for a, b in zip(some, others)], blocks)
+        left = sum((F.when(block == 0, 1 << number).otherwise(0) for number, (block, _) in enumerate(equal)), F.lit(0))
+        # The first table in which the two meet has the first blocks that they share.
+        first = F.lit(0)
+        for _ in range(exact):
+            lowest = left.bitwiseAND(-left)
+            first, left = first + lowest, left - lowest
+        return (_different(some, others) <= reach) & (first == key["table"])
+
+    classes = link_classes(members, distinct.select("node", F.array(*_parts("fingerprint")).alias("sketch")), may_link)
+    return classes.select(F.lower(F.hex("node")).alias("fingerprint"), F.lower(F.hex("class")).alias("class"))

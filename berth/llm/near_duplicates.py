@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm.classes import crowded, link_classes
+from berth.llm.classes import crowded, equal_places, link_classes
 from berth.llm.support import GOLDEN, keep, mix, shingle_hashes, table
 
 SHINGLE_WORDS = 5
@@ -134,7 +134,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
     members = crowded(texts.select("node", keys).select("node", F.struct("band", "key").alias("key")))
     compared = members.select("node").distinct()
     contents = documents.groupBy(text_key().alias("node")).agg(F.first("text").alias("text"))
-    contents = contents.join(compared, "node", "left_semi").withColumn("sketch", _numbers("text", sketch))
+    contents = contents.join(compared, "node", "left_semi").withColumn("registers", _numbers("text", sketch))
     contents = keep(contents, "compared-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -143,7 +143,12 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
         # A little below the threshold, as the sum of the index is not exact.
         return pairs.join(others, "b").join(ones, "a").where(_similarity("one", "other") >= threshold - 1e-9)
 
-    classes = texts.select("node", "first_id").join(link_classes(members, linked, contents.select("node", "sketch"), least_equal(threshold)), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    def may_link(one, other, key):
+        shared = F.array_position(F.zip_with(one["bands"], other["bands"], lambda x, y: x == y), True)
+        return (equal_places(one["registers"], other["registers"]) >= least_equal(threshold)) & (shared == key["band"] + 1)
+
+    sketches = contents.select("node", "registers").join(texts.select("node", "bands"), "node").select("node", F.struct("registers", "bands").alias("sketch"))
+    classes = texts.select("node", "first_id").join(link_classes(members, sketches, may_link, linked), "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
     named = keep(classes.join(names, "class").select("node", "class", "class_id"), "named-classes")
     return signed.select("doc_id", "node").join(named, "node")

@@ -67,24 +67,26 @@ def link_classes(members: DataFrame, sketches: DataFrame, may_link: Callable, li
     ``linked`` gets pairs (a, b) and returns those that are similar enough.
     """
     classed = keep(members.join(sketches, "node").withColumn("class", F.col("node")), "buckets")
-    links = labels = None
+    labels = classed.select("node", "class").limit(0)
     hubs = 1
-    while True:
+    while not classed.isEmpty():
         first = classed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("turn"))).where(F.col("place") <= hubs)
         first = first.select("key", F.col("node").alias("a"), F.col("turn").alias("hub_turn"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch"))
         first = keep(first, "hubs")
         able = (F.col("turn") > F.col("hub_turn")) & (F.col("class") != F.col("hub_class")) & may_link(F.col("hub_sketch"), F.col("sketch"), F.col("key"))
-        found = keep(linked(classed.join(first, "key").where(able).select("a", F.col("node").alias("b"))).select("a", "b"), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = connected(links)
+        pairs = classed.join(first, "key").where(able).select("a", F.col("node").alias("b"), "hub_class", "class")
+        # Classes are linked, not nodes: many links between two classes count as one.
+        links = keep(linked(pairs).select(F.col("hub_class").alias("a"), F.col("class").alias("b")).distinct(), "links")
         # A hub has met its whole bucket. The others go on among themselves, in buckets of several classes.
         members = classed.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti")
-        if labels is not None:
-            members = members.drop("class").join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        if not links.isEmpty():
+            joined = connected(links).select(F.col("node").alias("class"), F.col("class").alias("above"))
+            above = F.coalesce("above", "class").alias("class")
+            new = joined.join(labels, joined["class"] == labels["node"], "left_anti").select(F.col("class").alias("node"), F.col("above").alias("class"))
+            labels = keep(labels.join(joined, "class", "left").select("node", above).unionByName(new), "labels")
+            members = members.join(joined, "class", "left").select("key", "node", "turn", "sketch", above)
         members = keep(members, "buckets")
         several = members.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
         classed = keep(members.join(several, "key", "left_semi"), "buckets")
-        if classed.isEmpty():
-            return labels if labels is not None else classed.select("node", "class")
         hubs *= 16
+    return labels

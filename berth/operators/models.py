@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from berth.operators.nested_forest import nested_predictions
+
 
 def random_forest(label: str = "Survived", features: str = "features", **params) -> RandomForestClassifier:
     """Forest of 100 trees, depth at most 5, seed 42 (Gini, bootstrap, 32 bins by default)."""
@@ -102,17 +104,29 @@ def shared_encoding_accuracies(
     return out.agg(*hits).select(F.inline(entries))
 
 
-TRAINING_PARTS = 32
+#: Training rows in a partition: at least so many, at most so many.
+LEAST_ROWS, MOST_ROWS = 25_000, 1_000_000
+
+
+def training_parts(rows: int) -> int:
+    """How many partitions, and so tasks, ``rows`` training rows make.
+
+    Both the partitions and their number grow with the table. The number doesn't depend on
+    the cluster, so neither does the model.
+    """
+    size = min(max(LEAST_ROWS, int(25 * rows**0.5)), MOST_ROWS)
+    return max(1, -(-rows // size))
 
 
-def spread(df: DataFrame, parts: int = TRAINING_PARTS) -> DataFrame:
-    """``df`` in ``parts`` partitions by a hash of its rows, in a fixed order.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in partitions by a hash of its rows, in a fixed order.
 
     A forest draws its samples partition by partition, so the same rows give the same model
-    on any cluster. ``parts`` is also how many tasks train at once; raise it with the data.
+    however they were stored. Keep the id among the columns: once encoded, many rows differ in
+    nothing else, and equal rows share a partition.
     """
     row = F.xxhash64(*df.columns)
-    return df.repartition(parts, row).sortWithinPartitions(row)
+    return df.repartition(training_parts(df.count()), row).sortWithinPartitions(row)
 
 
 def fit_encoded(encoding: PipelineModel, classifier, encoded: DataFrame) -> PipelineModel:
@@ -141,26 +155,24 @@ def _grid_accuracies(
     fit_rows: DataFrame,
     held_rows: DataFrame,
     grid: Sequence[tuple[int, int]],
-    parallelism: int,
     label: str,
+    key: str,
 ) -> list[float | None]:
-    """Held-out accuracy of each (trees, depth) point, the encoding fitted once for all."""
+    """Held-out accuracy of each (trees, depth) point; null where no row is held out.
+
+    One forest, the largest of the grid, is fitted, and the smaller ones are read off it.
+    """
     fitted_encoding = encoding.fit(fit_rows)
-    fit_enc = spread(fitted_encoding.transform(fit_rows).select(label, "features"))
+    trees, depth = max(t for t, _ in grid), max(d for _, d in grid)
+    fit_enc = spread(fitted_encoding.transform(fit_rows).select(key, label, "features"))
     fit_enc = fit_enc.persist(StorageLevel.MEMORY_AND_DISK)
-    held_enc = fitted_encoding.transform(held_rows).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def evaluate(point: tuple[int, int]) -> float:
-        model = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_enc)
-        scored = score(PipelineModel(stages=[model]), held_enc, [label])
-        return accuracy(scored, label).first()["accuracy"]
-
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(evaluate, grid))
+        model = forest.copy({forest.numTrees: trees, forest.maxDepth: depth}).fit(fit_enc)
     finally:
         fit_enc.unpersist()
-        held_enc.unpersist()
+    held = fitted_encoding.transform(held_rows).select(label, nested_predictions(model, grid).alias("predicted"))
+    hits = [F.avg((F.col("predicted")[i] == F.col(label)).cast("double")) for i in range(len(grid))]
+    return list(held.agg(*hits).first())
 
 
 def tune_forest(
@@ -172,16 +184,17 @@ def tune_forest(
     max_depth: Sequence[int] = (3, 5, 7),
     folds: int = 5,
     seed: int = 42,
-    parallelism: int = 6,
+    parallelism: int = 2,
     label: str = "Survived",
+    key: str = "PassengerId",
     fitted_encoding: PipelineModel | None = None,
     encoded: DataFrame | None = None,
 ) -> TuningResult:
     """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
 
-    Per fold, the encoding is fitted on the other folds once (it does not depend on the
-    grid point) and both sides are encoded and cached; the grid's forests are then fitted
-    on the cached rows in parallel and scored on the held-out fold. ``mean_accuracy`` is
+    Per fold, the encoding and one forest are fitted on the other folds, and the held-out
+    fold is scored by every forest of the grid within it; ``parallelism`` folds run at once.
+    ``mean_accuracy`` is
     the mean of the per-fold accuracies; the best point (first on ties) is refitted, with
     its encoding, on all rows. A caller that already holds the encoding fitted on all rows
     (``fitted_encoding``) and the rows it encoded (``encoded``) saves that refit.
@@ -190,10 +203,14 @@ def tune_forest(
     per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
     with_fold = train.withColumn("_fold", fold_of(folds, seed, train.columns)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for k in range(folds):
+        def evaluate(k: int) -> list[float | None]:
             fit_rows = with_fold.filter(F.col("_fold") != k).drop("_fold")
             held_rows = with_fold.filter(F.col("_fold") == k).drop("_fold")
-            scores = _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, parallelism, label)
+            return _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, label, key)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            per_fold = list(pool.map(evaluate, range(folds)))
+        for scores in per_fold:
             for point, acc in zip(grid, scores):
                 if acc is not None:  # an empty fold measures nothing
                     per_point[point].append(acc)

@@ -16,7 +16,8 @@ from berth.sources.tables import LABELLED_SCHEMA
 # Reading options that match how ``write_csv`` writes: inner quotes doubled, null as an
 # unquoted empty field and '' as a quoted one. Spark's reader would also turn the quoted
 # empty field into null unless its null marker is a character that never occurs in text.
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000"}
+# A record may span lines, as a text with a line break does.
+CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 
 
 def _csv_folder(spark: SparkSession, tables_dir: str) -> str:

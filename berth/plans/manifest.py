@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +22,11 @@ from berth.sources import (
     manifest_changes,
     manifest_lines,
     materialize,
+    new_version,
     publish,
+    read_output,
     run_dir,
+    write_table,
 )
 from berth.sources.manifest_csv import accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABELLED_COLUMNS
@@ -37,15 +39,18 @@ AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 def ingest_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse every manifest line once and write the passenger table and the quarantine.
 
-    The parsed lines are kept for this run, so that both tables come from one parse.
+    Both are folders of one written table, so neither is parsed or filtered again.
     """
     if out_dir is None:
         out_dir = job_dir(spark, "manifest_ingest", tables_dir)
-    parsed = parse_manifest_lines(manifest_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return publish(accepted_rows(parsed), f"{out_dir}/passengers"), publish(rejected_lines(parsed), f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = parse_manifest_lines(manifest_lines(spark, tables_dir))
+    rejected = F.col("reason").isNotNull()
+    version = new_version(f"{out_dir}/manifest")
+    # An accepted line's text is in its columns.
+    outcome = parsed.withColumns({"line": F.when(rejected, F.col("line")), "rejected": rejected})
+    write_table(outcome, version, ["rejected"])
+    passengers = read_output(spark, f"{version}/rejected=false", accepted_rows(parsed).schema)
+    return passengers, read_output(spark, f"{version}/rejected=true", rejected_lines(parsed).schema)
 
 
 def manifest_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

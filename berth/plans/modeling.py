@@ -9,6 +9,7 @@ prediction per unlabelled passenger. Training accuracy favours over-fitted model
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from berth.functions import strip_space
 from berth.operators import encode, models
+from berth.plans.manifest import ingest_manifest
 from berth.plans.passengers import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
     FeatureTables,
     build_feature_tables,
     engineer_features,
+    feature_tables,
 )
 from berth.sources import (
     job_dir,
@@ -126,7 +129,7 @@ def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) ->
     The three fixed candidates share one fitted encoding and one cached encoded table.
     """
     encoding = _model_input().fit(train)
-    encoded = models.spread(encoding.transform(train).select(LABEL, "features"))
+    encoded = models.spread(encoding.transform(train).select(ID, LABEL, "features"))
     encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {
@@ -216,16 +219,16 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_board(candidates, tables.train)
 
 
-def fitted_selection(spark: SparkSession, tables: FeatureTables) -> tuple[DataFrame, DataFrame, PipelineModel]:
+def fitted_selection(spark: SparkSession, tables: FeatureTables, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """Fit the candidates, pick the kept one, and score the unlabelled table with it.
 
-    Returns (predictions, leaderboard, kept model).
+    Returns (predictions, leaderboard, kept model). Predictions have ``keys`` too.
     """
     candidates = fit_candidates(spark, tables.train)
     board = candidate_board(candidates, tables.train).cache()
     chosen = candidates.fitted[selected_name(board)]
-    scored = models.score(chosen, tables.test, [ID])
-    return scored.select(ID, F.col("prediction").cast("int").alias(LABEL)), board, chosen
+    scored = models.score(chosen, tables.test, [*keys, ID])
+    return scored.select(*keys, ID, F.col("prediction").cast("int").alias(LABEL)), board, chosen
 
 
 def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,23 +239,54 @@ def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 PREDICTION_SCHEMA = "PassengerId bigint, Survived int"
 
 
-def train_and_predict(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """The whole job: features, four candidates, selection, and predictions written as CSV.
+def predict_passengers(train: DataFrame, test: DataFrame, out_dir: str, output_path: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """The whole job on two passenger tables: features, four candidates, selection, predictions.
 
-    Without ``output_path`` the CSV (with a header) is a new version in the job's folder; a
-    given path is replaced whole. The fitted model and the leaderboard are saved too. Returns the predictions as written.
+    ``test`` has no label, or only nulls. The fitted model, the leaderboard and the
+    predictions with ``keys``, columns of ``test`` that tell its rows apart, are saved in
+    ``out_dir``. PassengerId and prediction are also written as CSV with a header to
+    ``output_path``, which is replaced whole; by default that is a new version in ``out_dir``.
+    Returns the predictions as saved, one for each row of ``test``.
     """
-    out_dir = job_dir(spark, "train_and_predict", tables_dir)
-    if output_path is None:
-        output_path = new_version(f"{out_dir}/predictions")
-    tables = _tables(spark, tables_dir)
-    predictions, board, chosen = fitted_selection(spark, tables)
+    spark = train.sparkSession
+    predictions, board, chosen = fitted_selection(spark, feature_tables(train, test, keys=keys), keys)
     publish(board, f"{out_dir}/leaderboard")
     chosen.write().overwrite().save(f"{out_dir}/model")
-    write_csv(predictions, output_path)
+    saved = publish(predictions, f"{out_dir}/scored")
+    write_csv(saved.select(ID, LABEL), output_path or new_version(f"{out_dir}/predictions"))
+    return saved
+
+
+def train_and_predict(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """``predict_passengers`` for the labelled and unlabelled table of a folder; returns the CSV as written."""
+    out_dir = job_dir(spark, "train_and_predict", tables_dir)
+    output_path = output_path or new_version(f"{out_dir}/predictions")
+    predict_passengers(labelled_passengers(spark, tables_dir), unlabelled_passengers(spark, tables_dir), out_dir, output_path)
     return read_csv(spark, output_path, schema=_schema(spark, PREDICTION_SCHEMA))
 
 
+LINE_KEYS = ["file_id", "line_no"]
+
+
+def csv_to_predictions(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """From manifest files to predictions: one for each valid line of a file without labels.
+
+    Lines are parsed and validated as in ``manifest_csv_ingest``; rejected ones go to its
+    quarantine. Files whose header names Survived are what the models learn from. Without
+    lines to predict the result is empty; without lines to learn from there is an error.
+    """
+    out_dir = job_dir(spark, "csv_to_predictions", tables_dir)
+    passengers, _ = ingest_manifest(spark, tables_dir, out_dir)
+    train, test = passengers.where(F.col(LABEL).isNotNull()), passengers.where(F.col(LABEL).isNull())
+    if test.isEmpty():
+        nothing = test.select(*LINE_KEYS, ID, LABEL)
+        write_csv(nothing.select(ID, LABEL), output_path or new_version(f"{out_dir}/predictions"))
+        return nothing
+    if train.isEmpty():
+        raise ValueError("no valid line of a labelled manifest file to learn from")
+    return predict_passengers(train, test, out_dir, output_path, LINE_KEYS)
+
+
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 

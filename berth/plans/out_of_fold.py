@@ -31,8 +31,8 @@ def _scored_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = {"raw_class": F.col("Pclass"), "raw_sex": F.col("Sex"), "raw_family": family_size(), "raw_port": F.col("Embarked")}
     kept = raw.withColumns({name: value.cast("string") for name, value in groups.items()})
     kept = kept.withColumn("fold", models.fold_of(FOLDS, SEED, [ID]))
-    inputs = [LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
-    table = materialize(engineer_features(kept).select(ID, "fold", *inputs, *groups), f"{work}/inputs")
+    inputs = [ID, LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    table = materialize(engineer_features(kept).select("fold", *inputs, *groups), f"{work}/inputs")
     scored = []
     for fold in range(FOLDS):
         forest = model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, models.random_forest(), fill_missing=MODEL_FILLED)

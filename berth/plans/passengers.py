@@ -9,6 +9,7 @@ statistics.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,10 +122,10 @@ def engineer_features(df: DataFrame, fills: FillValues | None = None) -> DataFra
     return out.withColumns({"Surname": surname(), "CabinLetter": cabin_letter()})
 
 
-def _with_label(df: DataFrame) -> DataFrame:
+def _with_label(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     if "Survived" in df.columns:
         return df
-    return df.withColumn("Survived", F.lit(None).cast("int")).select(*LABELLED_COLUMNS)
+    return df.withColumn("Survived", F.lit(None).cast("int")).select(*keys, *LABELLED_COLUMNS)
 
 
 def feature_columns() -> list[str]:
@@ -139,28 +140,32 @@ class FeatureTables:
     test_fills: FillValues
 
 
-def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> FeatureTables:
-    """Engineer both passenger tables, each from its own statistics.
+def feature_tables(train_raw: DataFrame, test_raw: DataFrame, out_dir: str | None = None, keys: Sequence[str] = ()) -> FeatureTables:
+    """Engineer a labelled and an unlabelled passenger table, each from its own statistics.
 
     The fill values are computed once per table and frozen into the plan as literals, so
     the engineered tables are a deterministic projection of the raw ones: every consumer
     (and every recomputation after a lost executor) sees the same values without a copy of
     the tables being written. With ``out_dir`` both feature tables are also published
-    there (as a new version) and the returned tables read the published files.
+    there (as a new version) and the returned tables read the published files. ``keys`` are
+    further columns of the unlabelled table to carry along.
     """
-    train_raw = labelled_passengers(spark, tables_dir)
-    test_raw = unlabelled_passengers(spark, tables_dir)
     train_fills = fill_values(train_raw)
     test_fills = fill_values(test_raw)
     train = engineer_features(train_raw, train_fills).withColumn("table_name", F.lit("train"))
-    test = engineer_features(_with_label(test_raw), test_fills).withColumn("table_name", F.lit("test"))
-    train, test = train.select(*feature_columns()), test.select(*feature_columns())
+    test = engineer_features(_with_label(test_raw, keys), test_fills).withColumn("table_name", F.lit("test"))
+    train, test = train.select(*feature_columns()), test.select(*keys, *feature_columns())
     if out_dir is not None:
         train = publish(train, f"{out_dir}/train")
         test = publish(test, f"{out_dir}/test")
     return FeatureTables(train, test, train_fills, test_fills)
 
 
+def build_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> FeatureTables:
+    """``feature_tables`` of the passenger tables in a folder."""
+    return feature_tables(labelled_passengers(spark, tables_dir), unlabelled_passengers(spark, tables_dir), out_dir)
+
+
 def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both engineered passenger tables, stacked with ``table_name`` 'train' or 'test'.
 

@@ -163,3 +163,30 @@ def test_feature_importance_covers_every_slot(spark):
     names = {r["feature"] for r in rows}
     assert {"Pclass", "Age", "Fare", "FamilySize", "IsAlone"} <= names
     assert any(n.startswith("Sex=") for n in names)
+
+
+def test_nested_forest_equals_the_fitted_one_and_agrees_with_smaller_ones(spark, split_tables):
+    from berth.operators.nested_forest import nested_predictions
+
+    fit, test = split_tables
+    encoding = encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, modeling.MODEL_FILLED).fit(fit)
+    fit_rows = models.spread(encoding.transform(fit).select("PassengerId", "Survived", "features")).cache()
+    held = encoding.transform(test).select("Survived", "features").cache()
+    grid = [(20, 3), (40, 3), (20, 6), (40, 6)]
+    large = models.random_forest(numTrees=40, maxDepth=6).fit(fit_rows)
+    scored = large.transform(held).select("Survived", F.col("prediction").cast("int").alias("own"), nested_predictions(large, grid).alias("all"))
+    assert scored.where(F.col("own") != F.col("all")[3]).count() == 0
+    nested = scored.agg(*[F.avg((F.col("all")[i] == F.col("Survived")).cast("double")) for i in range(4)]).first()
+
+    def separate(trees, depth, seed):
+        model = models.random_forest(numTrees=trees, maxDepth=depth, seed=seed).fit(fit_rows)
+        return model.transform(held).select(F.avg((F.col("prediction") == F.col("Survived")).cast("double"))).first()[0]
+
+    for place, (trees, depth) in enumerate(grid[:3]):
+        others = [separate(trees, depth, seed) for seed in (1, 2, 3, 4)]
+        spread = max(others) - min(others)
+        assert min(others) - spread - 0.002 <= nested[place] <= max(others) + spread + 0.002
+
+
+def test_training_parts_follow_the_rows():
+    assert [models.training_parts(rows) for rows in (0, 1, 25_000, 180_000, 10**9, 10**12)] == [1, 1, 1, 8, 1265, 10**6]

@@ -27,6 +27,8 @@ from berth.llm.support import GOLDEN, mix, shingle_hashes
 BITS = 128
 TERM_WORDS = 2
 TERMS_AT_ONCE = 16_384
+#: Bits of a table's key, at most.
+KEY_BITS = 48
 
 
 def simhash(text: str | None) -> str:
@@ -96,7 +98,8 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 10, blocks: int = 1
         bits = F.lit(0).cast("long")
         for _, (block, width) in chosen:
             bits = F.shiftleft(bits, width).bitwiseOR(block)
-        tables.append(F.struct(F.lit(sum(1 << number for number, _ in chosen)).alias("table"), bits.alias("bits")))
+        # One number holds the table, named by its blocks, and their bits.
+        tables.append(bits.bitwiseOR(F.lit(sum(1 << number for number, _ in chosen) << KEY_BITS)))
     members = crowded(distinct.select("node", F.explode(F.array(*tables)).alias("key")))
 
     def may_link(one, other, key):
@@ -108,7 +111,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 10, blocks: int = 1
         for _ in range(exact):
             lowest = left.bitwiseAND(-left)
             first, left = first + lowest, left - lowest
-        return (_different(some, others) <= reach) & (first == key["table"])
+        return (_different(some, others) <= reach) & (first == F.shiftright(key, KEY_BITS))
 
     classes = link_classes(members, distinct.select("node", F.array(*_parts("fingerprint")).alias("sketch")), may_link)
     return classes.select(F.lower(F.hex("node")).alias("fingerprint"), F.lower(F.hex("class")).alias("class"))

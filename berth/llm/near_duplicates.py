@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.llm.classes import crowded, equal_places, link_classes
-from berth.llm.support import GOLDEN, keep, mix, shingle_hashes, table
+from berth.llm.support import GOLDEN, keep, mix, shingle_hashes, table, unused
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -164,6 +164,7 @@ def without_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD)
     classed = duplicate_classes(documents, threshold)
     best = classed.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("best"))
     chosen = keep(best.select("best.doc_id", "best.node"), "chosen")
-    keyed = documents.withColumn("_node", text_key())
-    same = keyed["_node"].eqNullSafe(chosen["node"]) & keyed["doc_id"].eqNullSafe(chosen["doc_id"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_node"]).drop("_node")
+    node = unused(documents, "_node")
+    keyed = documents.withColumn(node, text_key())
+    same = keyed[node].eqNullSafe(chosen["node"]) & keyed["doc_id"].eqNullSafe(chosen["doc_id"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", node]).drop(node)

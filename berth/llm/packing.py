@@ -7,7 +7,7 @@ into the fullest sequence that still has room.
 
 Lower bounds from dual feasible functions certify the result: a partition that uses as few
 sequences as its bound is done. The others give up the pieces of their unfilled sequences,
-exchange them, and pack again, until all are certified or an exchange no longer helps.
+exchange them, and pack again, until all are certified or the allowed exchanges are used up.
 
 Odd input: a null text counts as empty, and an empty document is its end id alone. Repeated
 rows are packed each on their own. Extra columns are not read.
@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -82,9 +83,12 @@ def pieces(text, tokenizer_path: str, sequence: int = SEQUENCE):
     end = np.asarray([END_OF_TEXT], "<u4").tobytes()
 
     @F.pandas_udf("array<struct<length: long, ids_crc32: long>>")
-    def tokenized(texts: pd.Series) -> pd.Series:
+    def tokenized(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(tokenizer_path)
-        return texts.map(lambda text: cut(tokenizer.encode(text or "") + end, sequence))
+        for texts in batches:
+            yield texts.map(lambda text: cut(tokenizer.encode(text or "") + end, sequence))
+        # The worker process outlives the task; later jobs in it need the room.
+        tokenizer.words.clear()
 
     return tokenized(text)
 

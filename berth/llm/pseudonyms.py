@@ -10,16 +10,21 @@ be restored.
 All of it is column expressions. A number is a pair (a, b) below (m, n). Every round adds a
 keyed hash of the one half to the other.
 
+Without a key of the caller's, each run draws a random one and forgets it: its pseudonyms link
+equal values within the run, and nobody can restore them.
+
 Odd input: a null text stays null. Numbers that fail their check (card digits, parts of a
 network address over 255, days that no month has) are left as they are.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm.support import table
+from berth.llm.support import table, unused
 
 ROUNDS = 10
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
@@ -154,18 +159,23 @@ def pseudonym(found: Column, key: str, restore: bool = False) -> Column:
 def pseudonymized(documents: DataFrame, key: str, restore: bool = False) -> DataFrame:
     """``documents`` with ``text`` rewritten, and the number of changed places as ``replaced``.
 
-    With ``restore``, numbers and dates get back the values that the same key replaced.
+    With ``restore``, numbers and dates get back the values that the same key replaced. A
+    column ``replaced`` of the given table stays as it is; the number is then ``_replaced``.
+    """
+    text, finds, new, replaced = F.col("text"), *(unused(documents, name) for name in ("_finds", "_new", "replaced"))
+    found = F.when(text.rlike(HINT), F.regexp_extract_all("text", F.lit(FOUND), F.lit(0)))
+    parts = documents.withColumn(finds, found)
+    parts = parts.withColumn(new, F.when(F.size(finds) > 0, F.transform(finds, lambda one: pseudonym(one, key, restore))))
+    joined = F.array_join(F.flatten(F.transform(F.arrays_zip(F.split("text", FOUND).alias("kept"), F.col(new).alias("new")), lambda p: F.array(p["kept"], F.coalesce(p["new"], F.lit(""))))), "")
+    changed = F.aggregate(F.zip_with(finds, new, lambda old, now: (old != now).cast("int")), F.lit(0), lambda s, x: s + x)
+    rewritten = F.when(F.col(new).isNotNull(), joined).otherwise(text)
+    return parts.withColumn(replaced, F.coalesce(changed, F.lit(0))).withColumn("text", rewritten).drop(finds, new)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms, and how many places were replaced.
+
+    Pass a secret ``key`` to link values across runs or to restore them later.
     """
-    text = F.col("text")
-    finds = F.when(text.rlike(HINT), F.regexp_extract_all("text", F.lit(FOUND), F.lit(0)))
-    parts = documents.select("*", finds.alias("_finds"))
-    parts = parts.withColumn("_new", F.when(F.size("_finds") > 0, F.transform("_finds", lambda found: pseudonym(found, key, restore))))
-    joined = F.array_join(F.flatten(F.transform(F.arrays_zip(F.split("text", FOUND).alias("kept"), F.col("_new").alias("new")), lambda p: F.array(p["kept"], F.coalesce(p["new"], F.lit(""))))), "")
-    changed = F.aggregate(F.zip_with("_finds", "_new", lambda old, new: (old != new).cast("int")), F.lit(0), lambda s, x: s + x)
-    rewritten = F.when(F.col("_new").isNotNull(), joined).otherwise(text)
-    return parts.withColumn("replaced", F.coalesce(changed, F.lit(0))).withColumn("text", rewritten).drop("_finds", "_new")
-
-
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
-    """Every document's text with pseudonyms, and how many places were replaced."""
-    return pseudonymized(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonymized(documents, key or secrets.token_hex(32))

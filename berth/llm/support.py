@@ -29,6 +29,14 @@ def keep(df: DataFrame, step: str) -> DataFrame:
     return materialize(df, path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores before it if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 class Memory(dict):
     """A function's results by argument, forgotten all at once when ``size`` are held.
 

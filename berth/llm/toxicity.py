@@ -2,11 +2,12 @@
 
 Words that mark toxic documents form a trie. A Levenshtein automaton walks it together with
 each word of a text, so misspelled terms are found too. Every find is weighed by the words
-around it: inside quotation marks or after a verb of saying it counts as quoted, next to an
-address such as "you" as direct. A logistic regression over these counts gives the score.
+around it: anywhere inside quotation marks or near a verb of saying it counts as quoted, next
+to an address such as "you" as direct. A logistic regression over these counts gives the score.
 
 The lexicon and the regression are fitted on a sample of labelled documents, bounded by
-``per_label``; every text is scored whole.
+``per_label``; every text is scored whole. A word enters the lexicon by a significance test,
+however few texts hold it, and the lexicon has no size limit of its own.
 
 Odd input: a null, empty or wordless text has no find and gets the score of a text without
 any. Without toxic examples no text scores above 0.5. Conflicting labels of one document
@@ -16,6 +17,7 @@ are each an example.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -30,7 +32,10 @@ from berth.llm.support import Memory, keep, table
 WORD = re.compile(r"[^\W_]+")
 SAYING = frozenset("said says wrote called quote quoted word term dit dijo sagte schrieb".split())
 ADDRESS = frozenset("you your youre u du dich ihr tu vous toi te usted".split())
-OPEN_QUOTES, CLOSE_QUOTES = "\"'“„«‘", "\"'”“»’"
+#: A quotation ends in its own line; a single mark inside a word is an apostrophe.
+QUOTATION = re.compile(
+    r"""\"[^"\n]*+"|“[^“”\n]*+”|„[^“”\n]*+[“”]|«[^«»\n]*+»|(?<!\w)['‘](?:[^'’\n]|(?<=\w)['’](?=\w))*+['’](?!\w)"""
+)
 WINDOW = 4
 FEATURES = 4
 
@@ -120,13 +125,14 @@ class ToxicityModel:
         found = {word for word in set(words) if self.find[word]}
         if not found:
             return counts
-        places = [match.span() for match in WORD.finditer(text)]
+        starts = [match.start() for match in WORD.finditer(text)]
+        quotations = [match.span() for match in QUOTATION.finditer(text)]
         for i, word in enumerate(words):
             if word in found:
-                start, end = places[i]
                 around = words[max(0, i - WINDOW) : i + WINDOW + 1]
-                marked = text[start - 1 : start] in OPEN_QUOTES and text[end : end + 1] in CLOSE_QUOTES if 0 < start and end < len(text) else False
-                if marked or not SAYING.isdisjoint(around[: min(i, WINDOW)]):
+                before = bisect_right(quotations, (starts[i], 0)) - 1
+                marked = before >= 0 and starts[i] < quotations[before][1]
+                if marked or not SAYING.isdisjoint(around):
                     counts[2] += 1
                 else:
                     counts[1 if self.find[word][1] else 0] += 1
@@ -146,25 +152,42 @@ def sample_labels(labels: DataFrame, per_label: int) -> DataFrame:
     return labels.where(draw < share).distinct()
 
 
-def _distinct_words(text):
-    @F.pandas_udf("array<string>")
-    def words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted(set(WORD.findall(text.lower()))))
+def _passages(text):
+    """Each distinct word of the text column, with the words around its first occurrence."""
+
+    def found(text: str) -> list[dict[str, str]]:
+        words = WORD.findall(text.lower())
+        first = {word: i for i, word in reversed(list(enumerate(words)))}
+        return [{"word": word, "passage": " ".join(words[max(0, i - WINDOW) : i + WINDOW + 1])} for word, i in first.items()]
+
+    @F.pandas_udf("array<struct<word: string, passage: string>>")
+    def passages(texts: pd.Series) -> pd.Series:
+        return texts.map(found)
+
+    return passages(text)
 
-    return words(text)
 
+def learn_terms(examples: DataFrame, least_texts: int = 5, least_odds: float = 20.0, least_evidence: float = 25.0) -> list[str]:
+    """Words far likelier in toxic than in other texts, and not by chance.
 
-def learn_terms(examples: DataFrame, most: int = 1000, least_texts: int = 5, least_odds: float = 20.0) -> list[str]:
-    """Words far likelier in toxic than in other texts, the commonest first."""
+    The evidence is the likelihood ratio statistic of the word's counts against one rate for
+    all texts; 25 leaves less than one chance find in a million words. Texts that share the
+    passage around a word count once for it, so copies of one text prove nothing.
+    """
     toxic = F.sum("toxic")
     totals = examples.agg(toxic, F.count("*")).first()
     positive, negative = totals[0] or 0, (totals[1] or 0) - (totals[0] or 0)
-    words = examples.select("toxic", F.explode(_distinct_words("text")).alias("word")).where(F.length("word") >= 3)
-    counts = words.groupBy("word").agg(toxic.alias("t"), (F.count("*") - toxic).alias("c"))
+    words = examples.select("toxic", F.explode(_passages("text")).alias("found")).select("toxic", "found.*").where(F.length("word") >= 3)
+    counts = words.distinct().groupBy("word").agg(toxic.alias("t"), (F.count("*") - toxic).alias("c"))
     odds = (F.col("t") / max(positive, 1)) / ((F.col("c") + 0.5) / max(negative, 1))
-    support = max(least_texts, positive // 50)
-    marked = counts.where((F.col("t") >= support) & (odds >= least_odds)).orderBy(F.desc("t"), "word").limit(most)
-    return [row["word"] for row in marked.collect()]
+
+    def surprise(count, texts: int):
+        expected = (F.col("t") + F.col("c")) * (max(texts, 1) / max(positive + negative, 1))
+        return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
+
+    evidence = surprise(F.col("t"), positive) + surprise(F.col("c"), negative)
+    marked = counts.where((F.col("t") >= least_texts) & (odds >= least_odds) & (evidence >= least_evidence))
+    return sorted(row["word"] for row in marked.select("word").collect())
 
 
 def _misspelled(text, terms: list[str]):

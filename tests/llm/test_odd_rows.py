@@ -81,3 +81,17 @@ def test_unlabelled_corpus_is_kept(spark):
     texts = [(1, PROSE, None), (2, "le chat noir", None), (3, "123", None), (4, None, None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.identify_languages(spark, docs, "").collect())) == texts[:2]
+
+
+def test_clashing_columns_stay(spark):
+    """The tables have columns of the names that the operators use themselves."""
+    docs = spark.createDataFrame([(1, "call 555-123-4567", "r", "n", "f", "x")], "doc_id long, text string, replaced string, _new string, _finds string, _node string")
+    changed = pseudonyms.pseudonymized(docs, "a key").first()
+    assert (changed["replaced"], changed["_new"], changed["_finds"], changed["_replaced"]) == ("r", "n", "f", 1)
+    assert near_duplicates.without_near_duplicates(docs).collect() == docs.collect()
+
+
+def test_runs_without_a_key_differ(spark, tmp_path):
+    spark.createDataFrame([(1, "call 555-123-4567"), (2, "or 555-123-4567")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    one, other = ([row["text"][-12:] for row in pseudonyms.pseudonymous_documents(spark, str(tmp_path)).collect()] for _ in range(2))
+    assert len(set(one)) == len(set(other)) == 1 and one != other

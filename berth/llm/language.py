@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm.support import mix, table
+from berth.llm.support import mix, release_held, table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -87,6 +87,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def _bucket_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For one partition: in how many texts each bucket occurs."""
+    release_held()
     totals = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for text in batch["text"]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm.support import Memory, keep, table
+from berth.llm.support import HELD, Memory, keep, table
 
 SEQUENCE = 4096
 END_OF_TEXT = 1
@@ -48,7 +48,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = Memory(self._encode_word, 700_000)
+        self.words = HELD["token ids"] = Memory(self._encode_word, 700_000)
 
     def _encode(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -54,6 +54,16 @@ class Memory(dict):
         return value
 
 
+#: Memories that tasks leave to the next ones in the same worker process, by name.
+HELD: dict[str, Memory] = {}
+
+
+def release_held() -> None:
+    """Give back what an earlier job's tasks left in this worker process."""
+    for memory in HELD.values():
+        memory.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finalizer of the splitmix64 generator)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -25,13 +25,13 @@ from pyspark.sql import types as T
 
 from berth.functions import rate_pct
 from berth.operators import models
-from berth.operators.changes import apply_latest, is_valid_change, latest_changes
+from berth.operators.changes import is_valid_change, latest_changes
 from berth.operators.impute import ModeValue
 from berth.operators.profile import missing_counts, profile_from_counts
 from berth.plans import modeling
 from berth.plans.manifest import IMAGE_COLUMNS
 from berth.plans.passengers import FillValues, build_feature_tables, engineer_features
-from berth.sources import current_version, job_dir, labelled_passengers, publish, read_output, write_table
+from berth.sources import current_version, job_dir, labelled_passengers, materialize, publish, read_output, read_table, write_table
 from berth.sources.manifest_csv import PARSED_SCHEMA, accepted_rows, parse_manifest_lines, rejected_lines
 from berth.sources.tables import ID, LABEL, LABELLED_COLUMNS, SCHEMAS
 from berth.streaming.sources import run_available, stream_table
@@ -93,9 +93,11 @@ LATE_CHANGE_DELAY = "24 hours"
 
 def streaming_changes_by_hour(spark: SparkSession, tables_dir: str, delay: str = LATE_CHANGE_DELAY) -> DataFrame:
     """Valid changes per hour of event time; changes later than ``delay`` behind the newest
-    event seen are dropped, and an hour is published once the watermark has passed it.
+    event seen are dropped, and an hour is ``final`` once the watermark has passed it.
 
-    Repeated deliveries of a change count once (deduplicated within the watermark).
+    Repeated deliveries of a change count once (deduplicated within the watermark). The hours
+    after the last final one are still open: they are counted afresh from the changes since
+    then, a part of the feed that ``delay`` bounds.
     """
     work = job_dir(spark, "streaming_changes_by_hour", tables_dir)
     changes = (
@@ -110,7 +112,16 @@ def streaming_changes_by_hour(spark: SparkSession, tables_dir: str, delay: str =
     )
     writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/hourly")
     run_available(writer, f"{work}/checkpoint")
-    return read_output(spark, f"{work}/hourly", out.schema).orderBy("hour_start")
+    final = read_output(spark, f"{work}/hourly", out.schema)
+    since = final.agg(F.max("hour_end")).first()[0]
+    recent = read_table(spark, tables_dir, "manifest_changes").filter(is_valid_change())
+    if since is not None:
+        recent = recent.where(F.col("changed_at") >= F.lit(since))
+    hour = F.window("changed_at", "1 hour")
+    counted = recent.dropDuplicates(["change_id"]).groupBy(hour.alias("window")).agg(F.count(F.lit(1)).alias("changes"))
+    still_open = counted.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "changes")
+    both = final.withColumn("final", F.lit(True)).unionByName(still_open.withColumn("final", F.lit(False)))
+    return both.orderBy("hour_start")
 
 
 # --- per-batch outputs -------------------------------------------------------------------------
@@ -148,35 +159,102 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_lines(read_output(spark, f"{work}/parsed", _PARSED_BATCHES).where("outcome = 'quarantine'"))
 
 
-def current_passengers(spark: SparkSession, tables_dir: str, change_log: str) -> DataFrame:
-    """The labelled table with every change in the per-batch change log applied.
+# A stored passenger row: from the labelled table (no change id), or its latest change.
+_IMAGE = [field for field in SCHEMAS["manifest_changes"].fields if field.name in IMAGE_COLUMNS]
+_STORED = T.StructType(
+    [
+        T.StructField(ID, T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("change_id", T.LongType()),
+        *_IMAGE,
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+ROWS_PER_BUCKET = 1_000_000
+
 
-    The log holds, per batch, the latest change of each passenger in that batch; the
-    latest over all batches wins, so late or replayed batches cannot undo newer changes.
+class PassengerStore:
+    """A passenger table in buckets by id, of which a batch rewrites only those it touches.
+
+    Every batch writes a folder with the touched buckets and then a small index: for each
+    bucket, the batch that wrote it last. Batch ``n`` starts from the index of batch ``n - 1``,
+    so replaying it after a failure gives the same files. A passenger's latest change is
+    stored with its time and id, deletes included; an older change that arrives later
+    therefore has no effect.
     """
-    empty_log = latest_changes(spark.createDataFrame([], SCHEMAS["manifest_changes"]), ID, IMAGE_COLUMNS)
-    log = read_output(spark, change_log, empty_log.schema)
-    latest = latest_changes(log, ID, IMAGE_COLUMNS)
-    return apply_latest(labelled_passengers(spark, tables_dir), latest, ID, LABELLED_COLUMNS)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _index(self, batch_id: int) -> list[int]:
+        """For each bucket, the batch whose folder holds it; empty if that batch left none."""
+        rows = read_output(self.spark, _batch_path(f"{self.path}/index", batch_id), "bucket int, written_by int")
+        return [row["written_by"] for row in rows.orderBy("bucket").collect()]
+
+    def _write(self, rows: DataFrame, batch_id: int, index: list[int]) -> None:
+        write_table(rows.hint("rebalance", "bucket"), _batch_path(f"{self.path}/rows", batch_id), partition_by=["bucket"])
+        entries = self.spark.createDataFrame(list(enumerate(index)), "bucket int, written_by int")
+        write_table(entries.coalesce(1), _batch_path(f"{self.path}/index", batch_id))
+
+    def _read(self, index: list[int], buckets: list[int]) -> DataFrame:
+        rows = self.spark.createDataFrame([], _STORED)
+        for batch_id in sorted({index[bucket] for bucket in buckets}):
+            own = [bucket for bucket in buckets if index[bucket] == batch_id]
+            written = read_output(self.spark, _batch_path(f"{self.path}/rows", batch_id), _STORED)
+            rows = rows.unionByName(written.where(F.col("bucket").isin(own)))
+        return rows
+
+    def start(self, labelled: DataFrame) -> None:
+        """Store the labelled table as it is before the first batch, unless that was done."""
+        if self._index(-1):
+            return
+        buckets = 8 + labelled.count() // ROWS_PER_BUCKET
+        none = [F.lit(None).cast(_STORED[name].dataType).alias(name) for name in ("op", "changed_at", "change_id")]
+        self._write(labelled.select(*LABELLED_COLUMNS, *none, self._bucket(buckets)).select(_STORED.names), -1, [-1] * buckets)
+
+    @staticmethod
+    def _bucket(buckets: int):
+        return F.pmod(F.xxhash64(ID), F.lit(buckets)).cast("int").alias("bucket")
+
+    def upsert(self, latest: DataFrame, batch_id: int) -> None:
+        """Apply a batch's latest change of each passenger."""
+        index = self._index(batch_id - 1)
+        latest = latest.select("*", self._bucket(len(index)))
+        touched = sorted(row["bucket"] for row in latest.select("bucket").distinct().collect())
+        stored = self._read(index, touched)
+        unchanged = stored.where("change_id IS NULL").join(latest.select(ID), ID, "left_anti")
+        changed = latest_changes(stored.where("change_id IS NOT NULL").unionByName(latest), ID, IMAGE_COLUMNS)
+        rows = unchanged.select(_STORED.names).unionByName(changed.select("*", self._bucket(len(index))))
+        self._write(rows, batch_id, [batch_id if bucket in touched else last for bucket, last in enumerate(index)])
+
+    def current(self, batch_id: int) -> DataFrame:
+        """The passengers after a batch (-1: before the first)."""
+        index = self._index(batch_id)
+        return self._read(index, list(range(len(index)))).where("op IS NULL OR op != 'delete'").select(*LABELLED_COLUMNS)
+
+    def last_batch(self) -> int:
+        written = read_output(self.spark, f"{self.path}/index", "bucket int, written_by int, batch_id int")
+        return written.agg(F.max("batch_id")).first()[0]
 
 
 def streaming_manifest_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the labelled table current from the change feed read as a stream.
 
-    Each batch sets invalid changes aside and appends its per-passenger latest changes to
-    a change log; the current table is the labelled table merged with that log (merge on
-    read), written once the available changes are processed.
+    Each batch sets invalid changes aside and merges its per-passenger latest changes into
+    the stored table, which is therefore current after every batch.
     """
     work = job_dir(spark, "streaming_manifest_upsert", tables_dir)
+    store = PassengerStore(spark, f"{work}/passengers")
+    store.start(labelled_passengers(spark, tables_dir))
     changes = stream_table(spark, tables_dir, "manifest_changes", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.filter(~is_valid_change()), _batch_path(f"{work}/invalid_changes", batch_id))
-        write_table(latest_changes(batch, ID, IMAGE_COLUMNS), _batch_path(f"{work}/change_log", batch_id))
+        store.upsert(materialize(latest_changes(batch, ID, IMAGE_COLUMNS), _batch_path(f"{work}/latest_changes", batch_id)), batch_id)
 
     run_available(changes.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    current = current_passengers(spark, tables_dir, f"{work}/change_log")
-    return publish(current, f"{work}/current")
+    return store.current(store.last_batch())
 
 
 # --- scoring --------------------------------------------------------------------------------

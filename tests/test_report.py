@@ -43,7 +43,7 @@ def test_report_agrees_with_single_queries(spark):
         assert by_class[(key, "rate_pct")] == r["rate_pct"]
 
 
-def test_hourly_stream_equals_batch_count_of_closed_hours(spark):
+def test_hourly_stream_equals_batch_count(spark):
     tables = tempfile.mkdtemp(prefix="berth-hourly-")
     source = os.path.join(data_root(), "sf0.01")
     pq.write_table(
@@ -59,7 +59,6 @@ def test_hourly_stream_equals_batch_count_of_closed_hours(spark):
         .dropDuplicates(["change_id"])
         .groupBy(F.window("changed_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("changes"))
-        .filter(F.col("window.end") <= F.lit(watermark))
-        .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "changes")
+        .select("window.start", "window.end", "changes", F.col("window.end") <= F.lit(watermark))
     )
     assert_same_rows(streamed, expected.collect())

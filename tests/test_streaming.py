@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from berth.operators.changes import latest_changes
 from berth.operators.profile import column_profile
 from berth.plans import manifest
-from berth.sources import job_dir, unlabelled_passengers
+from berth.sources import job_dir, labelled_passengers, unlabelled_passengers
 from berth.streaming import jobs
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
@@ -60,6 +61,25 @@ def test_upsert_stream_resumes_to_batch_result(spark, tables):
     assert_same_rows(rerun, expected)
 
 
+def test_passengers_are_current_after_every_batch(spark, tables):
+    """Late and repeated changes over several batches, each applied a second time as after a failure."""
+    source = os.path.join(data_root(), "sf0.001")
+    changes = pq.read_table(os.path.join(source, "manifest_changes.parquet"))
+    pq.write_table(pq.read_table(os.path.join(source, "passenger_train.parquet")), os.path.join(tables, "passenger_train.parquet"))
+    store = jobs.PassengerStore(spark, os.path.join(tables, "store"))
+    for _ in range(2):
+        store.start(labelled_passengers(spark, tables))
+    parts = _slices(changes, "loaded_at", 3)
+    for batch_id, part in enumerate(parts):
+        pq.write_table(part, os.path.join(tables, f"part-{batch_id}.parquet"))
+        latest = latest_changes(spark.read.parquet(os.path.join(tables, f"part-{batch_id}.parquet")), "PassengerId", manifest.IMAGE_COLUMNS)
+        for _ in range(2):
+            store.upsert(latest, batch_id)
+        pq.write_table(pa.concat_tables(parts[: batch_id + 1]), os.path.join(tables, "manifest_changes.parquet"))
+        expected = duck_rows(tables, manifest.CURRENT_PASSENGERS_SQL, ["passenger_train", "manifest_changes"])
+        assert_same_rows(store.current(batch_id), expected)
+
+
 def test_csv_stream_processes_each_file_once(spark, tables):
     lines = _source("manifest_lines")
     landing = _landing(tables, "manifest_lines")

@@ -78,3 +78,23 @@ def stacked_outcome_rates(
     return out.orderBy("_position", *[F.asc_nulls_first(n) for n in names]).select(
         "dimension", "key_value", "total", "positives", "rate_pct"
     )
+
+
+def signed_outcome_counts(df: DataFrame, dimensions: Mapping[str, Column], label: str = "Survived", id_col: str = "PassengerId") -> DataFrame:
+    """What rows add to the stacked reports (``sign`` 1) or take from them (``sign`` -1).
+
+    ``dimension, key_value, members, total, positives``; these counts may be summed over any
+    parts of a table and its changes. A null label adds nothing to ``positives``.
+    """
+    keys = F.array(*[F.struct(F.lit(name).alias("dimension"), key.cast("string").alias("key_value")) for name, key in dimensions.items()])
+    sign = F.col("sign").cast("bigint")
+    counted = F.when(F.col(id_col).isNotNull(), sign).otherwise(0)
+    positive = sign * F.coalesce(F.col(label), F.lit(0))
+    signed = df.select(F.inline(keys), sign.alias("members"), counted.alias("total"), positive.alias("positives"))
+    return sum_outcome_counts(signed)
+
+
+def sum_outcome_counts(counts: DataFrame) -> DataFrame:
+    """Signed counts summed per group."""
+    sums = [F.sum(c).alias(c) for c in ("members", "total", "positives")]
+    return counts.groupBy("dimension", "key_value").agg(*sums)

@@ -6,7 +6,7 @@ Each report is one grouped aggregate (partial aggregation, one shuffle of the gr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators.rates import outcome_rate, stacked_outcome_rates
@@ -76,19 +76,14 @@ def rate_by_class_and_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome_rate(df, ["Pclass", "Sex"]).select("Pclass", "Sex", "total", "positives", "rate_pct")
 
 
-SURVIVAL_DIMENSIONS = ["Pclass", "Sex", "FamilySize", "Embarked"]
+def report_dimensions() -> dict[str, Column]:
+    """The groups of the stacked report and their keys."""
+    return {"Pclass": F.col("Pclass"), "Sex": F.col("Sex"), "FamilySize": p.family_size(), "Embarked": F.col("Embarked")}
 
 
 def survival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates by class, sex, family size and port, stacked; one scan, one shuffle."""
-    df = labelled_passengers(spark, tables_dir)
-    dims = {
-        "Pclass": F.col("Pclass"),
-        "Sex": F.col("Sex"),
-        "FamilySize": p.family_size(),
-        "Embarked": F.col("Embarked"),
-    }
-    return stacked_outcome_rates(df, dims)
+    return stacked_outcome_rates(labelled_passengers(spark, tables_dir), report_dimensions())
 
 
 def _rate_sql(key_expr: str, key: str) -> str:

@@ -18,6 +18,8 @@ already committed are neither lost nor processed twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +186,8 @@ class PassengerStore:
     therefore has no effect.
     """
 
+    PRESENT = "op IS NULL OR op != 'delete'"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -231,29 +235,58 @@ class PassengerStore:
     def current(self, batch_id: int) -> DataFrame:
         """The passengers after a batch (-1: before the first)."""
         index = self._index(batch_id)
-        return self._read(index, list(range(len(index)))).where("op IS NULL OR op != 'delete'").select(*LABELLED_COLUMNS)
+        return self._read(index, list(range(len(index)))).where(self.PRESENT).select(*LABELLED_COLUMNS)
+
+    def differences(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The ``changed`` passengers' rows before a batch, with ``sign`` -1, and after it, with 1.
+
+        Only the buckets that the batch rewrote are read.
+        """
+        before, after = self._index(batch_id - 1), self._index(batch_id)
+        touched = [bucket for bucket, written_by in enumerate(after) if written_by == batch_id]
+        old, new = (self._read(index, touched).where(self.PRESENT).select(*LABELLED_COLUMNS) for index in (before, after))
+        both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        return both.join(changed.select(ID), ID, "left_semi")
 
     def last_batch(self) -> int:
         written = read_output(self.spark, f"{self.path}/index", "bucket int, written_by int, batch_id int")
         return written.agg(F.max("batch_id")).first()[0]
 
 
-def streaming_manifest_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the labelled table current from the change feed read as a stream.
+def follow_changes(
+    store: PassengerStore,
+    tables_dir: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """Apply the change feed, read as a stream, to a started ``store``.
 
     Each batch sets invalid changes aside and merges its per-passenger latest changes into
-    the stored table, which is therefore current after every batch.
+    the store. ``after_batch`` then gets these changes and the batch's number; after a
+    failure it may get the same batch again.
     """
-    work = job_dir(spark, "streaming_manifest_upsert", tables_dir)
-    store = PassengerStore(spark, f"{work}/passengers")
-    store.start(labelled_passengers(spark, tables_dir))
-    changes = stream_table(spark, tables_dir, "manifest_changes", max_files_per_trigger)
+    changes = stream_table(store.spark, tables_dir, "manifest_changes", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.filter(~is_valid_change()), _batch_path(f"{work}/invalid_changes", batch_id))
-        store.upsert(materialize(latest_changes(batch, ID, IMAGE_COLUMNS), _batch_path(f"{work}/latest_changes", batch_id)), batch_id)
+        latest = materialize(latest_changes(batch, ID, IMAGE_COLUMNS), _batch_path(f"{work}/latest_changes", batch_id))
+        store.upsert(latest, batch_id)
+        if after_batch:
+            after_batch(latest, batch_id)
 
     run_available(changes.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
+
+
+def streaming_manifest_upsert(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the labelled table current from the change feed read as a stream.
+
+    The stored table is current after every batch.
+    """
+    work = job_dir(spark, "streaming_manifest_upsert", tables_dir)
+    store = PassengerStore(spark, f"{work}/passengers")
+    store.start(labelled_passengers(spark, tables_dir))
+    follow_changes(store, tables_dir, work, max_files_per_trigger)
     return store.current(store.last_batch())
 
 

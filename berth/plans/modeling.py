@@ -54,6 +54,16 @@ def _pipeline(classifier):
     return encode.model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, classifier, fill_missing=MODEL_FILLED)
 
 
+def forest_pipeline():
+    """Encoding and random forest, unfitted."""
+    return _pipeline(models.random_forest())
+
+
+def logistic_pipeline():
+    """Encoding and logistic regression, unfitted."""
+    return _pipeline(models.logistic_regression())
+
+
 def _model_input():
     return encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, MODEL_FILLED)
 
@@ -353,16 +363,30 @@ def held_out(id_col: str = ID) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HELD_OUT_FOLDS)) == 0
 
 
-def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidates and simple rules compared on passengers held out from fitting."""
+@dataclass(frozen=True)
+class HeldOut:
+    """Engineered passengers that no model was fitted on, and the others' most common label."""
+
+    features: DataFrame
+    majority: int
+
+
+def held_out_candidates(spark: SparkSession, tables_dir: str) -> tuple[dict[str, PipelineModel], HeldOut]:
+    """The candidates, in order of priority, fitted without the held-out passengers."""
     raw = labelled_passengers(spark, tables_dir)
     fit_side = engineer_features(raw.filter(~held_out()))
     test_side = engineer_features(raw.filter(held_out()))
-    candidates = fit_candidates(spark, fit_side)
-    majority = majority_label(fit_side)
+    fitted = fit_candidates(spark, fit_side).fitted
+    return {name: fitted[name] for name, _ in CANDIDATES}, HeldOut(test_side, majority_label(fit_side))
+
+
+def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates and simple rules compared on passengers held out from fitting."""
+    fitted, unseen = held_out_candidates(spark, tables_dir)
+    test_side, majority = unseen.features, unseen.majority
     parts = []
     for name, _ in CANDIDATES:
-        scored = models.score(candidates.fitted[name], test_side, [LABEL])
+        scored = models.score(fitted[name], test_side, [LABEL])
         parts.append(models.accuracy(scored).select(F.lit(name).alias("model"), "accuracy"))
     for name, rule in (("majority_class", F.lit(majority)), ("sex_rule", sex_rule())):
         hit = F.when(F.col(LABEL) == rule, F.lit(1.0)).otherwise(F.lit(0.0))

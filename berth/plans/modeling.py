@@ -47,7 +47,7 @@ CANDIDATES = [
     ("tuned_random_forest", 4),
 ]
 # Numbers that may be missing and are filled with training medians before a model sees them.
-MODEL_FILLED = ["Age", "Fare", "FamilySize"]
+MODEL_FILLED = ["Pclass", "Age", "Fare", "FamilySize"]
 
 
 def _pipeline(classifier):

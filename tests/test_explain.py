@@ -8,6 +8,7 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ def test_corrections_change_predictions_only_if_valid(spark):
     source, tables = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="berth-retrain-")
     for name in ("passenger_train", "passenger_test", "manifest_changes"):
         pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(tables, f"{name}.parquet"))
+    # The newest correction leaves a passenger with nothing but a label.
+    changes = pq.read_table(os.path.join(source, "manifest_changes.parquet"))
+    newest = changes.sort_by([("changed_at", "descending")]).to_pylist()[0]
+    known = pq.read_table(os.path.join(source, "passenger_train.parquet"))["PassengerId"][0].as_py()
+    bare = {name: None for name in newest} | {"change_id": -1, "PassengerId": known, "op": "update", "Survived": 1}
+    bare |= {"changed_at": newest["changed_at"], "loaded_at": newest["loaded_at"]}
+    pq.write_table(pa.concat_tables([changes, pa.Table.from_pylist([bare], changes.schema)]), os.path.join(tables, "manifest_changes.parquet"))
     output = os.path.join(tables, "predictions")
     rows = explain.retrain_after_corrections(spark, tables, output).collect()
     assert len(rows) == unlabelled_passengers(spark, tables).count()

@@ -8,13 +8,15 @@ an all-zero block of width k. Numbers are not scaled; a null number becomes NaN.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def index_col(c: str) -> str:
@@ -33,6 +35,14 @@ def key_col(c: str) -> str:
     return f"{c}_key"
 
 
+def bin_col(c: str) -> str:
+    return f"{c}_bin"
+
+
+#: The feature vector whose numbers are bin numbers.
+BINNED = "binned_features"
+
+
 # Marker put in front of every category value before indexing. MLlib names one-hot slots
 # after the values and rejects an empty name, while '' is a legitimate category here; a
 # common prefix keeps every value distinct, keeps their order, and leaves null as null.
@@ -134,6 +144,64 @@ def model_pipeline(
     return Pipeline(stages=[*stages, classifier])
 
 
+def bin_edges(df: DataFrame, columns: Sequence[str], bins: int = 32) -> dict[str, list[float]]:
+    """The values between the bins of each column: at most ``bins`` bins, about equally full.
+
+    Values are counted on a logarithmic scale in steps of a thousandth, so a bounded table
+    comes back. The same values give the same edges, however they are stored. With at most
+    ``bins`` steps, each is a bin of its own.
+    """
+    value = F.col("value")
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])))
+    step = F.signum(value) * F.round(F.log1p(F.abs(value)) * 1000)
+    steps = values.where(F.abs(value) < math.inf).groupBy("name", step.alias("step")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+    edges: dict[str, list[float]] = {c: [] for c in columns}
+    for name, found in steps.toPandas().sort_values(["name", "low"]).groupby("name"):
+        upto = found["rows"].cumsum().to_numpy()
+        place = range(len(found)) if len(found) <= bins else -(-upto * bins // upto[-1])
+        low, high = found["low"].to_numpy(), found["high"].to_numpy()
+        edges[name] = [float(high[i - 1] / 2 + low[i] / 2) for i in range(1, len(found)) if place[i] != place[i - 1]]
+    return edges
+
+
+def with_bins(encoding: PipelineModel, df: DataFrame, bins: int = 32) -> PipelineModel:
+    """``encoding`` with one more vector, ``BINNED``, that has bin numbers for its numbers.
+
+    Trees only tell bins apart, so for them nothing is lost, and many rows become equal.
+    """
+    inputs = encoding.stages[-1].getInputCols()
+    encoded = encoding.transform(df)
+    numbers = [c for c in inputs if isinstance(encoded.schema[c].dataType, NumericType)]
+    edges = bin_edges(encoded, numbers, bins)
+    buckets = Bucketizer(
+        splitsArray=[[-math.inf, *(edges[c] or [0.0]), math.inf] for c in numbers],
+        inputCols=numbers,
+        outputCols=[f"{c}_bucket" for c in numbers],
+        handleInvalid="keep",
+    )
+    # As plain integers the bins keep their order; MLlib would take buckets for categories.
+    plain = ", ".join(f"CAST(`{c}_bucket` AS int) AS `{bin_col(c)}`" for c in numbers)
+    ordered = SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")
+    assembled = VectorAssembler(inputCols=[bin_col(c) if c in numbers else c for c in inputs], outputCol=BINNED)
+    return PipelineModel(stages=[*encoding.stages, buckets, ordered, assembled])
+
+
+def count_alike(encoding: PipelineModel, df: DataFrame, label: str) -> DataFrame:
+    """``label``, the ``BINNED`` features and how many ``rows`` of ``df`` have both.
+
+    ``encoding`` comes from ``with_bins``. Rows are counted by their bins and category
+    indexes, and only one row of each combination is made into a vector.
+    """
+    vectors = [stage for stage in encoding.stages if isinstance(stage, (OneHotEncoderModel, VectorAssembler))]
+    numbers = [stage for stage in encoding.stages if stage not in vectors]
+    indexes = vectors[0].getInputCols()
+    bins = [c for c in vectors[-1].getInputCols() if c not in vectors[0].getOutputCols()]
+    counts = PipelineModel(stages=numbers).transform(df).groupBy(label, *indexes, *bins).agg(F.count(F.lit(1)).alias("rows"))
+    return PipelineModel(stages=[vectors[0], vectors[-1]]).transform(counts).select(label, BINNED, "rows")
+
+
 def feature_array(features: str = "features") -> F.Column:
     return vector_to_array(F.col(features))
 

@@ -6,8 +6,9 @@ over scored rows; a leaderboard compares a handful of such one-row results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from berth.operators import encode
 from berth.operators.nested_forest import nested_predictions
 
 
@@ -104,6 +106,16 @@ def shared_encoding_accuracies(
     return out.agg(*hits).select(F.inline(entries))
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, cached while in use."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 #: Training rows in a partition: at least so many, at most so many.
 LEAST_ROWS, MOST_ROWS = 25_000, 1_000_000
 
@@ -129,9 +141,34 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(training_parts(df.count()), row).sortWithinPartitions(row)
 
 
-def fit_encoded(encoding: PipelineModel, classifier, encoded: DataFrame) -> PipelineModel:
-    """Fit ``classifier`` on rows already encoded by ``encoding``; return the whole model."""
-    return PipelineModel(stages=[*encoding.stages, classifier.fit(encoded)])
+#: A training row stands for at most this share of its table.
+LARGEST_SHARE = 1 / 100_000
+
+
+def weighted_rows(counts: DataFrame) -> DataFrame:
+    """Training rows with a ``weight`` from ``encode.count_alike``; every row counts in full.
+
+    Trees cannot tell equal rows apart, so one training row stands for several. Forests draw
+    training rows at random, so none may weigh too much: up to 100,000 rows stay single, and
+    in larger tables a frequent combination is dealt into several training rows.
+    """
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    parts = F.least("rows", F.ceil(F.col("rows") / max(1.0, total * LARGEST_SHARE)))
+    return spread(counts.withColumn("weight", F.col("rows") / parts).withColumn("part", F.explode(F.sequence(F.lit(1), parts))))
+
+
+def fit_trees(encoding: PipelineModel, classifier, rows: DataFrame) -> PipelineModel:
+    """Fit a forest or boosted trees on ``weighted_rows``; return the whole model."""
+    weighted = classifier.copy({classifier.featuresCol: encode.BINNED, classifier.weightCol: "weight"})
+    return PipelineModel(stages=[*encoding.stages, weighted.fit(rows)])
+
+
+def fit_tree_pipeline(encoding: Pipeline, classifier, train: DataFrame, label: str = "Survived") -> PipelineModel:
+    """Fit ``encoding`` and a forest or boosted trees on ``train``; return the whole model."""
+    with kept(train) as train:
+        fitted = encode.with_bins(encoding.fit(train), train)
+        with kept(encode.count_alike(fitted, train, label)) as counts, kept(weighted_rows(counts)) as rows:
+            return fit_trees(fitted, classifier, rows)
 
 
 @dataclass
@@ -156,22 +193,20 @@ def _grid_accuracies(
     held_rows: DataFrame,
     grid: Sequence[tuple[int, int]],
     label: str,
-    key: str,
 ) -> list[float | None]:
     """Held-out accuracy of each (trees, depth) point; null where no row is held out.
 
     One forest, the largest of the grid, is fitted, and the smaller ones are read off it.
+    Rows alike in all features get the same prediction, so each combination is scored once.
     """
-    fitted_encoding = encoding.fit(fit_rows)
+    fitted_encoding = encode.with_bins(encoding.fit(fit_rows), fit_rows)
     trees, depth = max(t for t, _ in grid), max(d for _, d in grid)
-    fit_enc = spread(fitted_encoding.transform(fit_rows).select(key, label, "features"))
-    fit_enc = fit_enc.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = forest.copy({forest.numTrees: trees, forest.maxDepth: depth}).fit(fit_enc)
-    finally:
-        fit_enc.unpersist()
-    held = fitted_encoding.transform(held_rows).select(label, nested_predictions(model, grid).alias("predicted"))
-    hits = [F.avg((F.col("predicted")[i] == F.col(label)).cast("double")) for i in range(len(grid))]
+    largest = forest.copy({forest.numTrees: trees, forest.maxDepth: depth})
+    with kept(encode.count_alike(fitted_encoding, fit_rows, label)) as counts, kept(weighted_rows(counts)) as rows:
+        model = fit_trees(fitted_encoding, largest, rows).stages[-1]
+    held = encode.count_alike(fitted_encoding, held_rows, label)
+    held = held.select(label, "rows", nested_predictions(model, grid, encode.BINNED).alias("predicted"))
+    hits = [F.sum(F.when(F.col("predicted")[i] == F.col(label), F.col("rows")).otherwise(0)) / F.sum("rows") for i in range(len(grid))]
     return list(held.agg(*hits).first())
 
 
@@ -186,9 +221,8 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 2,
     label: str = "Survived",
-    key: str = "PassengerId",
     fitted_encoding: PipelineModel | None = None,
-    encoded: DataFrame | None = None,
+    rows: DataFrame | None = None,
 ) -> TuningResult:
     """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
 
@@ -197,16 +231,15 @@ def tune_forest(
     ``mean_accuracy`` is
     the mean of the per-fold accuracies; the best point (first on ties) is refitted, with
     its encoding, on all rows. A caller that already holds the encoding fitted on all rows
-    (``fitted_encoding``) and the rows it encoded (``encoded``) saves that refit.
+    (``fitted_encoding``) and their ``weighted_rows`` (``rows``) saves that refit.
     """
     grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
     per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
-    with_fold = train.withColumn("_fold", fold_of(folds, seed, train.columns)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with kept(train.withColumn("_fold", fold_of(folds, seed, train.columns))) as with_fold:
         def evaluate(k: int) -> list[float | None]:
             fit_rows = with_fold.filter(F.col("_fold") != k).drop("_fold")
             held_rows = with_fold.filter(F.col("_fold") == k).drop("_fold")
-            return _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, label, key)
+            return _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, label)
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             per_fold = list(pool.map(evaluate, range(folds)))
@@ -214,16 +247,13 @@ def tune_forest(
             for point, acc in zip(grid, scores):
                 if acc is not None:  # an empty fold measures nothing
                     per_point[point].append(acc)
-    finally:
-        with_fold.unpersist()
     means = [sum(per_point[g]) / max(len(per_point[g]), 1) for g in grid]
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     best_trees, best_depth = grid[best]
     best_forest = forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth})
-    if fitted_encoding is not None and encoded is not None:
-        best_model = fit_encoded(fitted_encoding, best_forest, encoded)
+    if fitted_encoding is not None and rows is not None:
+        best_model = fit_trees(fitted_encoding, best_forest, rows)
     else:
-        best_model = Pipeline(stages=[*encoding.getStages(), best_forest]).fit(spread(train))
-    rows = [(t, d, float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, means))]
-    table = spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, best boolean")
-    return TuningResult(best_model, table)
+        best_model = fit_tree_pipeline(encoding, best_forest, train, label)
+    table = [(t, d, float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, means))]
+    return TuningResult(best_model, spark.createDataFrame(table, "num_trees int, max_depth int, mean_accuracy double, best boolean"))

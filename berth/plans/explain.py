@@ -32,10 +32,9 @@ def prediction_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     difference that the passenger's own value makes.
     """
     tables = build_feature_tables(spark, tables_dir)
-    train = models.spread(tables.train)
-    model = modeling.logistic_pipeline().fit(train)
+    model = modeling.fit_logistic(tables.train)
     weights = model.stages[-1].coefficients.toArray()
-    means = model.transform(train).agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    means = model.transform(tables.train).agg(Summarizer.mean(F.col("features"))).first()[0].toArray()
     base = float(model.stages[-1].intercept + weights @ means)
     effects = _feature_effects(model, weights, means)
     encoded = PipelineModel(stages=model.stages[:-1]).transform(tables.test)
@@ -68,7 +67,7 @@ def _reproducible_forest(passengers: DataFrame) -> PipelineModel:
     Approximate medians depend on how the rows are split, so the fill values are exact here.
     """
     train = engineer_features(passengers, fill_values(passengers, 0.0))
-    return modeling.forest_pipeline().fit(models.spread(train))
+    return modeling.fit_forest(train)
 
 
 def retrain_after_corrections(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ prediction per unlabelled passenger. Training accuracy favours over-fitted model
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,16 +53,6 @@ def _pipeline(classifier):
     return encode.model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, classifier, fill_missing=MODEL_FILLED)
 
 
-def forest_pipeline():
-    """Encoding and random forest, unfitted."""
-    return _pipeline(models.random_forest())
-
-
-def logistic_pipeline():
-    """Encoding and logistic regression, unfitted."""
-    return _pipeline(models.logistic_regression())
-
-
 def _model_input():
     return encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, MODEL_FILLED)
 
@@ -133,33 +122,35 @@ class Candidates:
     encoding: PipelineModel
 
 
+def model_columns(train: DataFrame) -> DataFrame:
+    """What fitting needs of an engineered table."""
+    return train.select(ID, LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+
+def fit_trees(train: DataFrame, classifier) -> PipelineModel:
+    """A forest or boosted trees for an engineered labelled table."""
+    return models.fit_tree_pipeline(_model_input(), classifier, model_columns(train))
+
+
 def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) -> Candidates:
     """Fit forest, logistic regression and boosted trees, and tune a forest by 5-fold search.
 
-    The three fixed candidates share one fitted encoding and one cached encoded table.
+    The candidates share one fitted encoding, and the trees one table of weighted rows.
     """
-    encoding = _model_input().fit(train)
-    encoded = models.spread(encoding.transform(train).select(ID, LABEL, "features"))
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = {
-            name: models.fit_encoded(encoding, classifier, encoded)
-            for name, classifier in (
-                ("random_forest", models.random_forest()),
-                ("logistic_regression", models.logistic_regression()),
-                ("boosted_trees", models.boosted_trees()),
-            )
-        }
-        grid = None
-        if tune:
-            forest = models.random_forest()
-            result = models.tune_forest(
-                spark, _model_input(), forest, train, fitted_encoding=encoding, encoded=encoded
-            )
-            fitted["tuned_random_forest"] = result.best_model
-            grid = result.grid
-    finally:
-        encoded.unpersist()
+    with models.kept(model_columns(train)) as train:
+        encoding = encode.with_bins(_model_input().fit(train), train)
+        logistic = models.logistic_regression().fit(encoding.transform(train).select(LABEL, "features"))
+        with models.kept(encode.count_alike(encoding, train, LABEL)) as counts, models.kept(models.weighted_rows(counts)) as rows:
+            fitted = {
+                "random_forest": models.fit_trees(encoding, models.random_forest(), rows),
+                "logistic_regression": PipelineModel(stages=[*encoding.stages, logistic]),
+                "boosted_trees": models.fit_trees(encoding, models.boosted_trees(), rows),
+            }
+            grid = None
+            if tune:
+                result = models.tune_forest(spark, _model_input(), models.random_forest(), train, fitted_encoding=encoding, rows=rows)
+                fitted["tuned_random_forest"] = result.best_model
+                grid = result.grid
     return Candidates(fitted, grid, encoding)
 
 
@@ -178,35 +169,38 @@ def selected_name(board: DataFrame) -> str:
     return board.filter("selected").select("model").first()["model"]
 
 
-def _fit_one(spark: SparkSession, tables_dir: str, classifier) -> tuple[FeatureTables, PipelineModel]:
+def _scored_test(spark: SparkSession, tables_dir: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
     tables = _tables(spark, tables_dir)
-    return tables, _pipeline(classifier).fit(models.spread(tables.train))
+    return models.score(fit(tables.train), tables.test, [ID])
+
+
+def fit_forest(train: DataFrame) -> PipelineModel:
+    return fit_trees(train, models.random_forest())
 
 
-def _scored_test(spark: SparkSession, tables_dir: str, classifier) -> DataFrame:
-    tables, fitted = _fit_one(spark, tables_dir, classifier)
-    return models.score(fitted, tables.test, [ID])
+def fit_logistic(train: DataFrame) -> PipelineModel:
+    return _pipeline(models.logistic_regression()).fit(model_columns(train))
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest fitted on the labelled passengers, scoring every unlabelled passenger."""
-    return _scored_test(spark, tables_dir, models.random_forest())
+    return _scored_test(spark, tables_dir, fit_forest)
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on the labelled passengers, scoring the unlabelled ones."""
-    return _scored_test(spark, tables_dir, models.logistic_regression())
+    return _scored_test(spark, tables_dir, fit_logistic)
 
 
 def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees fitted on the labelled passengers, scoring the unlabelled ones."""
-    return _scored_test(spark, tables_dir, models.boosted_trees())
+    return _scored_test(spark, tables_dir, lambda train: fit_trees(train, models.boosted_trees()))
 
 
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled passenger scored by the forest fitted on that same table."""
-    tables, fitted = _fit_one(spark, tables_dir, models.random_forest())
-    return models.score(fitted, tables.train, [ID, LABEL])
+    train = _tables(spark, tables_dir).train
+    return models.score(fit_forest(train), train, [ID, LABEL])
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +213,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean held-out accuracy of each forest grid point over 5 folds; the best is marked."""
     tables = _tables(spark, tables_dir)
     forest = models.random_forest()
-    return models.tune_forest(spark, _model_input(), forest, tables.train).grid
+    return models.tune_forest(spark, _model_input(), forest, model_columns(tables.train)).grid
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,13 +426,13 @@ def slot_names(encoded_schema_field) -> list[str]:
 
 
 def _readable(slot: str) -> str:
-    """``Sex_vec_=male`` -> ``Sex=male``; ``Age_filled`` -> ``Age``."""
+    """``Sex_vec_=male`` -> ``Sex=male``; ``Age_filled_bin`` -> ``Age``."""
     for c in CATEGORICAL_FEATURES:
         marker = f"{encode.vector_col(c)}_{encode.CATEGORY_PREFIX}"
         if slot.startswith(marker):
             return f"{c}={slot[len(marker):]}"
-    for c in MODEL_FILLED:
-        if slot == encode.filled_col(c):
+    for c in NUMERIC_FEATURES:
+        if slot in (encode.bin_col(encode.filled_col(c)), encode.bin_col(c)):
             return c
     return slot
 
@@ -450,10 +444,11 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     value), named after its column and value, with the forest's normalized importance and
     its rank (1 = most important).
     """
-    tables, fitted = _fit_one(spark, tables_dir, models.random_forest())
+    train = _tables(spark, tables_dir).train
+    fitted = fit_forest(train)
     forest = fitted.stages[-1]
-    encoded = PipelineModel(stages=fitted.stages[:-1]).transform(tables.train.limit(0))
-    names = slot_names(encoded.schema["features"])
+    encoded = PipelineModel(stages=fitted.stages[:-1]).transform(train.limit(0))
+    names = slot_names(encoded.schema[encode.BINNED])
     weights = forest.featureImportances.toArray().tolist()
     rows = [(name, float(weight)) for name, weight in zip(names, weights)]
     table = spark.createDataFrame(rows, "feature string, importance double")

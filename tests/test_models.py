@@ -190,3 +190,28 @@ def test_nested_forest_equals_the_fitted_one_and_agrees_with_smaller_ones(spark,
 
 def test_training_parts_follow_the_rows():
     assert [models.training_parts(rows) for rows in (0, 1, 25_000, 180_000, 10**9, 10**12)] == [1, 1, 1, 8, 1265, 10**6]
+
+
+def test_trees_learn_from_as_many_rows_as_there_are_combinations(spark):
+    """Made-up rows: 300,000 with few combinations, one of them very common."""
+    row = F.col("id")
+    made = spark.range(300_000).select(
+        row.alias("PassengerId"), (row % 3 == 0).cast("int").alias("Survived"), F.when(row % 2 == 0, row % 40).otherwise(7).cast("double").alias("age"),
+        F.when(row % 7 == 0, "b").otherwise("a").alias("kind"),
+    )
+    encoding = encode.with_bins(encode.model_input_pipeline(["age"], ["kind"], ["age"]).fit(made), made)
+    counts = encode.count_alike(encoding, made, "Survived")
+    rows = models.weighted_rows(counts).agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
+    assert counts.agg(F.sum("rows")).first()[0] == 300_000
+    assert rows[0] <= 100_000 + counts.count() and rows[1] == pytest.approx(300_000) and rows[2] <= 3
+    few = encode.count_alike(encoding, made.limit(5000), "Survived")
+    assert {row["weight"] for row in models.weighted_rows(few).collect()} == {1.0} and models.weighted_rows(few).count() == 5000
+
+
+def test_bins_hold_about_as_many_rows_each_and_do_not_depend_on_storage(spark):
+    values = spark.range(20_000).select((F.pow(F.col("id") / 1000, 3) - 500).alias("x"), (F.col("id") % 9).cast("double").alias("few"))
+    edges = encode.bin_edges(values, ["x", "few"])
+    assert edges == encode.bin_edges(values.repartition(7).orderBy(F.desc("x")), ["x", "few"])
+    assert edges["few"] == [i + 0.5 for i in range(8)] and 24 <= len(edges["x"]) <= 31
+    counts = [values.where(F.col("x").between(low, high)).count() for low, high in zip(edges["x"], edges["x"][1:])]
+    assert max(counts) < 2 * 20_000 / 32

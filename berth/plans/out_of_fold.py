@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators import models
-from berth.operators.encode import model_pipeline
-from berth.plans.modeling import MODEL_FILLED
+from berth.plans.modeling import fit_forest
 from berth.plans.passengers import CATEGORICAL_FEATURES, NUMERIC_FEATURES, engineer_features, family_size
 from berth.sources import labelled_passengers, materialize, run_dir
 from berth.sources.tables import ID
@@ -35,8 +34,7 @@ def _scored_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = materialize(engineer_features(kept).select("fold", *inputs, *groups), f"{work}/inputs")
     scored = []
     for fold in range(FOLDS):
-        forest = model_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, models.random_forest(), fill_missing=MODEL_FILLED)
-        fitted = forest.fit(models.spread(table.where(F.col("fold") != fold).select(inputs)))
+        fitted = fit_forest(table.where(F.col("fold") != fold))
         scored.append(models.score(fitted, table.where(F.col("fold") == fold), [ID, LABEL, "fold", *groups]))
     return materialize(reduce(DataFrame.unionByName, scored), f"{work}/scores")
 

@@ -8,7 +8,8 @@ read back as the next stage's documents, so a stage that fails can be run again
 2. near duplicates: one document of each class of near duplicates stays.
 3. secrets: credentials in the texts are replaced by a placeholder.
 4. mixture: documents are repeated or left out so that the sources reach their weights.
-5. packing: what is left is cut and packed into training sequences.
+5. packing: what is left is cut and packed into training sequences. Each piece has the
+   language of its document, so sequences can be chosen or weighed by language.
 
 All but the last return the columns they were given.
 """
@@ -51,7 +52,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_texts(docs)
+    """Every piece's place in its sequence, and its document's ``lang``."""
+    languages = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    return packing.pack_texts(docs).join(languages, "doc_id", "left")
 
 
 STAGES = [

@@ -95,3 +95,13 @@ def test_runs_without_a_key_differ(spark, tmp_path):
     spark.createDataFrame([(1, "call 555-123-4567"), (2, "or 555-123-4567")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     one, other = ([row["text"][-12:] for row in pseudonyms.pseudonymous_documents(spark, str(tmp_path)).collect()] for _ in range(2))
     assert len(set(one)) == len(set(other)) == 1 and one != other
+
+
+def test_packed_pieces_have_the_language_found(spark):
+    """Made-up texts; the language of the last one is learned from the others."""
+    texts = [(1, "the cat sat on the mat and the dog ran", "en"), (2, "le chat est sur la table avec le chien", "fr"), (3, "the dog and the cat ran on", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_languages(spark, docs, "")
+    packed = corpus_pipeline.pack_sequences(spark, found, "").select("doc_id", "lang").collect()
+    languages = {row["doc_id"]: row["lang"] for row in found.collect()}
+    assert dict(map(tuple, packed)) == languages and len(packed) == 3 and languages[3] is not None

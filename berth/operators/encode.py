@@ -188,18 +188,27 @@ def with_bins(encoding: PipelineModel, df: DataFrame, bins: int = 32) -> Pipelin
     return PipelineModel(stages=[*encoding.stages, buckets, ordered, assembled])
 
 
+def alike_stages(encoding: PipelineModel) -> tuple[PipelineModel, list[str], PipelineModel]:
+    """An ``encoding`` from ``with_bins`` in two parts, and the columns between them.
+
+    The first part adds category indexes and bins, all that trees tell rows apart by; the
+    second makes them into the ``BINNED`` vector.
+    """
+    vectors = [stage for stage in encoding.stages if isinstance(stage, (OneHotEncoderModel, VectorAssembler))]
+    numbers = [stage for stage in encoding.stages if stage not in vectors]
+    bins = [c for c in vectors[-1].getInputCols() if c not in vectors[0].getOutputCols()]
+    return PipelineModel(stages=numbers), [*vectors[0].getInputCols(), *bins], PipelineModel(stages=[vectors[0], vectors[-1]])
+
+
 def count_alike(encoding: PipelineModel, df: DataFrame, label: str) -> DataFrame:
     """``label``, the ``BINNED`` features and how many ``rows`` of ``df`` have both.
 
     ``encoding`` comes from ``with_bins``. Rows are counted by their bins and category
     indexes, and only one row of each combination is made into a vector.
     """
-    vectors = [stage for stage in encoding.stages if isinstance(stage, (OneHotEncoderModel, VectorAssembler))]
-    numbers = [stage for stage in encoding.stages if stage not in vectors]
-    indexes = vectors[0].getInputCols()
-    bins = [c for c in vectors[-1].getInputCols() if c not in vectors[0].getOutputCols()]
-    counts = PipelineModel(stages=numbers).transform(df).groupBy(label, *indexes, *bins).agg(F.count(F.lit(1)).alias("rows"))
-    return PipelineModel(stages=[vectors[0], vectors[-1]]).transform(counts).select(label, BINNED, "rows")
+    numbers, keys, vectors = alike_stages(encoding)
+    counts = numbers.transform(df).groupBy(label, *keys).agg(F.count(F.lit(1)).alias("rows"))
+    return vectors.transform(counts).select(label, BINNED, "rows")
 
 
 def feature_array(features: str = "features") -> F.Column:

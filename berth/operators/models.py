@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,8 +24,11 @@ from berth.operators.nested_forest import nested_predictions
 
 
 def random_forest(label: str = "Survived", features: str = "features", **params) -> RandomForestClassifier:
-    """Forest of 100 trees, depth at most 5, seed 42 (Gini, bootstrap, 32 bins by default)."""
-    settings = {"numTrees": 100, "maxDepth": 5, "seed": 42}
+    """Forest of 100 trees, depth at most 5, seed 42 (Gini, bootstrap, 32 bins by default).
+
+    Remembering the node of each training row saves time and gives the same forest.
+    """
+    settings = {"numTrees": 100, "maxDepth": 5, "seed": 42, "cacheNodeIds": True}
     settings.update(params)
     return RandomForestClassifier(labelCol=label, featuresCol=features, **settings)
 
@@ -43,15 +47,23 @@ def boosted_trees(label: str = "Survived", features: str = "features", **params)
     return GBTClassifier(labelCol=label, featuresCol=features, **settings)
 
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` plus ``probability`` of the positive class and ``prediction`` (1 above 0.5)."""
-    out = model.transform(df)
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    return out.select(
-        *keep,
-        probability.alias("probability"),
-        F.when(probability > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
-    )
+def score(model: PipelineModel, df: DataFrame, keep: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
+    """``keep`` plus ``probability`` of the positive class and ``prediction`` (1 above 0.5).
+
+    Trees fitted on binned features give rows alike in them the same probability, so each
+    combination in ``df`` is scored once and joined to its rows. ``seen`` may name a table with
+    the same features that is cheaper to read.
+    """
+    probability = vector_to_array(F.col("probability")).getItem(1).alias("probability")
+    classifier = model.stages[-1]
+    if classifier.getFeaturesCol() == encode.BINNED:
+        numbers, keys, vectors = encode.alike_stages(PipelineModel(stages=model.stages[:-1]))
+        kinds = numbers.transform(df if seen is None else seen).select(*keys).distinct()
+        scored = classifier.transform(vectors.transform(kinds)).select(*keys, probability)
+        out = numbers.transform(df).select(*keep, *keys).join(scored, keys, "left")
+    else:
+        out = model.transform(df).select(*keep, probability)
+    return out.select(*keep, "probability", F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"))
 
 
 def accuracy(scored: DataFrame, label: str = "Survived", prediction: str = "prediction") -> DataFrame:
@@ -85,25 +97,37 @@ def shared_encoding_accuracies(
 ) -> DataFrame:
     """``model, accuracy`` of several classifiers that share one fitted encoding.
 
-    The rows are encoded once and every classifier adds its own output columns, so all
-    accuracies come from one scan and one aggregate.
+    The rows are encoded once and every classifier adds its own output columns. Trees fitted
+    on binned features score each combination of them once, counted with its rows.
     """
-    out = encoding.transform(df)
+    trees = [(name, model) for name, model in classifiers if model.getFeaturesCol() == encode.BINNED]
+    others = [(name, model) for name, model in classifiers if model.getFeaturesCol() != encode.BINNED]
+    tables = []
+    if trees:
+        tables.append(_accuracies(encode.count_alike(encoding, df, label), trees, label))
+    if others:
+        tables.append(_accuracies(encoding.transform(df).withColumn("rows", F.lit(1)), others, label))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _accuracies(encoded: DataFrame, classifiers: Sequence[tuple[str, object]], label: str) -> DataFrame:
+    """``model, accuracy`` of classifiers on encoded rows that stand for ``rows`` rows each."""
     hits = []
     for i, (_, model) in enumerate(classifiers):
         stage = model.copy()
         stage.setPredictionCol(f"_pred_{i}").setProbabilityCol(f"_prob_{i}").setRawPredictionCol(f"_raw_{i}")
-        out = stage.transform(out)
+        encoded = stage.transform(encoded)
         positive = vector_to_array(F.col(f"_prob_{i}")).getItem(1) > 0.5
         predicted = F.when(positive, F.lit(1)).otherwise(F.lit(0))
-        hits.append(F.avg(F.when(F.col(label) == predicted, F.lit(1.0)).otherwise(F.lit(0.0))).alias(f"_acc_{i}"))
+        right = F.sum(F.when(F.col(label) == predicted, F.col("rows")).otherwise(F.lit(0)))
+        hits.append(F.try_divide(right, F.sum("rows")).alias(f"_acc_{i}"))
     entries = F.array(
         *[
             F.struct(F.lit(name).alias("model"), F.col(f"_acc_{i}").alias("accuracy"))
             for i, (name, _) in enumerate(classifiers)
         ]
     )
-    return out.agg(*hits).select(F.inline(entries))
+    return encoded.agg(*hits).select(F.inline(entries))
 
 
 @contextmanager
@@ -219,7 +243,7 @@ def tune_forest(
     max_depth: Sequence[int] = (3, 5, 7),
     folds: int = 5,
     seed: int = 42,
-    parallelism: int = 2,
+    parallelism: int = 5,
     label: str = "Survived",
     fitted_encoding: PipelineModel | None = None,
     rows: DataFrame | None = None,

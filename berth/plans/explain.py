@@ -88,8 +88,9 @@ def retrain_after_corrections(spark: SparkSession, tables_dir: str, output_path:
 
 def with_predictions(df: DataFrame, fitted: dict[str, PipelineModel]) -> DataFrame:
     """``df`` with a column of predicted classes for each model, under the model's name."""
+    features = df
     for name, model in fitted.items():
-        scored = models.score(model, df, df.columns)
+        scored = models.score(model, df, df.columns, seen=features)
         df = scored.drop("probability").withColumnRenamed("prediction", name)
     return df
 

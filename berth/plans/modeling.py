@@ -157,7 +157,8 @@ def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) ->
 def candidate_board(candidates: Candidates, train: DataFrame) -> DataFrame:
     """Training accuracy of every fitted candidate, with the kept one marked.
 
-    All candidates share one fitted encoding, so the labelled table is scanned once.
+    All candidates share one fitted encoding, so the labelled table is encoded once for the
+    trees and once for the logistic regression.
     """
     present = [(name, priority) for name, priority in CANDIDATES if name in candidates.fitted]
     classifiers = [(name, candidates.fitted[name].stages[-1]) for name, _ in present]
@@ -205,8 +206,9 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training accuracy of the forest."""
-    scored = batch_score(spark, tables_dir)
-    return models.accuracy(scored).select(F.lit("random_forest").alias("model"), "accuracy")
+    train = _tables(spark, tables_dir).train
+    *encoding, forest = fit_forest(train).stages
+    return models.shared_encoding_accuracies(PipelineModel(stages=encoding), [("random_forest", forest)], train)
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,10 +380,9 @@ def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates and simple rules compared on passengers held out from fitting."""
     fitted, unseen = held_out_candidates(spark, tables_dir)
     test_side, majority = unseen.features, unseen.majority
-    parts = []
-    for name, _ in CANDIDATES:
-        scored = models.score(fitted[name], test_side, [LABEL])
-        parts.append(models.accuracy(scored).select(F.lit(name).alias("model"), "accuracy"))
+    encoding = PipelineModel(stages=fitted["random_forest"].stages[:-1])
+    classifiers = [(name, model.stages[-1]) for name, model in fitted.items()]
+    parts = [models.shared_encoding_accuracies(encoding, classifiers, test_side)]
     for name, rule in (("majority_class", F.lit(majority)), ("sex_rule", sex_rule())):
         hit = F.when(F.col(LABEL) == rule, F.lit(1.0)).otherwise(F.lit(0.0))
         parts.append(test_side.agg(F.lit(name).alias("model"), F.avg(hit).alias("accuracy")))

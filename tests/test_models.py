@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -109,8 +110,6 @@ def test_tuning_reports_each_grid_point(spark, split_tables):
 def test_logistic_scores_follow_coefficients(spark, split_tables):
     import math
 
-    from pyspark.ml import PipelineModel
-
     fit, test = split_tables
     fitted = encode.model_pipeline(
         NUMERIC_FEATURES, CATEGORICAL_FEATURES, models.logistic_regression(), modeling.MODEL_FILLED
@@ -138,8 +137,6 @@ def test_accuracy_matches_mllib_evaluator(spark, split_tables):
 
 
 def test_one_pass_accuracies_equal_separate_scoring(spark, split_tables):
-    from pyspark.ml import PipelineModel
-
     fit, test = split_tables
     encoding = encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, modeling.MODEL_FILLED).fit(fit)
     encoded = encoding.transform(fit).select("Survived", "features")
@@ -215,3 +212,31 @@ def test_bins_hold_about_as_many_rows_each_and_do_not_depend_on_storage(spark):
     assert edges["few"] == [i + 0.5 for i in range(8)] and 24 <= len(edges["x"]) <= 31
     counts = [values.where(F.col("x").between(low, high)).count() for low, high in zip(edges["x"], edges["x"][1:])]
     assert max(counts) < 2 * 20_000 / 32
+
+
+def test_trees_score_each_combination_once_and_every_row_gets_its_result(spark):
+    """Made-up rows with repeats, missing numbers, and a kind that fitting never saw."""
+    row = F.col("id")
+    made = spark.range(3000).select(
+        (row % 1000).alias("PassengerId"), (row % 3 == 0).cast("int").alias("Survived"),
+        F.when(row % 11 > 0, row % 30).cast("double").alias("age"), F.when(row % 7 > 0, F.when(row % 3 == 0, "b").otherwise("a")).alias("kind"),
+    )
+    forest = models.fit_tree_pipeline(encode.model_input_pipeline(["age"], ["kind"], ["age"]), models.random_forest(numTrees=5), made)
+    more = made.unionByName(made.limit(10).withColumn("kind", F.lit("new")))
+    scored = models.score(forest, more, ["PassengerId", "age", "kind"])
+    positive = vector_to_array("probability").getItem(1)
+    each = forest.transform(more).select("PassengerId", "age", "kind", positive.alias("probability"), (positive > 0.5).cast("int").alias("prediction"))
+    assert sorted(map(str, scored.collect())) == sorted(map(str, each.collect()))
+    assert "Aggregate" in scored._jdf.queryExecution().optimizedPlan().toString()
+    *encoding, trees = forest.stages
+    together = models.shared_encoding_accuracies(PipelineModel(stages=encoding), [("forest", trees)], more).first()
+    right = forest.transform(more).select(F.avg(((positive > 0.5).cast("int") == F.col("Survived")).cast("double"))).first()[0]
+    assert together["accuracy"] == pytest.approx(right)
+
+
+def test_remembered_nodes_give_the_same_forest(spark, split_tables):
+    fit, _ = split_tables
+    encoding = encode.model_input_pipeline(NUMERIC_FEATURES, CATEGORICAL_FEATURES, modeling.MODEL_FILLED)
+    rows = models.spread(encoding.fit(fit).transform(fit).select("PassengerId", "Survived", "features")).cache()
+    forests = [models.random_forest(numTrees=5, cacheNodeIds=remember).fit(rows) for remember in (True, False)]
+    assert len({forest.toDebugString.split("\n", 1)[1] for forest in forests}) == 1

@@ -20,23 +20,25 @@ from berth.sources.tables import LABELLED_SCHEMA
 CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 
 
-def _csv_folder(spark: SparkSession, tables_dir: str) -> str:
-    """The folder of a new version of the export."""
-    return new_version(f"{job_dir(spark, 'passenger_csv', tables_dir)}/passenger_train")
+# A file whose records may span lines is read whole by one task, so none gets more rows.
+ROWS_PER_FILE = 500_000
+
+
+def _export(spark: SparkSession, tables_dir: str) -> str:
+    """Write the labelled table as a new version of the export; returns its folder."""
+    folder = new_version(f"{job_dir(spark, 'passenger_csv', tables_dir)}/passenger_train")
+    write_csv(labelled_passengers(spark, tables_dir), folder, maxRecordsPerFile=str(ROWS_PER_FILE))
+    return folder
 
 
 def csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled table as CSV (a new version) and read it back typed."""
-    folder = _csv_folder(spark, tables_dir)
-    write_csv(labelled_passengers(spark, tables_dir), folder)
-    return read_csv(spark, folder, schema=LABELLED_SCHEMA, **CSV_READ_OPTIONS)
+    return read_csv(spark, _export(spark, tables_dir), schema=LABELLED_SCHEMA, **CSV_READ_OPTIONS)
 
 
 def csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table's CSV export read with inferred column types."""
-    folder = _csv_folder(spark, tables_dir)
-    write_csv(labelled_passengers(spark, tables_dir), folder)
-    return read_csv(spark, folder, **CSV_READ_OPTIONS)
+    return read_csv(spark, _export(spark, tables_dir), **CSV_READ_OPTIONS)
 
 
 # Reference SQL (DuckDB): both reads give the labelled table back unchanged.

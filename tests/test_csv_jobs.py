@@ -22,6 +22,17 @@ def test_text_with_line_breaks_comes_back_as_written(spark, tmp_path):
         assert back == {i: (name, "T\n1", "") for i, name in enumerate(names)}
 
 
+def test_no_file_of_the_export_is_larger_than_one_task_should_read(spark, tmp_path, monkeypatch):
+    rows = [(i, 1, 3, f"Doe,\n{i}", "male", 1.5, 0, 0, "T", 1.5, "C1", "S") for i in range(95)]  # made up
+    spark.createDataFrame(rows, LABELLED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "passenger_train.parquet"))
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    for job in (files.csv_write, files.csv_read):
+        back = job(spark, str(tmp_path))
+        assert sorted(map(tuple, back.collect())) == rows
+        sizes = back.groupBy(F.input_file_name()).count().collect()
+        assert len(sizes) == 10 and max(size["count"] for size in sizes) == 10
+
+
 def test_every_unlabelled_line_gets_a_prediction(spark, tmp_path):
     output = str(tmp_path / "out")
     found = modeling.csv_to_predictions(spark, tables_dir("sf0.01"), output).collect()

@@ -25,7 +25,10 @@ def parties(passengers: DataFrame, work: str) -> DataFrame:
     ticket = F.struct(F.lit("ticket"), filled(F.col("Ticket")), F.lit(""))
     cabin = F.struct(F.lit("cabin"), filled(surname()), filled(F.col("Cabin")))
     shared = passengers.select(ID, F.explode(F.array(ticket, cabin)).alias("shared")).select(ID, "shared.*").toDF(ID, "kind", "one", "two")
-    shared = shared.dropna(subset=["one", "two"]).distinct()
+    # Most rows differ, so they are dealt out before repeats are dropped; a large part of a table
+    # would otherwise have to fit in the memory of the task that reads it.
+    filled_in = F.col(ID).isNotNull() & F.col("one").isNotNull() & F.col("two").isNotNull()
+    shared = shared.where(filled_in).repartition(ID, "kind", "one", "two").distinct()
     lowest = shared.groupBy("kind", "one", "two").agg(F.min(ID).alias("low"))
     links = shared.join(lowest, ["kind", "one", "two"]).where(F.col(ID) > F.col("low")).select(F.col(ID).alias("high"), "low")
     roots = component_roots(links, lambda df, name: materialize(df, f"{work}/{name}")).withColumnRenamed("item", ID)

@@ -6,6 +6,9 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+
+from berth.plans import parties as parties_plan
 from berth.plans.parties import parties, travel_parties
 from berth.sources import labelled_passengers, unlabelled_passengers
 from tests.conftest import data_root
@@ -47,3 +50,19 @@ def test_tables_agree_with_the_search(spark):
     tables = os.path.join(data_root(), "sf0.01")
     rows = [tuple(row) for table in (labelled_passengers(spark, tables), unlabelled_passengers(spark, tables)) for row in table.select(*COLUMNS).collect()]
     assert sorted(map(tuple, travel_parties(spark, tables).collect())) == _searched(rows)
+
+
+def test_rows_are_dealt_out_before_repeats_are_dropped(spark, monkeypatch):
+    """A task that reads a large part of a table never holds all of its rows."""
+    class Planned(Exception):
+        pass
+
+    def planned(links, keep):
+        raise Planned(links._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(parties_plan, "component_roots", planned)
+    made = spark.range(100).selectExpr("id AS PassengerId", "string(id % 40) AS Ticket", "'Doe, Al' AS Name", "string(null) AS Cabin")
+    with pytest.raises(Planned) as found:
+        parties(made, "no folder is written")
+    plan = str(found.value)
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")

@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -144,26 +145,47 @@ def model_pipeline(
     return Pipeline(stages=[*stages, classifier])
 
 
+def _steps(df: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """How many ``rows`` of each column have about the same number, and their ``low`` and ``high``.
+
+    Numbers are counted on a logarithmic scale in steps of a thousandth, so a bounded table
+    comes back. Missing numbers are one more step, null; infinite ones are left out.
+    """
+    value = F.col("value")
+    entries = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
+    values = df.select(*keys, F.inline(entries)).where(F.coalesce(F.abs(value) != math.inf, F.lit(True)))
+    step = F.when(~F.isnan(value), F.signum(value) * F.round(F.log1p(F.abs(value)) * 1000))
+    return values.groupBy(*keys, "place", step.alias("step")).agg(F.count(F.lit(1)).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+
+
+def _edges(steps: pd.DataFrame, bins: int) -> list[float]:
+    """The values between at most ``bins`` about equally full bins, from a column's sorted steps."""
+    if steps.empty:
+        return []
+    upto = steps["rows"].cumsum().to_numpy()
+    place = range(len(steps)) if len(steps) <= bins else -(-upto * bins // upto[-1])
+    low, high = steps["low"].to_numpy(), steps["high"].to_numpy()
+    return [float(high[i - 1] / 2 + low[i] / 2) for i in range(1, len(steps)) if place[i] != place[i - 1]]
+
+
 def bin_edges(df: DataFrame, columns: Sequence[str], bins: int = 32) -> dict[str, list[float]]:
     """The values between the bins of each column: at most ``bins`` bins, about equally full.
 
-    Values are counted on a logarithmic scale in steps of a thousandth, so a bounded table
-    comes back. The same values give the same edges, however they are stored. With at most
-    ``bins`` steps, each is a bin of its own.
+    The same values give the same edges, however they are stored. With at most ``bins``
+    different steps, each is a bin of its own.
     """
-    value = F.col("value")
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])))
-    step = F.signum(value) * F.round(F.log1p(F.abs(value)) * 1000)
-    steps = values.where(F.abs(value) < math.inf).groupBy("name", step.alias("step")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")
+    steps = _steps(df, columns).toPandas().dropna(subset="step").sort_values("low")
+    return {c: _edges(steps[steps["place"] == i], bins) for i, c in enumerate(columns)}
+
+
+def _buckets(edges: dict[str, list[float]]) -> Bucketizer:
+    """Stage adding ``<c>_bucket``: the bin of each number, with one more for missing ones."""
+    return Bucketizer(
+        splitsArray=[[-math.inf, *(between or [0.0]), math.inf] for between in edges.values()],
+        inputCols=list(edges),
+        outputCols=[f"{c}_bucket" for c in edges],
+        handleInvalid="keep",
     )
-    edges: dict[str, list[float]] = {c: [] for c in columns}
-    for name, found in steps.toPandas().sort_values(["name", "low"]).groupby("name"):
-        upto = found["rows"].cumsum().to_numpy()
-        place = range(len(found)) if len(found) <= bins else -(-upto * bins // upto[-1])
-        low, high = found["low"].to_numpy(), found["high"].to_numpy()
-        edges[name] = [float(high[i - 1] / 2 + low[i] / 2) for i in range(1, len(found)) if place[i] != place[i - 1]]
-    return edges
 
 
 def with_bins(encoding: PipelineModel, df: DataFrame, bins: int = 32) -> PipelineModel:
@@ -171,21 +193,75 @@ def with_bins(encoding: PipelineModel, df: DataFrame, bins: int = 32) -> Pipelin
 
     Trees only tell bins apart, so for them nothing is lost, and many rows become equal.
     """
-    inputs = encoding.stages[-1].getInputCols()
     encoded = encoding.transform(df)
-    numbers = [c for c in inputs if isinstance(encoded.schema[c].dataType, NumericType)]
-    edges = bin_edges(encoded, numbers, bins)
-    buckets = Bucketizer(
-        splitsArray=[[-math.inf, *(edges[c] or [0.0]), math.inf] for c in numbers],
-        inputCols=numbers,
-        outputCols=[f"{c}_bucket" for c in numbers],
-        handleInvalid="keep",
-    )
+    numbers = [c for c in encoding.stages[-1].getInputCols() if isinstance(encoded.schema[c].dataType, NumericType)]
+    return _add_bins(encoding, bin_edges(encoded, numbers, bins))
+
+
+def _add_bins(encoding: PipelineModel, edges: dict[str, list[float]]) -> PipelineModel:
     # As plain integers the bins keep their order; MLlib would take buckets for categories.
-    plain = ", ".join(f"CAST(`{c}_bucket` AS int) AS `{bin_col(c)}`" for c in numbers)
+    plain = ", ".join(f"CAST(`{c}_bucket` AS int) AS `{bin_col(c)}`" for c in edges)
     ordered = SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")
-    assembled = VectorAssembler(inputCols=[bin_col(c) if c in numbers else c for c in inputs], outputCol=BINNED)
-    return PipelineModel(stages=[*encoding.stages, buckets, ordered, assembled])
+    inputs = encoding.stages[-1].getInputCols()
+    assembled = VectorAssembler(inputCols=[bin_col(c) if c in edges else c for c in inputs], outputCol=BINNED)
+    return PipelineModel(stages=[*encoding.stages, _buckets(edges), ordered, assembled])
+
+
+def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None = None, folds: int = 0, bins: int = 32) -> tuple[list[PipelineModel], DataFrame]:
+    """``encoding``, from ``model_input_pipeline``, with bins, fitted for each fold and for all rows.
+
+    Returns the encodings fitted without fold 0, 1 and so on, the one fitted on all rows last,
+    and a table that stands for ``df`` wherever only these encodings' bins matter: ``label``,
+    ``fold``, features, and how many ``rows`` have them. Two counts over ``df`` serve all
+    fits, as the counts of several folds add up. Missing numbers are filled with the median,
+    exact to a thousandth.
+    """
+    stages = encoding.getStages()
+    categories = [c.removesuffix(key_col("")) for stage in stages if isinstance(stage, StringIndexer) for c in stage.getInputCols()]
+    filled = {new: c for stage in stages if isinstance(stage, Imputer) for c, new in zip(stage.getInputCols(), stage.getOutputCols())}
+    assembled = [c for c in stages[-1].getInputCols() if c not in map(vector_col, categories)]
+    numbers = [filled.get(c, c) for c in assembled]
+    keys = [label] if fold is None else [label, fold]
+    df = df.select(*keys, *numbers, *categories)
+    steps = _steps(df, numbers, *keys[1:]).toPandas()
+    kinds = df.groupBy(*keys[1:], *categories).agg(F.count(F.lit(1)).alias("rows")).toPandas()
+    fitted, every = [], {c: set() for c in numbers}
+    for left_out in [*range(folds), None]:
+        fit_steps, fit_kinds = (counts if left_out is None else counts[counts[fold] != left_out] for counts in (steps, kinds))
+        medians, edges = {}, {}
+        for place, (c, number) in enumerate(zip(assembled, numbers)):
+            own = fit_steps[fit_steps["place"] == place]
+            missing = own.loc[own["step"].isna(), "rows"].sum()
+            own = own.groupby("step").agg({"rows": "sum", "low": "min", "high": "max"}).sort_values("low")
+            if c in filled:
+                median = int((own["rows"].cumsum() * 2 < own["rows"].sum()).sum())
+                medians[number] = float(own["low"].iloc[median]) if len(own) else None
+                own.iloc[median : median + 1, 0] += missing
+            edges[c] = _edges(own, bins)
+            every[number].update(edges[c])
+        fitted.append(_add_bins(_fit_counted(stages, df, fit_kinds, categories, medians), edges))
+    buckets = _buckets({c: sorted(edges) for c, edges in every.items()})
+    alike = buckets.transform(df).groupBy(*keys, *categories, *buckets.getOutputCols())
+    return fitted, alike.agg(*[F.min(c).alias(c) for c in numbers], F.count(F.lit(1)).alias("rows")).drop(*buckets.getOutputCols())
+
+
+def _fit_counted(stages: Sequence, df: DataFrame, kinds: pd.DataFrame, categories: Sequence[str], medians: dict[str, float | None]) -> PipelineModel:
+    """The stages of ``model_input_pipeline``, fitted on counted categories and known medians."""
+    fitted = []
+    for stage in stages:
+        if isinstance(stage, StringIndexer):
+            for c in categories:
+                found = sorted(kinds.groupby(c)["rows"].sum().items(), key=lambda entry: (-entry[1], entry[0]))
+                labels = [f"{CATEGORY_PREFIX}{value}" for value, _ in found]
+                fitted.append(StringIndexerModel.from_labels(labels, key_col(c), index_col(c), stage.getHandleInvalid()))
+            continue
+        if isinstance(stage, OneHotEncoder):
+            stage = stage.fit(PipelineModel(stages=fitted).transform(df))  # the sizes are in the schema
+        elif isinstance(stage, Imputer):
+            row = df.sparkSession.createDataFrame([tuple(medians.values())], ", ".join(f"`{c}` double" for c in medians))
+            stage = stage.fit(row)
+        fitted.append(stage)
+    return PipelineModel(stages=fitted)
 
 
 def alike_stages(encoding: PipelineModel) -> tuple[PipelineModel, list[str], PipelineModel]:
@@ -200,14 +276,16 @@ def alike_stages(encoding: PipelineModel) -> tuple[PipelineModel, list[str], Pip
     return PipelineModel(stages=numbers), [*vectors[0].getInputCols(), *bins], PipelineModel(stages=[vectors[0], vectors[-1]])
 
 
-def count_alike(encoding: PipelineModel, df: DataFrame, label: str) -> DataFrame:
+def count_alike(encoding: PipelineModel, df: DataFrame, label: str, rows: str | None = None) -> DataFrame:
     """``label``, the ``BINNED`` features and how many ``rows`` of ``df`` have both.
 
     ``encoding`` comes from ``with_bins``. Rows are counted by their bins and category
-    indexes, and only one row of each combination is made into a vector.
+    indexes, and only one row of each combination is made into a vector. Where each row of
+    ``df`` stands for several, ``rows`` is the column that has their number.
     """
     numbers, keys, vectors = alike_stages(encoding)
-    counts = numbers.transform(df).groupBy(label, *keys).agg(F.count(F.lit(1)).alias("rows"))
+    count = F.count(F.lit(1)) if rows is None else F.sum(rows)
+    counts = numbers.transform(df).groupBy(label, *keys).agg(count.alias("rows"))
     return vectors.transform(counts).select(label, BINNED, "rows")
 
 

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from berth.operators import encode
@@ -190,18 +190,56 @@ def fit_trees(encoding: PipelineModel, classifier, rows: DataFrame) -> PipelineM
 def fit_tree_pipeline(encoding: Pipeline, classifier, train: DataFrame, label: str = "Survived") -> PipelineModel:
     """Fit ``encoding`` and a forest or boosted trees on ``train``; return the whole model."""
     with kept(train) as train:
-        fitted = encode.with_bins(encoding.fit(train), train)
-        with kept(encode.count_alike(fitted, train, label)) as counts, kept(weighted_rows(counts)) as rows:
+        (fitted,), alike = encode.fit_folds(encoding, train, label)
+        with kept(encode.count_alike(fitted, alike, label, "rows")) as counts, kept(weighted_rows(counts)) as rows:
             return fit_trees(fitted, classifier, rows)
 
 
+@dataclass
+class Folds:
+    """A table in folds, its encodings fitted without each fold and on all rows, and the rows alike to them.
+
+    ``alike`` serves all trees; ``table`` stays cached until it is released.
+    """
+
+    table: DataFrame
+    without: list[PipelineModel]
+    encoding: PipelineModel
+    alike: DataFrame
+    label: str
+
+    def fit(self, fold: int, classifier) -> PipelineModel:
+        """A forest or boosted trees, with their encoding, fitted on all other folds."""
+        counts = encode.count_alike(self.without[fold], self.alike.where(F.col("_fold") != fold), self.label, "rows")
+        with kept(counts) as counts, kept(weighted_rows(counts)) as rows:
+            return fit_trees(self.without[fold], classifier, rows)
+
+    def fit_each(self, classifier, parallelism: int = 5) -> list[PipelineModel]:
+        """``fit`` for every fold, ``parallelism`` of them at once."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(lambda fold: self.fit(fold, classifier), range(len(self.without))))
+
+    def held_out(self, fold: int) -> DataFrame:
+        return self.alike.where(F.col("_fold") == fold)
+
+
+@contextmanager
+def folded(encoding: Pipeline, train: DataFrame, fold: Column, folds: int, label: str = "Survived") -> Iterator[Folds]:
+    """``train`` in folds, prepared for fitting trees without each of them."""
+    with kept(train.withColumn("_fold", fold)) as with_fold:
+        (*without, everything), alike = encode.fit_folds(encoding, with_fold, label, "_fold", folds)
+        with kept(alike) as alike:
+            alike.count()
+            yield Folds(with_fold, without, everything, alike, label)
+
+
 @dataclass
 class TuningResult:
     best_model: PipelineModel
     grid: DataFrame
 
 
-def fold_of(folds: int, seed: int, columns: Sequence[str]) -> F.Column:
+def fold_of(folds: int, seed: int, columns: Sequence[str]) -> Column:
     """Fold of each row (0 to folds - 1) by a seeded hash of ``columns``.
 
     It depends on the row alone, not on how the input is split. Equal rows share a fold, so
@@ -210,27 +248,17 @@ def fold_of(folds: int, seed: int, columns: Sequence[str]) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(folds)).cast("int")
 
 
-def _grid_accuracies(
-    encoding: Pipeline,
-    forest: RandomForestClassifier,
-    fit_rows: DataFrame,
-    held_rows: DataFrame,
-    grid: Sequence[tuple[int, int]],
-    label: str,
-) -> list[float | None]:
-    """Held-out accuracy of each (trees, depth) point; null where no row is held out.
+def _grid_accuracies(folds: Folds, fold: int, forest: RandomForestClassifier, grid: Sequence[tuple[int, int]]) -> list[float | None]:
+    """Accuracy of each (trees, depth) point on a fold held out; null where it has no row.
 
     One forest, the largest of the grid, is fitted, and the smaller ones are read off it.
     Rows alike in all features get the same prediction, so each combination is scored once.
     """
-    fitted_encoding = encode.with_bins(encoding.fit(fit_rows), fit_rows)
     trees, depth = max(t for t, _ in grid), max(d for _, d in grid)
-    largest = forest.copy({forest.numTrees: trees, forest.maxDepth: depth})
-    with kept(encode.count_alike(fitted_encoding, fit_rows, label)) as counts, kept(weighted_rows(counts)) as rows:
-        model = fit_trees(fitted_encoding, largest, rows).stages[-1]
-    held = encode.count_alike(fitted_encoding, held_rows, label)
-    held = held.select(label, "rows", nested_predictions(model, grid, encode.BINNED).alias("predicted"))
-    hits = [F.sum(F.when(F.col("predicted")[i] == F.col(label), F.col("rows")).otherwise(0)) / F.sum("rows") for i in range(len(grid))]
+    model = folds.fit(fold, forest.copy({forest.numTrees: trees, forest.maxDepth: depth})).stages[-1]
+    held = encode.count_alike(folds.without[fold], folds.held_out(fold), folds.label, "rows")
+    held = held.select(folds.label, "rows", nested_predictions(model, grid, encode.BINNED).alias("predicted"))
+    hits = [F.sum(F.when(F.col("predicted")[i] == F.col(folds.label), F.col("rows")).otherwise(0)) / F.sum("rows") for i in range(len(grid))]
     return list(held.agg(*hits).first())
 
 
@@ -245,39 +273,38 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 5,
     label: str = "Survived",
-    fitted_encoding: PipelineModel | None = None,
-    rows: DataFrame | None = None,
 ) -> TuningResult:
-    """K-fold search of the forest over tree count and depth; the best point refitted on all rows.
+    """K-fold search of the forest over tree count and depth; the best point refitted on all rows."""
+    with folded(encoding, train, fold_of(folds, seed, train.columns), folds, label) as split:
+        split.table.unpersist()
+        counts = encode.count_alike(split.encoding, split.alike, label, "rows")
+        with kept(counts) as counts, kept(weighted_rows(counts)) as rows:
+            return search_forest(spark, split, rows, forest, num_trees, max_depth, parallelism)
+
+
+def search_forest(
+    spark: SparkSession,
+    split: Folds,
+    rows: DataFrame,
+    forest: RandomForestClassifier,
+    num_trees: Sequence[int] = (50, 100),
+    max_depth: Sequence[int] = (3, 5, 7),
+    parallelism: int = 5,
+) -> TuningResult:
+    """``tune_forest`` for a table already in folds and all its ``weighted_rows``.
 
     Per fold, the encoding and one forest are fitted on the other folds, and the held-out
     fold is scored by every forest of the grid within it; ``parallelism`` folds run at once.
-    ``mean_accuracy`` is
-    the mean of the per-fold accuracies; the best point (first on ties) is refitted, with
-    its encoding, on all rows. A caller that already holds the encoding fitted on all rows
-    (``fitted_encoding``) and their ``weighted_rows`` (``rows``) saves that refit.
+    ``mean_accuracy`` is the mean of the per-fold accuracies; the best point (first on ties)
+    is refitted, with its encoding, on all rows.
     """
     grid = [(int(t), int(d)) for t in num_trees for d in max_depth]
-    per_point: dict[tuple[int, int], list[float]] = {g: [] for g in grid}
-    with kept(train.withColumn("_fold", fold_of(folds, seed, train.columns))) as with_fold:
-        def evaluate(k: int) -> list[float | None]:
-            fit_rows = with_fold.filter(F.col("_fold") != k).drop("_fold")
-            held_rows = with_fold.filter(F.col("_fold") == k).drop("_fold")
-            return _grid_accuracies(encoding, forest, fit_rows, held_rows, grid, label)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            per_fold = list(pool.map(evaluate, range(folds)))
-        for scores in per_fold:
-            for point, acc in zip(grid, scores):
-                if acc is not None:  # an empty fold measures nothing
-                    per_point[point].append(acc)
-    means = [sum(per_point[g]) / max(len(per_point[g]), 1) for g in grid]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_fold = list(pool.map(lambda fold: _grid_accuracies(split, fold, forest, grid), range(len(split.without))))
+    measured = [[acc for acc in point if acc is not None] for point in zip(*per_fold)]  # an empty fold measures nothing
+    means = [sum(point) / max(len(point), 1) for point in measured]
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     best_trees, best_depth = grid[best]
-    best_forest = forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth})
-    if fitted_encoding is not None and rows is not None:
-        best_model = fit_trees(fitted_encoding, best_forest, rows)
-    else:
-        best_model = fit_tree_pipeline(encoding, best_forest, train, label)
+    best_model = fit_trees(split.encoding, forest.copy({forest.numTrees: best_trees, forest.maxDepth: best_depth}), rows)
     table = [(t, d, float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, means))]
     return TuningResult(best_model, spark.createDataFrame(table, "num_trees int, max_depth int, mean_accuracy double, best boolean"))

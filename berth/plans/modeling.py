@@ -47,6 +47,7 @@ CANDIDATES = [
 ]
 # Numbers that may be missing and are filled with training medians before a model sees them.
 MODEL_FILLED = ["Pclass", "Age", "Fare", "FamilySize"]
+FOLDS, FOLD_SEED = 5, 42
 
 
 def _pipeline(classifier):
@@ -132,26 +133,30 @@ def fit_trees(train: DataFrame, classifier) -> PipelineModel:
     return models.fit_tree_pipeline(_model_input(), classifier, model_columns(train))
 
 
-def fit_candidates(spark: SparkSession, train: DataFrame, tune: bool = True) -> Candidates:
+def in_folds(train: DataFrame, columns: Sequence[str] | None = None):
+    """An engineered labelled table in folds by a hash of ``columns``, all by default, for fitting trees."""
+    train = model_columns(train)
+    return models.folded(_model_input(), train, models.fold_of(FOLDS, FOLD_SEED, columns or train.columns), FOLDS)
+
+
+def fit_candidates(spark: SparkSession, train: DataFrame) -> Candidates:
     """Fit forest, logistic regression and boosted trees, and tune a forest by 5-fold search.
 
     The candidates share one fitted encoding, and the trees one table of weighted rows.
     """
-    with models.kept(model_columns(train)) as train:
-        encoding = encode.with_bins(_model_input().fit(train), train)
-        logistic = models.logistic_regression().fit(encoding.transform(train).select(LABEL, "features"))
-        with models.kept(encode.count_alike(encoding, train, LABEL)) as counts, models.kept(models.weighted_rows(counts)) as rows:
+    with in_folds(train) as split:
+        encoding = split.encoding
+        logistic = models.logistic_regression().fit(encoding.transform(split.table).select(LABEL, "features"))
+        split.table.unpersist()
+        with models.kept(encode.count_alike(encoding, split.alike, LABEL, "rows")) as counts, models.kept(models.weighted_rows(counts)) as rows:
+            tuned = models.search_forest(spark, split, rows, models.random_forest())
             fitted = {
                 "random_forest": models.fit_trees(encoding, models.random_forest(), rows),
                 "logistic_regression": PipelineModel(stages=[*encoding.stages, logistic]),
                 "boosted_trees": models.fit_trees(encoding, models.boosted_trees(), rows),
+                "tuned_random_forest": tuned.best_model,
             }
-            grid = None
-            if tune:
-                result = models.tune_forest(spark, _model_input(), models.random_forest(), train, fitted_encoding=encoding, rows=rows)
-                fitted["tuned_random_forest"] = result.best_model
-                grid = result.grid
-    return Candidates(fitted, grid, encoding)
+    return Candidates(fitted, tuned.grid, encoding)
 
 
 def candidate_board(candidates: Candidates, train: DataFrame) -> DataFrame:

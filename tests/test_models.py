@@ -214,6 +214,23 @@ def test_bins_hold_about_as_many_rows_each_and_do_not_depend_on_storage(spark):
     assert max(counts) < 2 * 20_000 / 32
 
 
+def test_folds_are_encoded_from_one_count_as_if_fitted_alone(spark):
+    """Made-up rows with missing numbers; few combinations stand for all of them."""
+    row = F.col("id")
+    made = spark.range(20_000).select(
+        (row % 3 == 0).cast("int").alias("Survived"), F.when(row % 11 == 0, F.lit(float("nan"))).when(row % 13 > 0, row % 40).cast("double").alias("age"),
+        F.when(row % 7 > 0, F.when(row % 3 == 0, "b").otherwise("a")).alias("kind"), F.pmod(F.xxhash64(row), F.lit(3)).alias("fold"),
+    )
+    encoding = encode.model_input_pipeline(["age"], ["kind"], ["age"])
+    fitted, alike = encode.fit_folds(encoding, made, "Survived", "fold", 3)
+    assert len(fitted) == 4 and alike.count() < 1500 and alike.agg(F.sum("rows")).first()[0] == 20_000
+    for fold, together in enumerate(fitted):
+        rows = made.where(F.col("fold") != fold)  # the last encoding is fitted on all rows
+        alone = encode.with_bins(encoding.fit(rows), rows)
+        counts = encode.count_alike(together, alike.where(F.col("fold") != fold), "Survived", "rows")
+        assert sorted(map(str, counts.collect())) == sorted(map(str, encode.count_alike(alone, rows, "Survived").collect()))
+
+
 def test_trees_score_each_combination_once_and_every_row_gets_its_result(spark):
     """Made-up rows with repeats, missing numbers, and a kind that fitting never saw."""
     row = F.col("id")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.operators import models
-from berth.plans.modeling import fit_forest
+from berth.plans.modeling import FOLD_SEED, FOLDS, in_folds
 from berth.plans.passengers import CATEGORICAL_FEATURES, NUMERIC_FEATURES, engineer_features, family_size
 from berth.sources import labelled_passengers, materialize, run_dir
 from berth.sources.tables import ID
 
-FOLDS, SEED = 5, 42
 LABEL = "Survived"
 #: The report's groups, by the column that carries each one's raw value through the scoring.
 GROUPS = {"Pclass": "raw_class", "Sex": "raw_sex", "FamilySize": "raw_family", "Embarked": "raw_port"}
@@ -29,14 +28,16 @@ def _scored_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = labelled_passengers(spark, tables_dir)
     groups = {"raw_class": F.col("Pclass"), "raw_sex": F.col("Sex"), "raw_family": family_size(), "raw_port": F.col("Embarked")}
     kept = raw.withColumns({name: value.cast("string") for name, value in groups.items()})
-    kept = kept.withColumn("fold", models.fold_of(FOLDS, SEED, [ID]))
+    kept = kept.withColumn("fold", models.fold_of(FOLDS, FOLD_SEED, [ID]))
     inputs = [ID, LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     table = materialize(engineer_features(kept).select("fold", *inputs, *groups), f"{work}/inputs")
-    scored = []
-    for fold in range(FOLDS):
-        fitted = fit_forest(table.where(F.col("fold") != fold))
-        scored.append(models.score(fitted, table.where(F.col("fold") == fold), [ID, LABEL, "fold", *groups]))
-    return materialize(reduce(DataFrame.unionByName, scored), f"{work}/scores")
+    with in_folds(table, [ID]) as split:
+        split.table.unpersist()
+        scored = [
+            models.score(fitted, table.where(F.col("fold") == fold), [ID, LABEL, "fold", *groups], seen=split.held_out(fold))
+            for fold, fitted in enumerate(split.fit_each(models.random_forest()))
+        ]
+        return materialize(reduce(DataFrame.unionByName, scored), f"{work}/scores")
 
 
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

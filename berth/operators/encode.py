@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, ImputerModel, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,8 +213,8 @@ def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None =
     Returns the encodings fitted without fold 0, 1 and so on, the one fitted on all rows last,
     and a table that stands for ``df`` wherever only these encodings' bins matter: ``label``,
     ``fold``, features, and how many ``rows`` have them. Two counts over ``df`` serve all
-    fits, as the counts of several folds add up. Missing numbers are filled with the median,
-    exact to a thousandth.
+    fits, as the counts of several folds add up. Only where numbers are missing, each fold
+    needs medians of its own.
     """
     stages = encoding.getStages()
     categories = [c.removesuffix(key_col("")) for stage in stages if isinstance(stage, StringIndexer) for c in stage.getInputCols()]
@@ -225,28 +225,31 @@ def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None =
     df = df.select(*keys, *numbers, *categories)
     steps = _steps(df, numbers, *keys[1:]).toPandas()
     kinds = df.groupBy(*keys[1:], *categories).agg(F.count(F.lit(1)).alias("rows")).toPandas()
+    imputer = next((stage for stage in stages if isinstance(stage, Imputer)), None)
+    medians = imputer and imputer.fit(df)
+    missing_some = steps["step"].isna().any()
     fitted, every = [], {c: set() for c in numbers}
     for left_out in [*range(folds), None]:
         fit_steps, fit_kinds = (counts if left_out is None else counts[counts[fold] != left_out] for counts in (steps, kinds))
-        medians, edges = {}, {}
+        fills = imputer.fit(df.where(F.col(fold) != left_out)) if imputer and missing_some and left_out is not None else medians
+        values, edges = fills.surrogateDF.first().asDict() if fills else {}, {}
         for place, (c, number) in enumerate(zip(assembled, numbers)):
             own = fit_steps[fit_steps["place"] == place]
             missing = own.loc[own["step"].isna(), "rows"].sum()
             own = own.groupby("step").agg({"rows": "sum", "low": "min", "high": "max"}).sort_values("low")
-            if c in filled:
-                median = int((own["rows"].cumsum() * 2 < own["rows"].sum()).sum())
-                medians[number] = float(own["low"].iloc[median]) if len(own) else None
-                own.iloc[median : median + 1, 0] += missing
+            if c in filled and missing:
+                place_filled = own["low"].searchsorted(values[number], side="right") - 1
+                own.iloc[place_filled, 0] += missing
             edges[c] = _edges(own, bins)
             every[number].update(edges[c])
-        fitted.append(_add_bins(_fit_counted(stages, df, fit_kinds, categories, medians), edges))
+        fitted.append(_add_bins(_fit_counted(stages, df, fit_kinds, categories, fills), edges))
     buckets = _buckets({c: sorted(edges) for c, edges in every.items()})
     alike = buckets.transform(df).groupBy(*keys, *categories, *buckets.getOutputCols())
     return fitted, alike.agg(*[F.min(c).alias(c) for c in numbers], F.count(F.lit(1)).alias("rows")).drop(*buckets.getOutputCols())
 
 
-def _fit_counted(stages: Sequence, df: DataFrame, kinds: pd.DataFrame, categories: Sequence[str], medians: dict[str, float | None]) -> PipelineModel:
-    """The stages of ``model_input_pipeline``, fitted on counted categories and known medians."""
+def _fit_counted(stages: Sequence, df: DataFrame, kinds: pd.DataFrame, categories: Sequence[str], fills: ImputerModel | None) -> PipelineModel:
+    """The stages of ``model_input_pipeline``, fitted on counted categories, with the medians in ``fills``."""
     fitted = []
     for stage in stages:
         if isinstance(stage, StringIndexer):
@@ -258,8 +261,7 @@ def _fit_counted(stages: Sequence, df: DataFrame, kinds: pd.DataFrame, categorie
         if isinstance(stage, OneHotEncoder):
             stage = stage.fit(PipelineModel(stages=fitted).transform(df))  # the sizes are in the schema
         elif isinstance(stage, Imputer):
-            row = df.sparkSession.createDataFrame([tuple(medians.values())], ", ".join(f"`{c}` double" for c in medians))
-            stage = stage.fit(row)
+            stage = fills
         fitted.append(stage)
     return PipelineModel(stages=fitted)
 

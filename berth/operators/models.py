@@ -93,18 +93,19 @@ def leaderboard(entries: Sequence[tuple[str, int, DataFrame]]) -> DataFrame:
 
 
 def shared_encoding_accuracies(
-    encoding: PipelineModel, classifiers: Sequence[tuple[str, object]], df: DataFrame, label: str = "Survived"
+    encoding: PipelineModel, classifiers: Sequence[tuple[str, object]], df: DataFrame, label: str = "Survived", counts: DataFrame | None = None
 ) -> DataFrame:
     """``model, accuracy`` of several classifiers that share one fitted encoding.
 
     The rows are encoded once and every classifier adds its own output columns. Trees fitted
-    on binned features score each combination of them once, counted with its rows.
+    on binned features score each combination of them once, counted with its rows; ``counts``
+    may hold these combinations if ``encode.count_alike`` has counted them already.
     """
     trees = [(name, model) for name, model in classifiers if model.getFeaturesCol() == encode.BINNED]
     others = [(name, model) for name, model in classifiers if model.getFeaturesCol() != encode.BINNED]
     tables = []
     if trees:
-        tables.append(_accuracies(encode.count_alike(encoding, df, label), trees, label))
+        tables.append(_accuracies(encode.count_alike(encoding, df, label) if counts is None else counts, trees, label))
     if others:
         tables.append(_accuracies(encoding.transform(df).withColumn("rows", F.lit(1)), others, label))
     return reduce(DataFrame.unionByName, tables)

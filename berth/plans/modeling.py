@@ -120,7 +120,7 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 class Candidates:
     fitted: dict[str, PipelineModel]
     grid: DataFrame
-    encoding: PipelineModel
+    accuracies: DataFrame | None
 
 
 def model_columns(train: DataFrame) -> DataFrame:
@@ -139,36 +139,34 @@ def in_folds(train: DataFrame, columns: Sequence[str] | None = None):
     return models.folded(_model_input(), train, models.fold_of(FOLDS, FOLD_SEED, columns or train.columns), FOLDS)
 
 
-def fit_candidates(spark: SparkSession, train: DataFrame) -> Candidates:
+def fit_candidates(spark: SparkSession, train: DataFrame, measure: bool = True) -> Candidates:
     """Fit forest, logistic regression and boosted trees, and tune a forest by 5-fold search.
 
-    The candidates share one fitted encoding, and the trees one table of weighted rows.
+    The candidates share one fitted encoding, and the trees one table of weighted rows. To
+    ``measure`` their accuracy on ``train``, both are read again while they are at hand.
     """
     with in_folds(train) as split:
         encoding = split.encoding
         logistic = models.logistic_regression().fit(encoding.transform(split.table).select(LABEL, "features"))
+        measured = models.shared_encoding_accuracies(encoding, [("logistic_regression", logistic)], split.table).collect() if measure else []
         split.table.unpersist()
         with models.kept(encode.count_alike(encoding, split.alike, LABEL, "rows")) as counts, models.kept(models.weighted_rows(counts)) as rows:
             tuned = models.search_forest(spark, split, rows, models.random_forest())
-            fitted = {
+            trees = {
                 "random_forest": models.fit_trees(encoding, models.random_forest(), rows),
-                "logistic_regression": PipelineModel(stages=[*encoding.stages, logistic]),
                 "boosted_trees": models.fit_trees(encoding, models.boosted_trees(), rows),
                 "tuned_random_forest": tuned.best_model,
             }
-    return Candidates(fitted, tuned.grid, encoding)
+            if measure:
+                classifiers = [(name, model.stages[-1]) for name, model in trees.items()]
+                measured += models.shared_encoding_accuracies(encoding, classifiers, split.alike, counts=counts).collect()
+    fitted = trees | {"logistic_regression": PipelineModel(stages=[*encoding.stages, logistic])}
+    return Candidates(fitted, tuned.grid, spark.createDataFrame(measured, "model string, accuracy double") if measure else None)
 
 
-def candidate_board(candidates: Candidates, train: DataFrame) -> DataFrame:
-    """Training accuracy of every fitted candidate, with the kept one marked.
-
-    All candidates share one fitted encoding, so the labelled table is encoded once for the
-    trees and once for the logistic regression.
-    """
-    present = [(name, priority) for name, priority in CANDIDATES if name in candidates.fitted]
-    classifiers = [(name, candidates.fitted[name].stages[-1]) for name, _ in present]
-    accuracies = models.shared_encoding_accuracies(candidates.encoding, classifiers, train)
-    return models.rank_candidates(accuracies, dict(present))
+def candidate_board(candidates: Candidates) -> DataFrame:
+    """Training accuracy of every fitted candidate, with the kept one marked."""
+    return models.rank_candidates(candidates.accuracies, dict(CANDIDATES))
 
 
 def selected_name(board: DataFrame) -> str:
@@ -227,7 +225,7 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard of the four candidates by training accuracy, the kept one marked."""
     tables = _tables(spark, tables_dir)
     candidates = fit_candidates(spark, tables.train)
-    return candidate_board(candidates, tables.train)
+    return candidate_board(candidates)
 
 
 def fitted_selection(spark: SparkSession, tables: FeatureTables, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, PipelineModel]:
@@ -236,7 +234,7 @@ def fitted_selection(spark: SparkSession, tables: FeatureTables, keys: Sequence[
     Returns (predictions, leaderboard, kept model). Predictions have ``keys`` too.
     """
     candidates = fit_candidates(spark, tables.train)
-    board = candidate_board(candidates, tables.train).cache()
+    board = candidate_board(candidates).cache()
     chosen = candidates.fitted[selected_name(board)]
     scored = models.score(chosen, tables.test, [*keys, ID])
     return scored.select(*keys, ID, F.col("prediction").cast("int").alias(LABEL)), board, chosen
@@ -377,7 +375,7 @@ def held_out_candidates(spark: SparkSession, tables_dir: str) -> tuple[dict[str,
     raw = labelled_passengers(spark, tables_dir)
     fit_side = engineer_features(raw.filter(~held_out()))
     test_side = engineer_features(raw.filter(held_out()))
-    fitted = fit_candidates(spark, fit_side).fitted
+    fitted = fit_candidates(spark, fit_side, measure=False).fitted
     return {name: fitted[name] for name, _ in CANDIDATES}, HeldOut(test_side, majority_label(fit_side))
 
 

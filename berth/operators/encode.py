@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Bucketizer, Imputer, ImputerModel, OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -213,8 +213,7 @@ def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None =
     Returns the encodings fitted without fold 0, 1 and so on, the one fitted on all rows last,
     and a table that stands for ``df`` wherever only these encodings' bins matter: ``label``,
     ``fold``, features, and how many ``rows`` have them. Two counts over ``df`` serve all
-    fits, as the counts of several folds add up. Only where numbers are missing, each fold
-    needs medians of its own.
+    fits, as the counts of several folds add up, and one more pass their medians.
     """
     stages = encoding.getStages()
     categories = [c.removesuffix(key_col("")) for stage in stages if isinstance(stage, StringIndexer) for c in stage.getInputCols()]
@@ -226,13 +225,14 @@ def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None =
     steps = _steps(df, numbers, *keys[1:]).toPandas()
     kinds = df.groupBy(*keys[1:], *categories).agg(F.count(F.lit(1)).alias("rows")).toPandas()
     imputer = next((stage for stage in stages if isinstance(stage, Imputer)), None)
-    medians = imputer and imputer.fit(df)
-    missing_some = steps["step"].isna().any()
+    missing = [c for place, c in enumerate(numbers) if steps.loc[steps["place"] == place, "step"].isna().any()]
+    medians = _fold_medians(imputer, df, fold, folds, missing) if imputer else [{}] * (folds + 1)
     fitted, every = [], {c: set() for c in numbers}
-    for left_out in [*range(folds), None]:
+    for left_out, values in zip([*range(folds), None], medians):
         fit_steps, fit_kinds = (counts if left_out is None else counts[counts[fold] != left_out] for counts in (steps, kinds))
-        fills = imputer.fit(df.where(F.col(fold) != left_out)) if imputer and missing_some and left_out is not None else medians
-        values, edges = fills.surrogateDF.first().asDict() if fills else {}, {}
+        # The median of a single row is its value.
+        fills = imputer and imputer.fit(df.sparkSession.range(1).select(*[F.lit(value).alias(c) for c, value in values.items()]))
+        edges = {}
         for place, (c, number) in enumerate(zip(assembled, numbers)):
             own = fit_steps[fit_steps["place"] == place]
             missing = own.loc[own["step"].isna(), "rows"].sum()
@@ -248,6 +248,19 @@ def fit_folds(encoding: Pipeline, df: DataFrame, label: str, fold: str | None =
     return fitted, alike.agg(*[F.min(c).alias(c) for c in numbers], F.count(F.lit(1)).alias("rows")).drop(*buckets.getOutputCols())
 
 
+def _fold_medians(imputer: Imputer, df: DataFrame, fold: str | None, folds: int, missing: Sequence[str]) -> list[dict[str, float]]:
+    """The medians that ``imputer`` finds without fold 0, 1 and so on, and in all rows, from one pass.
+
+    Only columns with ``missing`` numbers need medians of their own for each fold.
+    """
+    columns = imputer.getInputCols()
+    own = {(left_out, c): f"{c} without {left_out}" for left_out in range(folds) for c in columns if c in missing}
+    every = df.select(*columns, *[F.when(F.col(fold) != left_out, F.col(c)).alias(name) for (left_out, c), name in own.items()])
+    fitted = imputer.copy({imputer.inputCols: every.columns, imputer.outputCols: [filled_col(c) for c in every.columns]}).fit(every)
+    found = fitted.surrogateDF.first()
+    return [{c: found[own.get((left_out, c), c)] for c in columns} for left_out in [*range(folds), None]]
+
+
 def _fit_counted(stages: Sequence, df: DataFrame, kinds: pd.DataFrame, categories: Sequence[str], fills: ImputerModel | None) -> PipelineModel:
     """The stages of ``model_input_pipeline``, fitted on counted categories, with the medians in ``fills``."""
     fitted = []
@@ -291,6 +304,28 @@ def count_alike(encoding: PipelineModel, df: DataFrame, label: str, rows: str |
     return vectors.transform(counts).select(label, BINNED, "rows")
 
 
+def linear_input(encoding: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the ``features`` that ``encoding`` makes, each row's in a single expression.
+
+    The stages build a vector for each category column and copy all of them into another. On
+    large tables that takes longer than fitting a linear model on the result.
+    """
+    labels = {}
+    for stage in encoding.stages:
+        if isinstance(stage, StringIndexerModel):
+            keys = stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
+            labels.update(zip([key.removesuffix(key_col("")) for key in keys], stage.labelsArray))
+    values = {vector_col(c): [F.col(c) == label.removeprefix(CATEGORY_PREFIX) for label in found] for c, found in labels.items()}
+    slots = []
+    for c in next(stage for stage in encoding.stages if isinstance(stage, VectorAssembler)).getInputCols():
+        if c in values:
+            slots += [F.coalesce(value, F.lit(False)).cast("double") for value in values[c]]
+        else:
+            slots.append(F.coalesce(F.col(c).cast("double"), F.lit(math.nan)))
+    fills = PipelineModel(stages=[stage for stage in encoding.stages if isinstance(stage, ImputerModel)])
+    return fills.transform(df).select(*keep, array_to_vector(F.array(*slots)).alias("features"))
+
+
 def feature_array(features: str = "features") -> F.Column:
     return vector_to_array(F.col(features))
 

@@ -107,7 +107,7 @@ def shared_encoding_accuracies(
     if trees:
         tables.append(_accuracies(encode.count_alike(encoding, df, label) if counts is None else counts, trees, label))
     if others:
-        tables.append(_accuracies(encoding.transform(df).withColumn("rows", F.lit(1)), others, label))
+        tables.append(_accuracies(encode.linear_input(encoding, df, label).withColumn("rows", F.lit(1)), others, label))
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -46,10 +46,15 @@ def forest_nodes(model: RandomForestClassificationModel) -> list[dict[str, np.nd
                 threshold[place] = values[0]
         leaf = tree.leftChild.to_numpy() < 0
         own = np.arange(len(tree))
+        left, right = np.where(leaf, own, tree.leftChild), np.where(leaf, own, tree.rightChild)
+        # Of two categories, 0 and 1, one goes each way, as at a threshold between them.
+        two = (tree.numCategories == 2).to_numpy()
+        threshold[two] = 0.5
+        swapped = two & goes_left[:, 1]
+        left, right = np.where(swapped, right, left), np.where(swapped, left, right)
         trees.append({
             "feature": np.where(leaf, 0, tree.featureIndex), "threshold": threshold,
-            "category": tree.numCategories.to_numpy() > 0, "goes_left": goes_left,
-            "left": np.where(leaf, own, tree.leftChild), "right": np.where(leaf, own, tree.rightChild),
+            "category": tree.numCategories.to_numpy() > 2, "goes_left": goes_left, "left": left, "right": right,
             "positive": counts[:, 1] / counts.sum(axis=1) if counts.shape[1] > 1 else np.zeros(len(tree)),
         })
     return trees
@@ -67,9 +72,10 @@ def positive_shares(trees: list[dict[str, np.ndarray]], rows: np.ndarray, grid:
             if depth in totals:
                 totals[depth] += tree["positive"][node]
             value = rows[every, tree["feature"][node]]
-            category = tree["category"][node]
-            kind = np.where(category, value, 0).astype(int)
-            left = np.where(category, tree["goes_left"][node, kind], value <= tree["threshold"][node])
+            left = value <= tree["threshold"][node]
+            if tree["category"].any():
+                category = tree["category"][node]
+                left = np.where(category, tree["goes_left"][node, np.where(category, value, 0).astype(int)], left)
             node = np.where(left, tree["left"][node], tree["right"][node])
         for place, (size, depth) in enumerate(grid):
             if size == count:

@@ -10,6 +10,7 @@ prediction per unlabelled passenger. Training accuracy favours over-fitted model
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -147,16 +148,18 @@ def fit_candidates(spark: SparkSession, train: DataFrame, measure: bool = True)
     """
     with in_folds(train) as split:
         encoding = split.encoding
-        logistic = models.logistic_regression().fit(encoding.transform(split.table).select(LABEL, "features"))
+        logistic = models.logistic_regression().fit(encode.linear_input(encoding, split.table, LABEL))
         measured = models.shared_encoding_accuracies(encoding, [("logistic_regression", logistic)], split.table).collect() if measure else []
         split.table.unpersist()
         with models.kept(encode.count_alike(encoding, split.alike, LABEL, "rows")) as counts, models.kept(models.weighted_rows(counts)) as rows:
-            tuned = models.search_forest(spark, split, rows, models.random_forest())
-            trees = {
-                "random_forest": models.fit_trees(encoding, models.random_forest(), rows),
-                "boosted_trees": models.fit_trees(encoding, models.boosted_trees(), rows),
-                "tuned_random_forest": tuned.best_model,
-            }
+            # Boosting is a long chain of short stages, which the search leaves room for.
+            with ThreadPoolExecutor() as pool:
+                fixed = {
+                    "random_forest": pool.submit(models.fit_trees, encoding, models.random_forest(), rows),
+                    "boosted_trees": pool.submit(models.fit_trees, encoding, models.boosted_trees(), rows),
+                }
+                tuned = models.search_forest(spark, split, rows, models.random_forest())
+                trees = {name: fit.result() for name, fit in fixed.items()} | {"tuned_random_forest": tuned.best_model}
             if measure:
                 classifiers = [(name, model.stages[-1]) for name, model in trees.items()]
                 measured += models.shared_encoding_accuracies(encoding, classifiers, split.alike, counts=counts).collect()

@@ -231,6 +231,38 @@ def test_folds_are_encoded_from_one_count_as_if_fitted_alone(spark):
         assert sorted(map(str, counts.collect())) == sorted(map(str, encode.count_alike(alone, rows, "Survived").collect()))
 
 
+def test_more_folds_need_no_more_passes(spark):
+    """Made-up rows with missing numbers; each reading of a number is counted."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def age(row):
+        reads.add(1)
+        return float(row % 40) if row % 13 else None
+
+    row = F.col("id")
+    made = spark.range(500).select((row % 3 == 0).cast("int").alias("Survived"), age("id").alias("age"), F.lit("a").alias("kind"), row.alias("place"))
+    encoding, counts = encode.model_input_pipeline(["age"], ["kind"], ["age"]), []
+    for folds in (2, 6):
+        before = reads.value
+        encode.fit_folds(encoding, made.withColumn("fold", F.col("place") % folds), "Survived", "fold", folds)
+        counts.append(reads.value - before)
+    assert counts[0] == counts[1] > 0
+
+
+def test_linear_input_equals_the_encoding(spark):
+    """Made-up rows with missing numbers and kinds, an empty kind, and one that fitting never saw."""
+    made = spark.createDataFrame(
+        [(1, 4.0, 2, ""), (0, None, 1, "b"), (1, float("nan"), 0, None), (0, 7.5, None, "b"), (1, 9.0, 5, "=c")], "Survived int, age double, size int, kind string"
+    )
+    pipeline = encode.model_input_pipeline(["age", "size"], ["kind"], ["age"])
+    more = made.unionByName(made.limit(1).withColumn("kind", F.lit("new")))
+    for encoding in (pipeline.fit(made), encode.fit_folds(pipeline, made, "Survived")[0][0]):
+        expected = encoding.transform(more).select("Survived", vector_to_array("features").alias("features"))
+        found = encode.linear_input(encoding, more, "Survived").select("Survived", vector_to_array("features").alias("features"))
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_trees_score_each_combination_once_and_every_row_gets_its_result(spark):
     """Made-up rows with repeats, missing numbers, and a kind that fitting never saw."""
     row = F.col("id")
